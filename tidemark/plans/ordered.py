@@ -219,11 +219,13 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str], fields: lis
         tails = (staged.where(F.col("_cnt") - F.col("_rn") < before)
                  .groupBy(*kcols, BUCKET)
                  .agg(F.collect_list(F.struct(*osort, F.col("_rec"))).alias("_tail")))
-        tails = tails.withColumn(
+        gathered = F.sort_array(F.flatten(F.collect_list("_tail").over(
+            bw.rowsBetween(-before, -1))))
+        tails = tails.withColumn("_gathered", gathered).withColumn(
             "_prev_ctx",
             F.transform(
-                F.slice(F.sort_array(F.flatten(F.collect_list("_tail").over(
-                    bw.rowsBetween(-before, -1)))), -before, before),
+                F.slice("_gathered", F.greatest(F.size("_gathered") - before + 1, F.lit(1)),
+                        F.lit(before)),
                 lambda x: x["_rec"]))
         ctx_parts.append(tails.select(*kcols, BUCKET, "_prev_ctx"))
     if after:
