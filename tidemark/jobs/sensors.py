@@ -222,9 +222,9 @@ def running_top3(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 RUNNING_TOP3_SQL = """
-SELECT seq, id, COALESCE(list_slice(list_reverse(list_sort(list(vc) OVER (
-  PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))), 1, 3),
-  []::INTEGER[]) AS top3
+SELECT seq, id, COALESCE(list_slice(list_reverse(list_sort(list_filter(list(vc) OVER (
+  PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+  lambda x: x IS NOT NULL))), 1, 3), []::INTEGER[]) AS top3
 FROM sensor_readings
 """
 

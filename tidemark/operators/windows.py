@@ -126,14 +126,38 @@ def window_apply(df: DataFrame, keys: list[str], time: str, size: str,
     and end, and the group's rows sorted by ``seq``; it returns a pandas
     DataFrame matching ``schema``.  A group holds one key's rows of one
     window, so its size is bounded by the window length, not by the key.
+
+    Rows are hash-partitioned by (key, window) and sorted inside each
+    partition; one Arrow-batched pass then hands consecutive groups to
+    ``fn``, carrying a group that straddles two batches into the next.  This
+    avoids a separate Python round trip per group.
     """
     win = F.window(time, size)
+    group_cols = [*keys, "window_start", "window_end"]
     grouped = df.withColumn("_w", win).select(
         *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
         *[c for c in df.columns if c not in keys])
-
-    def call(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(key, pdf.sort_values("seq", kind="stable"))
+    ordered = grouped.repartition(*group_cols).sortWithinPartitions(*group_cols, "seq")
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last_key = tuple(pdf.iloc[-1][c] for c in group_cols)
+            is_last = pd.Series(True, index=pdf.index)
+            for c, v in zip(group_cols, last_key):
+                is_last &= pdf[c] == v
+            carry = pdf[is_last]
+            done = pdf[~is_last]
+            outs = [fn(k, g) for k, g in done.groupby(group_cols, sort=False)]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+        if carry is not None and not carry.empty:
+            outs = [fn(k, g) for k, g in carry.groupby(group_cols, sort=False)]
+            yield pd.concat(outs, ignore_index=True)
 
     ship_package(df.sparkSession)
-    return grouped.groupBy(*keys, "window_start", "window_end").applyInPandas(call, schema)
+    return ordered.mapInPandas(run, schema)
