@@ -149,3 +149,25 @@ l AS (
 SELECT seq, id, vc, CAST(CASE cur WHEN '1' THEN 1 WHEN '2' THEN 2 ELSE 3 END AS INTEGER) AS branch
 FROM l WHERE tag = 0
 """
+
+
+SENSOR_TOPIC_ETL_SQL = _LINES_SQL + """
+SELECT seq, json_object('id', id, 'ts', ts, 'vc', vc)::VARCHAR AS value
+FROM v WHERE ok AND id >= 'sensor_2'
+"""
+
+SENSOR_EVENT_WINDOWS_JOB_SQL = _LINES_SQL + """,
+m AS (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb,
+    ts - (ts % 5 + 5) % 5 AS window_start
+  FROM v WHERE ok)
+SELECT id, window_start, window_start + 5 AS window_end, count(*) AS cnt
+FROM m WHERE mb IS NULL OR mb - 3 < window_start + 5 + 4
+GROUP BY id, window_start
+"""
+
+UNION_ALL_SQL = _LINES_SQL + """
+SELECT 'readings' AS source, seq, id, ts, vc FROM sensor_readings
+UNION ALL SELECT 'lines', seq, id, ts, vc FROM v WHERE ok
+UNION ALL SELECT 'messages', seq, id, ts, vc FROM (""" + SENSOR_JSON_INGEST_SQL + """)
+"""

@@ -32,11 +32,18 @@ def watermark_audit(df: DataFrame, time: str = "ts", delay_s: int = 3) -> DataFr
 
 
 def classify_lateness(df: DataFrame, time: str = "ts", size: int = 5, delay: int = 3,
-                      lateness: int = 0) -> DataFrame:
+                      lateness: int = 0, initial_max: int | None = None) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``max_ts_before`` and ``status``
-    (``on_time``, ``late`` or ``too_late``) for tumbling event-time windows."""
+    (``on_time``, ``late`` or ``too_late``) for tumbling event-time windows.
+
+    ``initial_max`` is the greatest event time of rows that arrived before
+    ``df`` (a stream's earlier micro-batches), if any.
+    """
     audited = running(df, [], ["seq"], {"max_ts_before": ("max", F.col(time))},
                       inclusive=False)
+    if initial_max is not None:
+        audited = audited.withColumn(
+            "max_ts_before", F.greatest(F.col("max_ts_before"), F.lit(int(initial_max))))
     start = floor_window_start(F.col(time), size)
     out = audited.withColumn("window_start", start).withColumn("window_end", start + size)
     wm = F.col("max_ts_before") - delay

@@ -60,8 +60,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed log as a stream of files with its fixed schema."""
+    """Read one landed log as a stream of files with its fixed schema.
+
+    The file source watches ``base_dir`` and picks the log's files by name,
+    so new files landing there are read as they arrive and the offsets of
+    files already read are kept in the query's checkpoint.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(base_dir)
+
+
+def read_stream_dir(spark: SparkSession, folder: str, name: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landing folder of Parquet files holding rows of log ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(folder)
