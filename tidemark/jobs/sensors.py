@@ -799,3 +799,15 @@ def udaf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 UDAF_SQL = "SELECT id, max(vc) AS vc_max FROM sensor_readings GROUP BY id"
+
+
+def keyed_process(spark: SparkSession, base_dir: str, duration_s: int = 5) -> DataFrame:
+    """General per-key logic with value, list and map state and timers; the
+    sample process raises the rising-level alert, per sensor in arrival order."""
+    from ..operators import keyed
+
+    r = keyed.with_time_us(_readings(spark, base_dir).where(F.col("vc").isNotNull()),
+                           "arrival_time")
+    alerts_us = keyed.run_keyed(r, "id", keyed.RisingLevelAlert(duration_s * 1_000_000), "t_us",
+                                "id STRING, alert_us BIGINT", ["seq", "t_us", "vc"])
+    return alerts_us.select("id", F.timestamp_micros("alert_us").alias("alert_time"))
