@@ -477,19 +477,22 @@ _APPLY_SCHEMA = T.StructType([
     T.StructField("vcs", T.ArrayType(T.IntegerType()))])
 
 
-def _count_and_levels(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Sample window function: the window's row count and its levels in order."""
-    sensor, start, end = key
-    levels = [None if pd.isna(v) else int(v) for v in rows["vc"]]
-    return pd.DataFrame({"id": [sensor], "window_start": [start], "window_end": [end],
-                         "cnt": [len(rows)], "vcs": [levels]})
+def count_and_levels(groups: pd.DataFrame) -> pd.DataFrame:
+    """Sample window function: each window's row count and its levels in
+    arrival order (nulls kept), for a batch of complete windows."""
+    keys = ["id", "window_start", "window_end"]
+    levels = groups["vc"].astype(object).where(groups["vc"].notna(), None)
+    out = (groups.assign(vc=levels).groupby(keys, sort=False)
+           .agg(cnt=("seq", "size"), vcs=("vc", list)).reset_index())
+    out["vcs"] = [[None if v is None else int(v) for v in vs] for vs in out["vcs"]]
+    return out[["id", "window_start", "window_end", "cnt", "vcs"]]
 
 
 def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """A user function over all rows of each 10-second processing-time window."""
     r = _readings(spark, base_dir).select("id", "seq", "vc", "arrival_time")
     return windows.window_apply(r, ["id"], "arrival_time", "10 seconds",
-                                _count_and_levels, _APPLY_SCHEMA)
+                                count_and_levels, _APPLY_SCHEMA)
 
 
 WINDOW_APPLY_SQL = _proc_window_sql(

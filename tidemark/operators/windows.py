@@ -118,19 +118,22 @@ def time_sessions(df: DataFrame, keys: list[str], time: str, gap_seconds: int |
 
 
 def window_apply(df: DataFrame, keys: list[str], time: str, size: str,
-                 fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+                 fn: Callable[[pd.DataFrame], pd.DataFrame],
                  schema: T.StructType | str) -> DataFrame:
     """Run ``fn`` over all rows of each (key, tumbling window) group.
 
-    ``fn(key, rows)`` receives the key values followed by the window's start
-    and end, and the group's rows sorted by ``seq``; it returns a pandas
-    DataFrame matching ``schema``.  A group holds one key's rows of one
-    window, so its size is bounded by the window length, not by the key.
+    ``fn`` receives a pandas DataFrame holding one or more *complete* groups -
+    columns ``keys``, ``window_start``, ``window_end`` and the rest of the
+    row, sorted by group and then ``seq`` - and returns rows matching
+    ``schema``; :func:`per_group` adapts a function of a single group.  A
+    group holds one key's rows of one window, so its size is bounded by the
+    window length, not by the key.
 
     Rows are hash-partitioned by (key, window) and sorted inside each
-    partition; one Arrow-batched pass then hands consecutive groups to
-    ``fn``, carrying a group that straddles two batches into the next.  This
-    avoids a separate Python round trip per group.
+    partition; one Arrow-batched pass hands complete groups to ``fn``,
+    carrying a group that straddles two batches into the next.  Functions
+    that work on many groups at once (a pandas ``groupby``) avoid a Python
+    call per group.
     """
     win = F.window(time, size)
     group_cols = [*keys, "window_start", "window_end"]
@@ -146,18 +149,27 @@ def window_apply(df: DataFrame, keys: list[str], time: str, size: str,
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last_key = tuple(pdf.iloc[-1][c] for c in group_cols)
+            last = pdf.iloc[-1]
             is_last = pd.Series(True, index=pdf.index)
-            for c, v in zip(group_cols, last_key):
-                is_last &= pdf[c] == v
-            carry = pdf[is_last]
+            for c in group_cols:
+                is_last &= pdf[c] == last[c]
+            carry = pdf[is_last].reset_index(drop=True)
             done = pdf[~is_last]
-            outs = [fn(k, g) for k, g in done.groupby(group_cols, sort=False)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
+            if not done.empty:
+                yield fn(done.reset_index(drop=True))
         if carry is not None and not carry.empty:
-            outs = [fn(k, g) for k, g in carry.groupby(group_cols, sort=False)]
-            yield pd.concat(outs, ignore_index=True)
+            yield fn(carry)
 
     ship_package(df.sparkSession)
     return ordered.mapInPandas(run, schema)
+
+
+def per_group(fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], group_cols: list[str]
+              ) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Adapt ``fn(key_values, rows)`` of one group to :func:`window_apply`."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        outs = [fn(k, g) for k, g in pdf.groupby(group_cols, sort=False)]
+        return pd.concat(outs, ignore_index=True)
+
+    return run
