@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..plans.ordered import with_neighbors
+from ..plans.ordered import plan_buckets, with_neighbors
 
 
 def next_rows(df: DataFrame, keys: list[str], order: list[str], fields: list[str],
@@ -83,14 +83,29 @@ def fail_bursts(df: DataFrame, keys: list[str], is_fail: Column, within: int = 2
     gathered with a range frame (bounded by the time bound), the leading run
     of failures among them gives the possible ends, and each end is a match.
     Returns first / second / last seq and time and the failure count.
+
+    Each key is cut into ranges of ``time`` at least ``within`` wide.  A row
+    is also copied into the previous range when it lies less than ``within``
+    after that range's end, so every match starting in a range finds all its
+    possible ends there; only rows native to a range start matches.  A hot
+    key is therefore spread over many tasks.
     """
+    bucketing = plan_buckets(df, time)
+    width = max(bucketing.width, within)
+    low = bucketing.low
     staged = df.withColumn("_fail", F.coalesce(is_fail, F.lit(False)))
+    own = F.floor((F.col(time) - low) / width).cast("long")
+    # the range holding the earliest possible start of a match ending here
+    reach = F.floor((F.col(time) - (within - 1) - low) / width).cast("long")
+    staged = staged.withColumn("_own", own).withColumn("_bs", F.sequence(
+        F.least(reach, own), own)).withColumn("_b", F.explode("_bs"))
     rec = F.struct(F.col(time).alias("t"), F.col("seq").alias("s"), F.col("_fail").alias("f"))
-    w = Window.partitionBy(*keys).orderBy(time).rangeBetween(0, within - 1)
+    w = Window.partitionBy(*keys, "_b").orderBy(time).rangeBetween(0, within - 1)
     ahead = staged.withColumn("_ahead", F.sort_array(F.collect_list(rec).over(w)))
     me_t, me_s = F.col(time), F.col("seq")
     after_me = F.filter("_ahead", lambda x: (x["t"] > me_t) | ((x["t"] == me_t) & (x["s"] > me_s)))
-    staged = ahead.where(F.col("_fail")).withColumn("_after", after_me)
+    staged = (ahead.where(F.col("_fail") & (F.col("_b") == F.col("_own")))
+              .withColumn("_after", after_me))
     stop = F.array_position(F.transform("_after", lambda x: x["f"]), False)
     run = F.when(stop == 0, F.col("_after")).otherwise(F.slice("_after", 1, stop - 1))
     staged = staged.withColumn("_run", run).where(F.size("_run") > 0)
