@@ -8,10 +8,11 @@ transaction id never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import joins
+from ..plans.ordered import with_neighbors
 from ..sources.tables import read_table
 
 
@@ -98,12 +99,11 @@ def payment_watch(orders: DataFrame, within_s: int = 900) -> DataFrame:
     Per order in event-time order (``ts``, then ``seq``), the next row after a
     create decides: a ``pay`` less than ``within_s`` later means paid; no next
     row, or one at least ``within_s`` later, means timeout; any other next row
-    inside the bound ends the candidate with no output.  An order's rows are
-    few, so one window per order suffices.
+    inside the bound ends the candidate with no output.  The next row comes
+    from the bucketed neighbour plan, so no order is handled whole by one task.
     """
-    w = Window.partitionBy("order_id").orderBy("ts", "seq")
-    nxt = orders.withColumn("_next", F.lead(F.struct("event_type", "ts")).over(w))
-    creates = nxt.where(F.col("event_type") == "create")
+    nxt = with_neighbors(orders, ["order_id"], ["ts", "seq"], ["event_type", "ts"], after=1)
+    creates = nxt.withColumnRenamed("next_1", "_next").where(F.col("event_type") == "create")
     gap = F.col("_next.ts") - F.col("ts")
     status = (F.when(F.col("_next").isNull() | (gap >= within_s), F.lit("timeout"))
               .when(F.col("_next.event_type") == "pay", F.lit("paid")))

@@ -3,8 +3,8 @@
 Reconciliation pairs order payments with receipts that share a transaction
 id, in either arrival order.  Both sides are tagged and unioned, then ordered
 by ``seq`` within each id; the pairing rules become window expressions over
-that id's rows.  Transaction ids identify single payments, so those groups
-are small; the plan is one shuffle by id.
+that id's rows.  Previous rows and run positions come from the range-bucketed
+plans, so even an id that repeats very often is spread over many tasks.
 
 The control join gives every data row the latest control value that arrived
 before it.  That is a global "last value so far" in ``seq`` order over the
@@ -14,10 +14,10 @@ control feed never has to be broadcast however large it grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import running
+from ..plans.ordered import running, with_neighbors
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
 
@@ -47,26 +47,24 @@ def reconcile_once(orders: DataFrame, receipts: DataFrame, id_col: str = "tx_id"
     In arrival order, a row whose side differs from the previous row's is a
     "switch"; in each unbroken run of switches the 1st, 3rd, 5th ... switch
     pairs with the row just before it.  Returns ``id_col``, ``o`` and ``r``
-    structs of the paired rows.
+    structs of the paired rows.  The previous row, the run number and the
+    position in the run come from the bucketed plans, so one busy id is
+    spread over many tasks.
     """
     order_fields = order_fields or ["seq", "order_id"]
     receipt_fields = receipt_fields or ["seq", "pay_channel"]
     u = _tagged(orders, receipts, id_col, order_fields, receipt_fields)
-    w = Window.partitionBy(id_col).orderBy("seq")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    prev_side = F.lag("side").over(w)
-    staged = (u.withColumn("_switch", prev_side.isNotNull() & (prev_side != F.col("side")))
-              .withColumn("_prev_o", F.lag("o").over(w))
-              .withColumn("_prev_r", F.lag("r").over(w)))
-    staged = staged.withColumn(
-        "_grp", F.sum(F.when(F.col("_switch"), 0).otherwise(1)).over(run))
-    pos = F.row_number().over(Window.partitionBy(id_col, "_grp").orderBy("seq")) - 1
-    staged = staged.withColumn("_pos", pos)
-    pairs = staged.where(F.col("_switch") & (F.col("_pos") % 2 == 1))
+    near = with_neighbors(u, [id_col], ["seq"], ["side", "o", "r"], before=1)
+    prev = F.col("prev_1")
+    staged = near.withColumn("_switch", F.coalesce(prev["side"] != F.col("side"), F.lit(False)))
+    staged = running(staged, [id_col], ["seq"],
+                     {"_grp": ("sum", F.when(F.col("_switch"), 0).otherwise(1))})
+    staged = running(staged, [id_col, "_grp"], ["seq"], {"_pos": ("count", F.lit(1))})
+    pairs = staged.where(F.col("_switch") & ((F.col("_pos") - 1) % 2 == 1))
     return pairs.select(
         id_col,
-        F.when(F.col("side") == ORDER_SIDE, F.col("o")).otherwise(F.col("_prev_o")).alias("o"),
-        F.when(F.col("side") == RECEIPT_SIDE, F.col("r")).otherwise(F.col("_prev_r")).alias("r"))
+        F.when(F.col("side") == ORDER_SIDE, F.col("o")).otherwise(prev["o"]).alias("o"),
+        F.when(F.col("side") == RECEIPT_SIDE, F.col("r")).otherwise(prev["r"]).alias("r"))
 
 
 def reconcile_retained(orders: DataFrame, receipts: DataFrame, id_col: str = "tx_id",
@@ -81,21 +79,15 @@ def reconcile_retained(orders: DataFrame, receipts: DataFrame, id_col: str = "tx
     order_fields = order_fields or ["seq", "order_id"]
     receipt_fields = receipt_fields or ["seq", "pay_channel"]
     u = _tagged(orders, receipts, id_col, order_fields, receipt_fields)
-    w = Window.partitionBy(id_col).orderBy("seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    first_side = F.first("side").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    staged = u.withColumn("_first_side", first_side)
-    cached_o = F.last(F.when(F.col("side") == F.col("_first_side"), F.col("o")),
-                      ignorenulls=True).over(before)
-    cached_r = F.last(F.when(F.col("side") == F.col("_first_side"), F.col("r")),
-                      ignorenulls=True).over(before)
-    staged = staged.withColumn("_co", cached_o).withColumn("_cr", cached_r)
-    other = staged.where((F.col("side") != F.col("_first_side"))
-                         & (F.col("_co").isNotNull() | F.col("_cr").isNotNull()))
+    staged = running(u, [id_col], ["seq"], {"_first_side": ("first", F.col("side"))})
+    cached = F.when(F.col("side") == F.col("_first_side"), F.struct("o", "r"))
+    staged = running(staged, [id_col], ["seq"], {"_cached": ("last", cached)}, inclusive=False)
+    other = staged.where((F.col("side") != F.col("_first_side")) & F.col("_cached").isNotNull())
     return other.select(
         id_col,
-        F.when(F.col("side") == ORDER_SIDE, F.col("o")).otherwise(F.col("_co")).alias("o"),
-        F.when(F.col("side") == RECEIPT_SIDE, F.col("r")).otherwise(F.col("_cr")).alias("r"))
+        F.when(F.col("side") == ORDER_SIDE, F.col("o")).otherwise(F.col("_cached.o")).alias("o"),
+        F.when(F.col("side") == RECEIPT_SIDE, F.col("r")).otherwise(F.col("_cached.r"))
+        .alias("r"))
 
 
 def as_of_control(data: DataFrame, control: DataFrame, value: str,
