@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import alerts, joins, lateness, sequences
+from tidemark.operators import aggregates, alerts, joins, lateness, sequences, windows
 from tidemark.plans import ordered
 
 
@@ -15,7 +15,7 @@ def _with_buckets(monkeypatch, n):
     def few(df, column, num_buckets=None):
         return real(df, column, n)
 
-    for mod in (ordered, sequences):
+    for mod in (ordered, sequences, alerts, joins, windows, aggregates):
         monkeypatch.setattr(mod, "plan_buckets", few)
 
 
@@ -64,7 +64,7 @@ def _reconcile_model(events, retained):
     return pairs
 
 
-def test_reconcile_model(spark):
+def test_reconcile_model(spark, monkeypatch):
     rnd = random.Random(11)
     orders, receipts, events = [], [], defaultdict(list)
     seq = 0
@@ -79,10 +79,12 @@ def test_reconcile_model(spark):
             events[tx].append((seq, 1, seq))
     o = spark.createDataFrame(orders, "seq BIGINT, order_id BIGINT, tx_id STRING")
     r = spark.createDataFrame(receipts, "seq BIGINT, tx_id STRING, pay_channel STRING")
-    for retained, fn in ((False, joins.reconcile_once), (True, joins.reconcile_retained)):
-        want = sorted(p for ev in events.values() for p in _reconcile_model(ev, retained))
-        got = sorted((x.o.seq, x.r.seq) for x in fn(o, r).collect())
-        assert got == want
+    for n in (1, 10, 1000):
+        _with_buckets(monkeypatch, n)
+        for retained, fn in ((False, joins.reconcile_once), (True, joins.reconcile_retained)):
+            want = sorted(p for ev in events.values() for p in _reconcile_model(ev, retained))
+            got = sorted((x.o.seq, x.r.seq) for x in fn(o, r).collect())
+            assert got == want
 
 
 def _rising_model(rows, delay):

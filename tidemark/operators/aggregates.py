@@ -198,8 +198,9 @@ def count_tumble(df: DataFrame, keys: list[str], size: int = 5, value: str = "vc
 def count_slide(df: DataFrame, keys: list[str], size: int = 5, slide: int = 2,
                 value: str = "vc") -> DataFrame:
     """On every ``slide``-th row of a key, the sum of the last ``size`` rows or fewer."""
-    numbered = running(df, keys, ["seq"], {"row_no": ("count", F.lit(1))})
-    near = with_neighbors(numbered, keys, ["seq"], [value], before=size - 1)
+    bucketing = plan_buckets(df, "seq")
+    numbered = running(df, keys, ["seq"], {"row_no": ("count", F.lit(1))}, bucketing=bucketing)
+    near = with_neighbors(numbered, keys, ["seq"], [value], before=size - 1, bucketing=bucketing)
     terms = [F.col(value).cast("long")] + [
         F.col(f"prev_{i}")[value].cast("long") for i in range(1, size)]
     any_val = F.coalesce(*terms)

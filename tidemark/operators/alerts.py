@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import running, with_neighbors
+from ..plans.ordered import plan_buckets, running, with_neighbors
 from ..session import ship_package
 
 
@@ -57,14 +57,17 @@ def rising_alert(df: DataFrame, key: str, time: str, value: str = "vc",
     base = (df.where(F.col(value).isNotNull())
             .select(F.col(key).alias("_key"), "seq", F.unix_micros(F.col(time)).alias("_t"),
                     F.col(value).alias("_v")))
-    near = with_neighbors(base, ["_key"], ["seq"], ["_t", "_v"], before=1, after=1)
+    bucketing = plan_buckets(base, "seq")
+    near = with_neighbors(base, ["_key"], ["seq"], ["_t", "_v"], before=1, after=1,
+                          bucketing=bucketing)
     prev_v = F.col("prev_1")["_v"]
     rise = prev_v.isNull() | (F.col("_v") > prev_v)
     staged = (near.withColumn("_rise", rise)
               .withColumn("_next_t", F.col("next_1")["_t"]).drop("prev_1", "next_1"))
     # runs start at every non-rise row (and at the key's first row)
     numbered = running(staged, ["_key"], ["seq"],
-                       {"_run": ("sum", F.when(F.col("_rise"), 0).otherwise(1))})
+                       {"_run": ("sum", F.when(F.col("_rise"), 0).otherwise(1))},
+                       bucketing=bucketing)
     ordered = (numbered.select("_key", "_run", "seq", "_t", "_rise", "_next_t")
                .repartition("_key", "_run").sortWithinPartitions("_key", "_run", "seq"))
     delay = duration_s * 1_000_000

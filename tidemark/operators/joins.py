@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.ordered import running, with_neighbors
+from ..plans.ordered import plan_buckets, running, with_neighbors
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
 
@@ -54,12 +54,16 @@ def reconcile_once(orders: DataFrame, receipts: DataFrame, id_col: str = "tx_id"
     order_fields = order_fields or ["seq", "order_id"]
     receipt_fields = receipt_fields or ["seq", "pay_channel"]
     u = _tagged(orders, receipts, id_col, order_fields, receipt_fields)
-    near = with_neighbors(u, [id_col], ["seq"], ["side", "o", "r"], before=1)
+    bucketing = plan_buckets(u, "seq")
+    near = with_neighbors(u, [id_col], ["seq"], ["side", "o", "r"], before=1,
+                          bucketing=bucketing)
     prev = F.col("prev_1")
     staged = near.withColumn("_switch", F.coalesce(prev["side"] != F.col("side"), F.lit(False)))
     staged = running(staged, [id_col], ["seq"],
-                     {"_grp": ("sum", F.when(F.col("_switch"), 0).otherwise(1))})
-    staged = running(staged, [id_col, "_grp"], ["seq"], {"_pos": ("count", F.lit(1))})
+                     {"_grp": ("sum", F.when(F.col("_switch"), 0).otherwise(1))},
+                     bucketing=bucketing)
+    staged = running(staged, [id_col, "_grp"], ["seq"], {"_pos": ("count", F.lit(1))},
+                     bucketing=bucketing)
     pairs = staged.where(F.col("_switch") & ((F.col("_pos") - 1) % 2 == 1))
     return pairs.select(
         id_col,
@@ -79,9 +83,12 @@ def reconcile_retained(orders: DataFrame, receipts: DataFrame, id_col: str = "tx
     order_fields = order_fields or ["seq", "order_id"]
     receipt_fields = receipt_fields or ["seq", "pay_channel"]
     u = _tagged(orders, receipts, id_col, order_fields, receipt_fields)
-    staged = running(u, [id_col], ["seq"], {"_first_side": ("first", F.col("side"))})
+    bucketing = plan_buckets(u, "seq")
+    staged = running(u, [id_col], ["seq"], {"_first_side": ("first", F.col("side"))},
+                     bucketing=bucketing)
     cached = F.when(F.col("side") == F.col("_first_side"), F.struct("o", "r"))
-    staged = running(staged, [id_col], ["seq"], {"_cached": ("last", cached)}, inclusive=False)
+    staged = running(staged, [id_col], ["seq"], {"_cached": ("last", cached)}, inclusive=False,
+                     bucketing=bucketing)
     other = staged.where((F.col("side") != F.col("_first_side")) & F.col("_cached").isNotNull())
     return other.select(
         id_col,

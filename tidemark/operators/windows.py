@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import floor_window_start
-from ..plans.ordered import running, with_neighbors
+from ..plans.ordered import plan_buckets, running, with_neighbors
 from ..session import ship_package
 
 
@@ -84,20 +84,22 @@ def sessions(df: DataFrame, keys: list[str], time: str, gap: int | str,
     gap_col = F.col(gap) if isinstance(gap, str) else F.lit(gap)
     spans = df.withColumn("_end", F.col(time) + gap_col)
     order = [time, "seq"]
+    bucketing = plan_buckets(spans, time)
     if isinstance(gap, str):
         # the reach of all earlier rows is a running maximum of span ends
         reach = running(spans, keys, order, {"_reach": ("max", F.col("_end"))},
-                        inclusive=False)
+                        inclusive=False, bucketing=bucketing)
         marked = reach.withColumn(
             "_new", F.when(F.col("_reach").isNull() | (F.col(time) > F.col("_reach")), 1)
             .otherwise(0))
     else:
-        near = with_neighbors(spans, keys, order, [time], before=1)
+        near = with_neighbors(spans, keys, order, [time], before=1, bucketing=bucketing)
         prev = F.col("prev_1")[time]
         marked = near.withColumn(
             "_new", F.when(prev.isNull() | (F.col(time) - prev > gap_col), 1).otherwise(0)
         ).drop("prev_1")
-    numbered = running(marked, keys, order, {"_session": ("sum", F.col("_new"))})
+    numbered = running(marked, keys, order, {"_session": ("sum", F.col("_new"))},
+                       bucketing=bucketing)
     return (numbered.groupBy(*keys, "_session")
             .agg(F.min(time).alias("session_start"), F.max("_end").alias("session_end"), *aggs)
             .drop("_session"))

@@ -50,8 +50,16 @@ class Bucketing:
 def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) -> Bucketing:
     """Equal-width ranges of ``column`` with bounds taken from the data.
 
-    Runs one aggregate (min and max of a single column) on the input.
+    Runs one aggregate (min and max of a single column, read alone from the
+    columnar files) on the input.  Setting ``tidemark.bucket.<column>.width``
+    (and optionally ``.low``) in the session configuration skips that scan;
+    any width gives the same results, it only changes how work is spread.
     """
+    conf = df.sparkSession.conf
+    fixed = conf.get(f"tidemark.bucket.{column}.width", None)
+    if fixed:
+        return Bucketing(column, int(conf.get(f"tidemark.bucket.{column}.low", "0")),
+                         max(1, int(fixed)))
     if num_buckets is None:
         num_buckets = 4 * default_parallelism(df.sparkSession)
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
