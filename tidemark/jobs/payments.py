@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import joins
 from ..plans.ordered import with_neighbors
+from ..session import scratch_path
 from ..sources.tables import read_table
 
 
@@ -113,9 +114,20 @@ def payment_watch(orders: DataFrame, within_s: int = 900) -> DataFrame:
                     "status"))
 
 
-def order_payment_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders paid within 15 minutes of creation, and orders timed out."""
-    return payment_watch(read_table(spark, base_dir, "order_log"))
+def order_payment_monitor(spark: SparkSession, base_dir: str, output: str | None = None
+                          ) -> DataFrame:
+    """Orders paid within 15 minutes of creation, and orders timed out.
+
+    Paid orders and timeouts are delivered as two outputs, ``status=paid``
+    and ``status=timeout`` under ``output``, written in one pass; returns
+    both.
+    """
+    output = output or scratch_path(spark, "payment_watch")
+    watch = payment_watch(read_table(spark, base_dir, "order_log"))
+    watch.write.mode("overwrite").partitionBy("status").parquet(output)
+    stored = spark.read.schema("order_id BIGINT, create_seq BIGINT, create_ts BIGINT, "
+                               "pay_ts BIGINT, status STRING").parquet(output)
+    return stored.select("order_id", "create_seq", "create_ts", "pay_ts", "status")
 
 
 ORDER_PAYMENT_MONITOR_SQL = """

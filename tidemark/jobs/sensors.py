@@ -10,6 +10,8 @@ named ``sensor_readings``; the tests compare both.
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from pyspark.sql import types as T
 from ..functions import udfs
 from ..operators import aggregates as agg
 from ..operators import alerts, lateness, routing, sequences, windows
-from ..sources.tables import read_table
+from ..session import scratch_path
+from ..sources.tables import SENSOR_DDL, read_table
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,11 +52,20 @@ FROM sensor_readings
 """
 
 
-def route_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every reading to 'main'; levels above 5 also to 'high', below 3 also to 'low'."""
+def route_outputs(spark: SparkSession, base_dir: str, output: str | None = None
+                  ) -> DataFrame:
+    """Every reading to 'main'; levels above 5 also to 'high', below 3 also to 'low'.
+
+    Each route is written to its own folder (``route=main`` and so on) in
+    one pass; returns the written rows.
+    """
+    output = output or scratch_path(spark, "routes")
     r = _readings(spark, base_dir)
     routed = routing.route(r, [("high", F.col("vc") > 5), ("low", F.col("vc") < 3)])
-    return routed.select("seq", "route", "id", "ts", "vc")
+    routed.select("seq", "id", "ts", "vc", "route").write.mode("overwrite").partitionBy(
+        "route").parquet(output)
+    stored = spark.read.schema(f"seq BIGINT, {SENSOR_DDL}, route STRING").parquet(output)
+    return stored.select("seq", "route", "id", "ts", "vc")
 
 
 ROUTE_OUTPUTS_SQL = """
@@ -727,9 +739,23 @@ c AS (
 """
 
 
-def allowed_lateness_firings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """5 s window counts per sensor with 3 s disorder and 4 s lateness: every firing."""
-    fires = lateness.lateness_firings(_classified(spark, base_dir, 3, 4), ["id"])
+def allowed_lateness_firings(spark: SparkSession, base_dir: str, output: str | None = None
+                             ) -> DataFrame:
+    """5 s window counts per sensor with 3 s disorder and 4 s lateness: every firing.
+
+    Rows are classified once and written to ``output/classified`` (shared
+    storage, which also cuts the lineage); the too-late rows go to the side
+    output ``output/late`` and the firings are computed from the same table.
+    """
+    output = output or scratch_path(spark, "lateness")
+    classified_path = os.path.join(output, "classified")
+    (_classified(spark, base_dir, 3, 4)
+     .select("seq", "id", "ts", "vc", "window_start", "window_end", "status")
+     .write.mode("overwrite").parquet(classified_path))
+    classified = spark.read.parquet(classified_path)
+    (classified.where(F.col("status") == "too_late").select("seq", "id", "ts", "vc")
+     .write.mode("overwrite").parquet(os.path.join(output, "late")))
+    fires = lateness.lateness_firings(classified, ["id"])
     return fires.select("id", "window_start", "window_end", "firing", "cnt")
 
 
