@@ -14,6 +14,13 @@ from tidemark.streaming import jobs as streams
 from tidemark.sources.tables import SCHEMAS, read_stream_dir
 
 
+def _stamp(path, i):
+    """Files of a feed land one after another; the file source reads them in
+    modification-time order, so give each file its own landing time."""
+    t = 1_700_000_000 + i
+    os.utime(path, (t, t))
+
+
 def _land(folder, name, rows, cuts):
     """Write ``rows`` (dicts) as consecutive files in ``folder``."""
     os.makedirs(folder, exist_ok=True)
@@ -22,7 +29,9 @@ def _land(folder, name, rows, cuts):
         table = pa.Table.from_pylist(rows[a:b], schema=pa.schema(
             [(f.name, pa.int64() if f.dataType.typeName() == "long" else pa.string())
              for f in SCHEMAS[name].fields]))
-        pq.write_table(table, os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table, path)
+        _stamp(path, i)
 
 
 def test_word_count_survives_restart(spark, tmp_path):
@@ -35,8 +44,10 @@ def test_word_count_survives_restart(spark, tmp_path):
     # more files land; the restarted job resumes from its checkpoint
     extra = str(tmp_path / "extra")
     _land(extra, "word_lines", lines[5:], [1])
-    for f in sorted(os.listdir(extra)):
-        shutil.copy(os.path.join(extra, f), os.path.join(land, "late-" + f))
+    for i, f in enumerate(sorted(os.listdir(extra))):
+        target = os.path.join(land, "late-" + f)
+        shutil.copy(os.path.join(extra, f), target)
+        _stamp(target, 100 + i)
     got = streams.streaming_word_counts(
         spark, read_stream_dir(spark, land, "word_lines", max_files_per_trigger=1), out)
     want = word_counts(spark.createDataFrame(lines, "seq BIGINT, line STRING"))
@@ -74,6 +85,7 @@ def test_upserts_materialize_latest(spark, tmp_path):
             ("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32()),
             ("arrival_time", pa.timestamp("us", tz="UTC"))])),
             os.path.join(land, f"p{i}.parquet"))
+        _stamp(os.path.join(land, f"p{i}.parquet"), i)
     stream = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
     agg = stream.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"),
                                    F.sum(F.col("vc").cast("long")).alias("vc_sum"))
@@ -83,3 +95,61 @@ def test_upserts_materialize_latest(spark, tmp_path):
     want = spark.createDataFrame([("s0", 4, 18), ("s1", 4, 18), ("s2", 4, 18)],
                                  "id STRING, cnt BIGINT, vc_sum BIGINT")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+READING_SCHEMA = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()),
+                            ("vc", pa.int32()), ("arrival_time", pa.timestamp("us", tz="UTC"))])
+
+
+def _land_readings(folder, rows, cuts):
+    os.makedirs(folder, exist_ok=True)
+    bounds = [0, *cuts, len(rows)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        part = [{"seq": s, "id": k, "ts": t, "vc": v, "arrival_time": None}
+                for s, k, t, v in rows[a:b]]
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(pa.Table.from_pylist(part, schema=READING_SCHEMA), path)
+        _stamp(path, i)
+
+
+def _random_readings(n=60, seed=4):
+    import random
+
+    rnd = random.Random(seed)
+    return [(i + 1, rnd.choice(["a", "b"]), rnd.randint(0, 40), 1) for i in range(n)]
+
+
+def test_closed_windows_emitted_once(spark, tmp_path):
+    rows = _random_readings()
+    batch = spark.createDataFrame(rows, "seq BIGINT, id STRING, ts BIGINT, vc INT")
+    want = lateness.window_counts_closed(
+        lateness.classify_lateness(batch, "ts", size=5, delay=3, lateness=0), ["id"])
+    for cuts in ([30], [5, 17, 40, 55]):
+        land, out = str(tmp_path / f"l{len(cuts)}"), str(tmp_path / f"o{len(cuts)}")
+        _land_readings(land, rows, cuts)
+        got = streams.closed_window_counts(
+            spark, read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1), out)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_event_time_notices_stream(spark, tmp_path):
+    from tidemark.streaming import timers
+
+    # times start well after the epoch: Spark's first watermark is the epoch
+    rows = [(s, k, t + 1_000, v) for s, k, t, v in _random_readings(40)]
+    rows.append((1000, "flush", 100_000, 1))
+    land = str(tmp_path / "land")
+    _land_readings(land, rows, [10, 25])
+    stream = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
+    # timestamps are shuffled over 40 s; a 60 s watermark delay admits them all
+    notices = timers.delayed_notices_stream(
+        stream.withColumn("et", F.timestamp_seconds("ts")), "id", "et", 5,
+        watermark="60 seconds")
+    out = str(tmp_path / "out")
+    q = (notices.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = {(r.id, int(r.fire_time.timestamp())) for r in spark.read.parquet(out).collect()}
+    want = {(k, t + 5) for _, k, t, _ in rows if k != "flush"}
+    assert got == want
