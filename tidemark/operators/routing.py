@@ -24,15 +24,19 @@ def partition_by_key(df: DataFrame, keys: list[str], num_partitions: int | None
 
 
 def rebalance(df: DataFrame, num_partitions: int | None = None, seed: int = 17,
-              by: str = "seq") -> DataFrame:
+              by: str = "seq", mode: str = "hash") -> DataFrame:
     """Spread rows evenly over partitions whatever the key skew.
 
-    Placement comes from a seeded hash of a unique column, so it is random
-    across keys yet deterministic: a recomputed task places its rows the same
-    way, which keeps the job correct when executors are lost.
+    ``mode="hash"`` places rows by a seeded 64-bit hash of a unique column:
+    random across keys yet deterministic, so a recomputed task places its rows
+    the same way when executors are lost.  ``mode="round_robin"`` deals rows
+    out in turn (Spark sorts before dealing, which keeps retries
+    deterministic too).
     """
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, F.pmod(F.xxhash64(F.col(by), F.lit(seed)), F.lit(n)))
+    if mode == "round_robin":
+        return df.repartition(n)
+    return df.repartition(n, F.xxhash64(F.col(by), F.lit(seed)))
 
 
 def union_all(frames: dict[str, DataFrame], source: str = "source") -> DataFrame:
