@@ -153,3 +153,41 @@ def test_event_time_notices_stream(spark, tmp_path):
     got = {(r.id, int(r.fire_time.timestamp())) for r in spark.read.parquet(out).collect()}
     want = {(k, t + 5) for _, k, t, _ in rows if k != "flush"}
     assert got == want
+
+
+def test_rising_alert_stream_equals_batch(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from tidemark.operators import alerts
+    from tidemark.streaming import timers
+
+    def at(seconds):
+        return dt.datetime.fromtimestamp(seconds, dt.timezone.utc)
+
+    rnd = random.Random(9)
+    rows, t = [], 1_000_000
+    for i in range(120):
+        t += rnd.choice([0, 1, 2, 3])
+        rows.append({"seq": i + 1, "id": rnd.choice(["a", "b"]), "ts": t,
+                     "vc": rnd.choice([None, rnd.randint(0, 5)]), "arrival_time": at(t)})
+    flush = {"seq": 10_000, "id": "flush", "ts": t + 10_000, "vc": 1,
+             "arrival_time": at(t + 10_000)}
+    land = str(tmp_path / "land")
+    os.makedirs(land)
+    for i, part in enumerate([rows[:50], rows[50:], [flush]]):
+        path = os.path.join(land, f"p{i}.parquet")
+        pq.write_table(pa.Table.from_pylist(part, schema=READING_SCHEMA), path)
+        _stamp(path, i)
+    stream = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    q = (timers.rising_alerts_stream(stream, "id", "arrival_time").writeStream
+         .format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = spark.read.parquet(out).where("id <> 'flush'")
+    batch = spark.createDataFrame(
+        rows, "seq BIGINT, id STRING, ts BIGINT, vc INT, arrival_time TIMESTAMP")
+    want = alerts.rising_alert(batch, "id", "arrival_time")
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

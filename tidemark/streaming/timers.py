@@ -47,3 +47,21 @@ def delayed_notices_stream(df: DataFrame, key: str, time: str, delay_s: int,
     out = run_keyed_stream(rows, key, DelayedNotice(delay_s * 1_000_000), "t_us",
                            f"{key} STRING, due_us BIGINT", ["seq", "t_us", time])
     return out.select(key, F.timestamp_micros("due_us").alias("fire_time"))
+
+
+def rising_alerts_stream(df: DataFrame, key: str, time: str, duration_s: int = 5,
+                         watermark: str = "0 seconds") -> DataFrame:
+    """The rising-level alert on a stream of readings.
+
+    ``time`` is the arrival timestamp, which only grows, so a zero watermark
+    delay loses nothing; a timer fires when a later reading of the key
+    arrives or when the watermark passes it.  Readings with a null level are
+    skipped.
+    """
+    from ..operators.keyed import RisingLevelAlert
+
+    rows = (df.where(F.col("vc").isNotNull()).withWatermark(time, watermark)
+            .select(key, "seq", "vc", time, F.unix_micros(F.col(time)).alias("t_us")))
+    out = run_keyed_stream(rows, key, RisingLevelAlert(duration_s * 1_000_000), "t_us",
+                           f"{key} STRING, alert_us BIGINT", ["seq", "vc", "t_us", time])
+    return out.select(key, F.timestamp_micros("alert_us").alias("alert_time"))
