@@ -88,7 +88,7 @@ def _default_for(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.lit("")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit(0).cast("timestamp").cast(dtype)
+        return F.timestamp_seconds(F.lit(0)).cast(dtype)
     if isinstance(dtype, T.BooleanType):
         return F.lit(False)
     return F.lit(0).cast(dtype)
