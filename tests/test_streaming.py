@@ -13,6 +13,8 @@ from tidemark.sources.ingest import parse_sensor_lines
 from tidemark.streaming import jobs as streams
 from tidemark.sources.tables import SCHEMAS, read_stream_dir
 
+from .conftest import data_root
+
 
 def _stamp(path, i):
     """Files of a feed land one after another; the file source reads them in
@@ -191,3 +193,35 @@ def test_rising_alert_stream_equals_batch(spark, tmp_path):
     want = alerts.rising_alert(batch, "id", "arrival_time")
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_payment_watch_stream_equals_batch(spark, tmp_path):
+    from tidemark.jobs.payments import payment_watch
+    from tidemark.streaming.patterns import payment_watch_stream
+
+    src = pq.read_table(os.path.join(data_root(), "odd", "order_log.parquet")).sort_by("seq")
+    land = str(tmp_path / "land")
+    os.makedirs(land)
+    n = src.num_rows
+    for i, (a, b) in enumerate([(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]):
+        path = os.path.join(land, f"p{i}.parquet")
+        pq.write_table(src.slice(a, b - a), path)
+        _stamp(path, i)
+    # a far-future event of another order moves the watermark past every deadline
+    last = max(src.column("ts").to_pylist())
+    flush = pa.Table.from_pylist([{"seq": 10**15, "order_id": -1, "event_type": "modify",
+                                   "tx_id": None, "ts": last + 10**6}], schema=src.schema)
+    path = os.path.join(land, "p9.parquet")
+    pq.write_table(flush, path)
+    _stamp(path, 9)
+    stream = read_stream_dir(spark, land, "order_log", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    # the log's rows arrive up to about 3 hours late; the watermark allows 4
+    q = (payment_watch_stream(stream, watermark="4 hours").writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(600)
+    got = spark.read.parquet(out)
+    want = payment_watch(spark.read.parquet(os.path.join(data_root(), "odd", "order_log.parquet")))
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
