@@ -225,3 +225,35 @@ def test_payment_watch_stream_equals_batch(spark, tmp_path):
     want = payment_watch(spark.read.parquet(os.path.join(data_root(), "odd", "order_log.parquet")))
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_adjacent_matches_stream_equals_batch(spark, tmp_path):
+    from tidemark.jobs.sensors import sequence_strict
+    from tidemark.streaming.patterns import adjacent_matches_stream
+
+    odd = os.path.join(data_root(), "odd")
+    src = pq.read_table(os.path.join(odd, "sensor_readings.parquet")).sort_by("seq")
+    land = str(tmp_path / "land")
+    os.makedirs(land)
+    n = src.num_rows
+    for i, (a, b) in enumerate([(0, n // 2), (n // 2, n)]):
+        path = os.path.join(land, f"p{i}.parquet")
+        pq.write_table(src.slice(a, b - a), path)
+        _stamp(path, i)
+    last = max(src.column("ts").to_pylist())
+    flush = pa.Table.from_pylist([{"seq": 10**18, "id": "flush", "ts": last + 10**6, "vc": 0,
+                                   "arrival_time": None}], schema=src.schema)
+    path = os.path.join(land, "p9.parquet")
+    pq.write_table(flush, path)
+    _stamp(path, 9)
+    stream = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    # readings arrive up to about 3 hours late; the watermark allows 4
+    q = (adjacent_matches_stream(stream, watermark="4 hours").writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(600)
+    got = spark.read.parquet(out)
+    want = sequence_strict(spark, odd)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

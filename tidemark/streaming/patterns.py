@@ -18,6 +18,57 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+def run_in_event_order(df: DataFrame, key: str, time_s: str, fields: list[str],
+                       fold, out_schema: str, watermark: str,
+                       deadline=None) -> DataFrame:
+    """Feed each key's rows to ``fold`` in (event time, seq) order on a stream.
+
+    ``fold(key, state, rows, wm_s)`` receives the key's carried ``state`` (a
+    JSON-able dict, ``{}`` at first), the newly final rows as dicts in order
+    (possibly none) and the watermark in seconds; it returns the new state
+    and a list of output tuples.  ``deadline(state)`` may name an event time
+    (seconds) at which the key must be woken even if no row arrives.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from ..session import ship_package
+
+    cols = [key, "seq", time_s, *[f for f in fields if f not in (key, "seq", time_s)]]
+    rows = (df.withColumn("_et", F.timestamp_seconds(time_s)).withWatermark("_et", watermark)
+            .select(*cols, "_et"))
+    out_names = [c.strip().split(" ")[0] for c in out_schema.split(",")]
+
+    def step(k, pdfs, group_state):
+        saved = json.loads(group_state.get[0]) if group_state.exists else {"buf": [], "s": {}}
+        if not group_state.hasTimedOut:
+            for pdf in pdfs:
+                for rec in pdf[cols].to_dict("records"):
+                    saved["buf"].append({c: (None if pd.isna(v) else
+                                             (int(v) if isinstance(v, float) else v))
+                                         for c, v in rec.items()})
+        wm_ms = group_state.getCurrentWatermarkMs()
+        ready = sorted((r for r in saved["buf"] if r[time_s] * 1000 <= wm_ms),
+                       key=lambda r: (r[time_s], r["seq"]))
+        saved["buf"] = [r for r in saved["buf"] if r[time_s] * 1000 > wm_ms]
+        saved["s"], out = fold(k[0], saved["s"], ready, wm_ms // 1000)
+        wake = [r[time_s] * 1000 for r in saved["buf"]]
+        due = deadline(saved["s"]) if deadline else None
+        if due is not None:
+            wake.append(due * 1000)
+        if saved["buf"] or saved["s"]:
+            group_state.update((json.dumps(saved),))
+            if wake:
+                group_state.setTimeoutTimestamp(max(min(wake), wm_ms + 1))
+        else:
+            group_state.remove()
+        yield pd.DataFrame(out, columns=out_names)
+
+    ship_package(df.sparkSession)
+    return rows.groupBy(key).applyInPandasWithState(
+        step, out_schema, "state STRING", "append", GroupStateTimeout.EventTimeTimeout)
+
+
 _OUT = "order_id BIGINT, create_seq BIGINT, create_ts BIGINT, pay_ts BIGINT, status STRING"
 
 
@@ -31,51 +82,50 @@ def payment_watch_stream(orders: DataFrame, within_s: int = 900,
     other row ends the candidate silently.  A timeout is emitted as soon as
     the watermark reaches the deadline.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from ..session import ship_package
-
-    rows = (orders.withColumn("_et", F.timestamp_seconds("ts")).withWatermark("_et", watermark)
-            .select("order_id", "seq", "event_type", "ts", "_et"))
 
-    def step(key, pdfs, group_state):
-        state = (json.loads(group_state.get[0]) if group_state.exists
-                 else {"buf": [], "pending": None})
-        if not group_state.hasTimedOut:
-            for pdf in pdfs:
-                for seq, kind, ts in zip(pdf["seq"], pdf["event_type"], pdf["ts"]):
-                    state["buf"].append([int(ts), int(seq), kind])
-        wm_ms = group_state.getCurrentWatermarkMs()
-        out = []
-        ready = sorted(r for r in state["buf"] if r[0] * 1000 <= wm_ms)
-        state["buf"] = [r for r in state["buf"] if r[0] * 1000 > wm_ms]
-        order_id = int(key[0])
-        for ts, seq, kind in ready:
-            pending = state["pending"]
+    def fold(order_id, state, rows, wm_s):
+        out, pending = [], state.get("pending")
+        for r in rows:
             if pending is not None:
                 c_seq, c_ts = pending
-                if ts - c_ts >= within_s:
+                if r["ts"] - c_ts >= within_s:
                     out.append((order_id, c_seq, c_ts, None, "timeout"))
-                elif kind == "pay":
-                    out.append((order_id, c_seq, c_ts, ts, "paid"))
-                state["pending"] = None
-            if kind == "create":
-                state["pending"] = [seq, ts]
-        pending = state["pending"]
-        if pending is not None and (pending[1] + within_s) * 1000 <= wm_ms:
+                elif r["event_type"] == "pay":
+                    out.append((order_id, c_seq, c_ts, r["ts"], "paid"))
+                pending = None
+            if r["event_type"] == "create":
+                pending = [r["seq"], r["ts"]]
+        if pending is not None and pending[1] + within_s <= wm_s:
             out.append((order_id, pending[0], pending[1], None, "timeout"))
-            state["pending"] = None
-        if state["buf"] or state["pending"] is not None:
-            group_state.update((json.dumps(state),))
-            wake = [r[0] * 1000 for r in state["buf"]]
-            if state["pending"] is not None:
-                wake.append((state["pending"][1] + within_s) * 1000)
-            group_state.setTimeoutTimestamp(max(min(wake), wm_ms + 1))
-        else:
-            group_state.remove()
-        yield pd.DataFrame(out, columns=["order_id", "create_seq", "create_ts", "pay_ts",
-                                         "status"])
+            pending = None
+        return ({"pending": pending} if pending is not None else {}), out
+
+    def deadline(state):
+        p = state.get("pending")
+        return None if p is None else p[1] + within_s
+
+    return run_in_event_order(orders, "order_id", "ts", ["event_type"], fold, _OUT,
+                              watermark, deadline)
+
+
+def adjacent_matches_stream(readings: DataFrame, threshold: int = 30, stages: int = 3,
+                            watermark: str = "10 minutes") -> DataFrame:
+    """Runs of ``stages`` adjacent readings of a sensor above ``threshold``,
+    in event-time order, matches overlapping, on a stream.
+
+    The state keeps the last ``stages - 1`` released readings of the sensor.
+    """
+
+    def fold(sensor, state, rows, wm_s):
+        tail, out = state.get("tail", []), []
+        for r in rows:
+            tail = (tail + [[r["seq"], r["ts"], r["vc"]]])[-stages:]
+            if len(tail) == stages and all(v is not None and v > threshold for _, _, v in tail):
+                out.append((sensor, *[s for s, _, _ in tail], tail[0][1], tail[-1][1]))
+        tail = tail[-(stages - 1):] if stages > 1 else []
+        return ({"tail": tail} if tail else {}), out
 
-    ship_package(orders.sparkSession)
-    return rows.groupBy("order_id").applyInPandasWithState(
-        step, _OUT, "state STRING", "append", GroupStateTimeout.EventTimeTimeout)
+    seq_cols = ", ".join(f"seq_{i} BIGINT" for i in range(1, stages + 1))
+    return run_in_event_order(readings, "id", "ts", ["vc"], fold,
+                              f"id STRING, {seq_cols}, ts_1 BIGINT, ts_{stages} BIGINT",
+                              watermark)
