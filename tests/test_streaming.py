@@ -257,3 +257,58 @@ def test_adjacent_matches_stream_equals_batch(spark, tmp_path):
     want = sequence_strict(spark, odd)
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _land_copy(tmp_path, name, table, cuts):
+    """Land a sorted copy of one odd table as several files, in seq order."""
+    src = pq.read_table(os.path.join(data_root(), "odd", f"{table}.parquet")).sort_by("seq")
+    land = str(tmp_path / name)
+    os.makedirs(land)
+    bounds = [0, *[int(src.num_rows * c) for c in cuts], src.num_rows]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        path = os.path.join(land, f"p{i}.parquet")
+        pq.write_table(src.slice(a, b - a), path)
+        _stamp(path, i)
+    return land
+
+
+def _run_to_folder(df, tmp_path, name):
+    out = str(tmp_path / name)
+    q = (df.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / (name + "_ck")))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(600)
+    return out
+
+
+def test_arrival_order_streams_equal_batch(spark, tmp_path):
+    from tidemark.jobs import logins as login_jobs
+    from tidemark.jobs import payments as pay_jobs
+    from tidemark.jobs import sensors as sensor_jobs
+    from tidemark.streaming import patterns
+
+    odd = os.path.join(data_root(), "odd")
+
+    def stream(name, table, cuts=(0.3, 0.7)):
+        land = _land_copy(tmp_path, name, table, cuts)
+        return read_stream_dir(spark, land, table, max_files_per_trigger=1)
+
+    cases = [
+        (patterns.jump_alert_stream(stream("r", "sensor_readings")),
+         sensor_jobs.jump_alert(spark, odd)),
+        (patterns.login_fail_pairs_stream(stream("l", "login_log")),
+         login_jobs.login_fail_pairs(spark, odd)),
+    ]
+    pays = stream("o", "order_log").where(F.col("event_type") == "pay")
+    cases.append((patterns.reconcile_once_stream(pays, stream("c", "receipt_log")),
+                  pay_jobs.order_receipt_reconcile(spark, odd)))
+    pays2 = stream("o2", "order_log").where(F.col("event_type") == "pay")
+    retained = patterns.reconcile_retained_stream(pays2, stream("c2", "receipt_log"))
+    cases.append((retained.select("tx_id", "order_seq", "receipt_seq", "order_id",
+                                  "pay_channel"),
+                  pay_jobs.order_receipt_reconcile_retained(spark, odd)))
+    for i, (streamed, want) in enumerate(cases):
+        got = spark.read.parquet(_run_to_folder(streamed, tmp_path, f"out{i}")).select(
+            *want.columns)
+        assert got.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -129,3 +129,132 @@ def adjacent_matches_stream(readings: DataFrame, threshold: int = 30, stages: in
     return run_in_event_order(readings, "id", "ts", ["vc"], fold,
                               f"id STRING, {seq_cols}, ts_1 BIGINT, ts_{stages} BIGINT",
                               watermark)
+
+
+# ---------------------------------------------------------------- arrival order
+
+def run_in_arrival_order(df: DataFrame, key: str, fields: list[str], fold,
+                         out_schema: str) -> DataFrame:
+    """Feed each key's rows to ``fold`` in arrival (``seq``) order on a stream.
+
+    ``fold(key, state, rows)`` gets the key's carried state (a JSON-able
+    dict) and the micro-batch's rows of that key sorted by ``seq``; it returns
+    the new state and output tuples.  Files of a feed are read in landing
+    order, so rows of later batches arrived later.  When two feeds are
+    unioned, they must be cut at common arrival positions (one topic, or
+    files landed together) for that to hold across both.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from ..session import ship_package
+
+    cols = [key, "seq", *[f for f in fields if f not in (key, "seq")]]
+    out_names = [c.strip().split(" ")[0] for c in out_schema.split(",")]
+
+    def step(k, pdfs, group_state):
+        state = json.loads(group_state.get[0]) if group_state.exists else {}
+        batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+        rows = [{c: (None if pd.isna(v) else (int(v) if isinstance(v, float) else v))
+                 for c, v in rec.items()} for rec in batch[cols].to_dict("records")]
+        state, out = fold(k[0], state, rows)
+        if state:
+            group_state.update((json.dumps(state),))
+        else:
+            group_state.remove()
+        yield pd.DataFrame(out, columns=out_names)
+
+    ship_package(df.sparkSession)
+    return df.select(*cols).groupBy(key).applyInPandasWithState(
+        step, out_schema, "state STRING", "append", GroupStateTimeout.NoTimeout)
+
+
+def jump_alert_stream(readings: DataFrame, limit: int = 10) -> DataFrame:
+    """Readings whose level differs from the sensor's previous non-null level
+    by more than ``limit``."""
+
+    def fold(sensor, state, rows):
+        prev, out = state.get("prev"), []
+        for r in rows:
+            if r["vc"] is None:
+                continue
+            if prev is not None and abs(r["vc"] - prev) > limit:
+                out.append((r["seq"], sensor, r["ts"], prev, r["vc"]))
+            prev = r["vc"]
+        return ({"prev": prev} if prev is not None else {}), out
+
+    return run_in_arrival_order(readings, "id", ["ts", "vc"], fold,
+                                "seq BIGINT, id STRING, ts BIGINT, prev_vc INT, vc INT")
+
+
+def login_fail_pairs_stream(logins: DataFrame, within_s: int = 2) -> DataFrame:
+    """A failure following the user's previous event, also a failure, by at
+    most ``within_s`` (signed)."""
+
+    def fold(user, state, rows):
+        last, out = state.get("fail"), []
+        for r in rows:
+            if r["event_type"] == "fail":
+                if last is not None and r["ts"] - last[1] <= within_s:
+                    out.append((user, last[0], r["seq"], last[1], r["ts"]))
+                last = [r["seq"], r["ts"]]
+            else:
+                last = None
+        return ({"fail": last} if last is not None else {}), out
+
+    return run_in_arrival_order(logins, "user_id", ["event_type", "ts"], fold,
+                                "user_id BIGINT, prev_seq BIGINT, seq BIGINT, prev_ts BIGINT, "
+                                "ts BIGINT")
+
+
+_PAIR = "tx_id STRING, order_id BIGINT, order_seq BIGINT, receipt_seq BIGINT, pay_channel STRING"
+
+
+def _tag_payments(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    o = pays.select("tx_id", "seq", F.lit(0).alias("side"), "order_id",
+                    F.lit(None).cast("string").alias("pay_channel"))
+    r = receipts.select("tx_id", "seq", F.lit(1).alias("side"),
+                        F.lit(None).cast("long").alias("order_id"), "pay_channel")
+    u = o.unionByName(r)
+    return u.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+
+
+def _pair(tx, a, b):
+    o, r = (a, b) if a["side"] == 0 else (b, a)
+    return (tx, o["order_id"], o["seq"], r["seq"], r["pay_channel"])
+
+
+def reconcile_once_stream(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Real-time reconciliation: one row waits per id; a row of the other side
+    matches it and both are consumed, a row of the same side replaces it."""
+
+    def fold(tx, state, rows):
+        wait, out = state.get("wait"), []
+        for r in rows:
+            if wait is None or wait["side"] == r["side"]:
+                wait = r
+            else:
+                out.append(_pair(tx, wait, r))
+                wait = None
+        return ({"wait": wait} if wait is not None else {}), out
+
+    return run_in_arrival_order(_tag_payments(pays, receipts), "tx_id",
+                                ["side", "order_id", "pay_channel"], fold, _PAIR)
+
+
+def reconcile_retained_stream(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Reconciliation where the first side's latest row stays cached and
+    matches every later row of the other side."""
+
+    def fold(tx, state, rows):
+        side, cached, out = state.get("side"), state.get("cached"), []
+        for r in rows:
+            if side is None:
+                side = r["side"]
+            if r["side"] == side:
+                cached = r
+            elif cached is not None:
+                out.append(_pair(tx, cached, r))
+        return {"side": side, "cached": cached}, out
+
+    return run_in_arrival_order(_tag_payments(pays, receipts), "tx_id",
+                                ["side", "order_id", "pay_channel"], fold, _PAIR)
