@@ -312,3 +312,28 @@ def test_arrival_order_streams_equal_batch(spark, tmp_path):
             *want.columns)
         assert got.count() > 0
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_moving_sum_and_dedup_streams_equal_batch(spark, tmp_path):
+    from tidemark.jobs import sensors as sensor_jobs
+    from tidemark.streaming import patterns
+
+    odd = os.path.join(data_root(), "odd")
+    land = _land_copy(tmp_path, "r", "sensor_readings", (0.5,))
+    src = pq.read_table(os.path.join(odd, "sensor_readings.parquet"))
+    flush = pa.Table.from_pylist([{"seq": 10**18, "id": "flush",
+                                   "ts": max(src.column("ts").to_pylist()) + 10**6, "vc": 0,
+                                   "arrival_time": None}], schema=src.schema)
+    path = os.path.join(land, "p9.parquet")
+    pq.write_table(flush, path)
+    _stamp(path, 9)
+    readings = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
+    # readings arrive up to about 3 hours late; the watermark allows 4
+    moving = patterns.moving_sum_stream(readings, watermark="4 hours")
+    got = spark.read.parquet(_run_to_folder(moving, tmp_path, "m")).where("id <> 'flush'")
+    want = sensor_jobs.moving_sum_event_time(spark, odd)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    firsts = patterns.dedup_first_stream(readings.where("id <> 'flush'"))
+    got = spark.read.parquet(_run_to_folder(firsts, tmp_path, "d"))
+    want = sensor_jobs.dedup_first(spark, odd)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -258,3 +258,39 @@ def reconcile_retained_stream(pays: DataFrame, receipts: DataFrame) -> DataFrame
 
     return run_in_arrival_order(_tag_payments(pays, receipts), "tx_id",
                                 ["side", "order_id", "pay_channel"], fold, _PAIR)
+
+
+def moving_sum_stream(readings: DataFrame, preceding: int = 2,
+                      watermark: str = "10 minutes") -> DataFrame:
+    """Per sensor, the level sum over each reading and up to ``preceding``
+    readings before it in event-time order, on a stream."""
+
+    def fold(sensor, state, rows, wm_s):
+        tail, out = state.get("tail", []), []
+        for r in rows:
+            tail = (tail + [r["vc"]])[-(preceding + 1):]
+            vals = [v for v in tail if v is not None]
+            out.append((r["seq"], sensor, r["ts"], r["vc"], sum(vals) if vals else None))
+        tail = tail[-preceding:] if preceding else []
+        return ({"tail": tail} if tail else {}), out
+
+    return run_in_event_order(readings, "id", "ts", ["vc"], fold,
+                              "seq BIGINT, id STRING, ts BIGINT, vc INT, moving_sum BIGINT",
+                              watermark)
+
+
+def dedup_first_stream(readings: DataFrame) -> DataFrame:
+    """The first-arriving reading of each (sensor, level) pair; the seen
+    levels stay in the sensor's state and never expire."""
+
+    def fold(sensor, state, rows):
+        seen, out = set(state.get("seen", [])), []
+        for r in rows:
+            level = "null" if r["vc"] is None else str(r["vc"])
+            if level not in seen:
+                seen.add(level)
+                out.append((r["seq"], sensor, r["ts"], r["vc"]))
+        return {"seen": sorted(seen)}, out
+
+    return run_in_arrival_order(readings, "id", ["ts", "vc"], fold,
+                                "seq BIGINT, id STRING, ts BIGINT, vc INT")
