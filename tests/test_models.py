@@ -144,3 +144,19 @@ def test_lateness_model(spark, monkeypatch):
         _with_buckets(monkeypatch, n)
         c = lateness.classify_lateness(df, "ts", size=5, delay=3, lateness=4)
         assert {r.seq: r.status for r in c.collect()} == want
+
+
+def test_running_top3_model(spark, monkeypatch):
+    rnd = random.Random(21)
+    rows = [(i + 1, rnd.choice(["a", "a", "b", None]), i, rnd.choice([None, rnd.randint(-3, 9)]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "seq BIGINT, id STRING, ts BIGINT, vc INT")
+    seen, want = defaultdict(list), {}
+    for seq, k, _, v in rows:
+        if v is not None:
+            seen[k] = sorted(seen[k] + [v], reverse=True)[:3]
+        want[seq] = list(seen[k])
+    for n in (1, 6, 500):
+        _with_buckets(monkeypatch, n)
+        got = {r.seq: list(r.top3) for r in aggregates.running_top_n(df, ["id"], n=3).collect()}
+        assert got == want

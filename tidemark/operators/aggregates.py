@@ -133,10 +133,26 @@ def running_top_n(df: DataFrame, keys: list[str], value: str = "vc", n: int = 3,
     tops = (b.select(*kcols, "_b", value, "seq")
             .withColumn("_r", F.row_number().over(wr)).where(F.col("_r") <= n)
             .groupBy(*kcols, "_b").agg(F.collect_list(kv).alias("_tops")))
-    # the carry into a range is the top n over the tops of all earlier ranges
-    prefix = Window.partitionBy(*kcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = tops.select(*kcols, "_b", F.slice(F.sort_array(F.flatten(
-        F.collect_list("_tops").over(prefix)), asc=False), 1, n).alias("_carry"))
+    # the carry into a range is the top n over the tops of all earlier
+    # ranges: one sorted pass per key over the small per-range table
+    value_type = b.schema[value].dataType
+    seed_schema = T.StructType([b.schema[c] for c in kcols] + [
+        T.StructField("_b", T.LongType()), T.StructField("_carry", T.ArrayType(value_type))])
+
+    def carry_fold(batches):
+        current, best = None, []
+        for pdf in batches:
+            carries = []
+            for rec in zip(*[pdf[c] for c in kcols], pdf["_tops"]):
+                k, tops_here = rec[:-1], rec[-1]
+                if k != current:
+                    current, best = k, []
+                carries.append(list(best))
+                best = sorted(best + [x for x in tops_here if x == x], reverse=True)[:n]
+            yield pdf[[*kcols, "_b"]].assign(_carry=carries)
+
+    seeds = (tops.repartition(*kcols).sortWithinPartitions(*kcols, "_b")
+             .mapInPandas(carry_fold, seed_schema))
     data_cols = [c for c in b.columns]
     rows = b.withColumn("_carry", F.lit(None).cast("array<int>")).withColumn("_seed", F.lit(False))
     # seed rows carry typed placeholder values rather than nulls, so integer
