@@ -148,3 +148,47 @@ def test_changelog(spark):
     df = readings(spark, [(1, 5), (2, 0), (3, 2)])
     got = sorted((r.seq, r.op, r.vc_sum) for r in agg.changelog(df, ["id"]).collect())
     assert got == [(1, "+I", 5), (3, "+U", 7), (3, "-U", 5)]
+
+
+def test_decode_messages(spark):
+    from tidemark.sources.ingest import decode_sensor_messages
+
+    # message values made up for the test, valid and broken
+    cases = [
+        ('{"id":"s1","ts":5,"vc":3}', ("s1", 5, 3)),
+        ('{"vc":3,"ts":5,"id":"s1","note":"x"}', ("s1", 5, 3)),
+        ('{"id":"s1","ts":5}', ("s1", 5, None)),
+        ('{"id":"s1","ts":5,"vc":null}', ("s1", 5, None)),
+        ('  {"id":"s1","ts":5,"vc":3}  ', ("s1", 5, 3)),
+        ('{"id":"s1","ts":5,"vc":"3"}', None),
+        ('{"id":"s1","ts":5,"vc":1.5}', None),
+        ('{"id":"s1","ts":5.0,"vc":1}', None),
+        ('{"id":1,"ts":5,"vc":1}', None),
+        ('{"id":"s1","ts":5,"vc":2147483648}', None),
+        ('{"id":"s1","ts":9223372036854775808,"vc":1}', None),
+        ('{"id":"s1","ts":5,"vc', None),
+        ('{"id":"s1","ts":5,"vc":1} x', None),
+        ('{"id":"s1","ts":5,"vc":1},{"id":"s2","ts":6}', None),
+        ('{"id":"s1","ts":5,"vc":1}]', None),
+        ('[{"id":"s1","ts":5,"vc":1}]', None),
+    ]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)],
+                               "seq BIGINT, msg_value STRING")
+    got = {r.seq: ((r.id, r.ts, r.vc) if r.valid else None)
+           for r in decode_sensor_messages(df).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+
+
+def test_parse_lines(spark):
+    from tidemark.sources.ingest import parse_sensor_lines
+
+    # sensor lines made up for the test, valid and broken
+    cases = [("sensor_1,5,3", ("sensor_1", 5, 3)), ("s,+5,-3", ("s", 5, -3)),
+             (" s ,5,3", (" s ", 5, 3)), ("", None), ("s,5", None), ("s,5,n/a", None),
+             ("s, 5,3", None), ("s,5,3,4", None), ("s,5.0,3", None), ("s;5;3", None),
+             (",5,3", None), ("s,5,2147483648", None), ("#=====", None)]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)],
+                               "seq BIGINT, line STRING")
+    got = {r.seq: ((r.id, r.ts, r.vc) if r.valid else None)
+           for r in parse_sensor_lines(df).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}

@@ -49,7 +49,17 @@ def decode_sensor_messages(df: DataFrame, value: str = "msg_value") -> DataFrame
     and extra members do not matter; a ``vc`` given as text or as a fraction
     makes the message invalid.  Adds ``id``, ``ts``, ``vc`` and ``valid``.
     """
-    v = F.expr(f"try_parse_json(`{value}`)")
+    # The parser ignores text after a complete top-level value, so the value is
+    # wrapped as [value,0]: it holds exactly one object only if the wrapped
+    # text parses to that object followed by the 0 and nothing else, and the
+    # value itself ends with the object's closing brace.
+    wrapped = F.expr(f"try_parse_json(concat('[', `{value}`, ',0]'))")
+    v = F.try_variant_get(wrapped, "$[0]", "variant")
+    ends_object = F.regexp_replace(F.col(value), r"\s+$", "").endswith("}")
+    single = (wrapped.isNotNull() & ends_object
+              & (F.schema_of_variant(F.try_variant_get(wrapped, "$[1]", "variant")) == "BIGINT")
+              & (F.try_variant_get(wrapped, "$[1]", "bigint") == 0)
+              & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -58,9 +68,8 @@ def decode_sensor_messages(df: DataFrame, value: str = "msg_value") -> DataFrame
     vc_null = F.is_variant_null(F.try_variant_get(v, "$.vc", "variant"))
     vc = F.try_variant_get(v, "$.vc", "int")
     ts = F.try_variant_get(v, "$.ts", "bigint")
-    one_object = F.rtrim(F.regexp_replace(F.col(value), r"\s+$", "")).endswith("}")
-    valid = (v.isNotNull() & one_object
-             & (kind("$.id") == "STRING")
+    # a string member "id" exists only when the element is an object
+    valid = (single & (kind("$.id") == "STRING")
              & (kind("$.ts") == "BIGINT") & ts.isNotNull()
              & (~has_vc | vc_null | ((kind("$.vc") == "BIGINT") & vc.isNotNull())))
     valid = F.coalesce(valid, F.lit(False))
