@@ -337,3 +337,38 @@ def test_moving_sum_and_dedup_streams_equal_batch(spark, tmp_path):
     got = spark.read.parquet(_run_to_folder(firsts, tmp_path, "d"))
     want = sensor_jobs.dedup_first(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _with_flush(land, table, row):
+    src = pq.read_table(os.path.join(data_root(), "odd", f"{table}.parquet"))
+    row = {**row, "ts": max(src.column("ts").to_pylist()) + 10**6}
+    path = os.path.join(land, "p9.parquet")
+    pq.write_table(pa.Table.from_pylist([row], schema=src.schema), path)
+    _stamp(path, 9)
+
+
+def test_burst_and_timeout_streams_equal_batch(spark, tmp_path):
+    from tidemark.jobs import logins as login_jobs
+    from tidemark.jobs import sensors as sensor_jobs
+    from tidemark.streaming import patterns
+
+    odd = os.path.join(data_root(), "odd")
+    land = _land_copy(tmp_path, "l", "login_log", (0.4,))
+    _with_flush(land, "login_log", {"seq": 10**18, "user_id": -1, "ip": None,
+                                    "event_type": "success"})
+    logins = read_stream_dir(spark, land, "login_log", max_files_per_trigger=1)
+    got = spark.read.parquet(_run_to_folder(
+        patterns.fail_bursts_stream(logins, watermark="4 hours"), tmp_path, "b"))
+    want = login_jobs.login_fail_bursts(spark, odd)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    land = _land_copy(tmp_path, "r", "sensor_readings", (0.4,))
+    _with_flush(land, "sensor_readings", {"seq": 10**18, "id": "flush", "vc": 0,
+                                          "arrival_time": None})
+    readings = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
+    got = spark.read.parquet(_run_to_folder(
+        patterns.expiring_matches_stream(readings, watermark="4 hours"), tmp_path, "t"))
+    want = sensor_jobs.sequence_timeouts(spark, odd)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -294,3 +294,75 @@ def dedup_first_stream(readings: DataFrame) -> DataFrame:
 
     return run_in_arrival_order(readings, "id", ["ts", "vc"], fold,
                                 "seq BIGINT, id STRING, ts BIGINT, vc INT")
+
+
+def fail_bursts_stream(logins: DataFrame, within_s: int = 2,
+                       watermark: str = "10 minutes") -> DataFrame:
+    """Every stretch of two or more adjacent failed logins of a user spanning
+    less than ``within_s``, on a stream (event-time order).
+
+    The state keeps the user's current run of failures, trimmed to those
+    that can still start a match, with their positions in the run.
+    """
+
+    def fold(user, state, rows, wm_s):
+        run, pos, out = state.get("run", []), state.get("pos", 0), []
+        for r in rows:
+            if r["event_type"] != "fail":
+                run, pos = [], 0
+                continue
+            pos += 1
+            run = [f for f in run if r["ts"] - f[1] < within_s]
+            for i, (seq, ts, p, second_ts) in enumerate(run):
+                nxt = run[i + 1][1] if i + 1 < len(run) else r["ts"]
+                out.append((user, seq, r["seq"], ts, second_ts if second_ts is not None
+                            else nxt, r["ts"], pos - p + 1))
+            if run and run[-1][3] is None:
+                run[-1][3] = r["ts"]
+            run.append([r["seq"], r["ts"], pos, None])
+        return ({"run": run, "pos": pos} if run else {}), out
+
+    return run_in_event_order(
+        logins, "user_id", "ts", ["event_type"], fold,
+        "user_id BIGINT, first_seq BIGINT, last_seq BIGINT, first_ts BIGINT, second_ts BIGINT, "
+        "last_ts BIGINT, fail_count INT", watermark)
+
+
+def expiring_matches_stream(readings: DataFrame, threshold: int = 30, stages: int = 3,
+                            within_s: int = 10, watermark: str = "10 minutes") -> DataFrame:
+    """Partial matches of ``stages`` adjacent readings above ``threshold``
+    that expire before completing within ``within_s``, on a stream.
+
+    Open partial matches live in the sensor's state.  The next released
+    reading extends, completes or breaks each one; a match whose deadline the
+    watermark passes with no next reading times out.
+    """
+
+    def fold(sensor, state, rows, wm_s):
+        open_, out = state.get("open", []), []
+        for r in rows:
+            ok = r["vc"] is not None and r["vc"] > threshold
+            still = []
+            for seq, ts, reached in open_:
+                if r["ts"] - ts >= within_s:
+                    out.append((sensor, seq, ts, reached))
+                elif ok and reached + 1 < stages:
+                    still.append([seq, ts, reached + 1])
+            open_ = still
+            if ok:
+                open_.append([r["seq"], r["ts"], 1])
+        keep = []
+        for seq, ts, reached in open_:
+            if ts + within_s <= wm_s:
+                out.append((sensor, seq, ts, reached))
+            else:
+                keep.append([seq, ts, reached])
+        return ({"open": keep} if keep else {}), out
+
+    def deadline(state):
+        opened = state.get("open", [])
+        return min(ts for _, ts, _ in opened) + within_s if opened else None
+
+    return run_in_event_order(readings, "id", "ts", ["vc"], fold,
+                              "id STRING, start_seq BIGINT, start_ts BIGINT, stages INT",
+                              watermark, deadline)
