@@ -8,6 +8,7 @@ Outputs go to a fresh folder under the session's shared checkpoint folder
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +24,20 @@ from ..streaming import jobs as streams
 
 
 def catalog_scan(spark: SparkSession, base_dir: str, database: str = "tidemark_events",
-                 table: str = "switch_log") -> DataFrame:
+                 table: str | None = None) -> DataFrame:
     """Store the control log as a catalog table, then read it back by name.
 
-    The database is created (at a location under the shared folder when
-    new), the table saved into it, the current catalog and database selected,
-    and the table read by its name.  The previous current database is
-    restored afterwards; the returned DataFrame is already bound to the table.
+    The database is created if missing (its location under the shared
+    folder), the log saved as a new table in it (named ``switch_log_<run>``
+    unless ``table`` is given; an existing table is never replaced), the
+    current catalog and database selected, and the table read by its name.
+    The previous current database is restored afterwards; the returned
+    DataFrame is already bound to the table.
     """
+    table = table or f"switch_log_{uuid.uuid4().hex[:12]}"
     location = scratch_path(spark, "catalog")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    read_table(spark, base_dir, "switch_log").write.mode("overwrite").saveAsTable(
+    read_table(spark, base_dir, "switch_log").write.mode("errorifexists").saveAsTable(
         f"{database}.{table}")
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentCatalog("spark_catalog")

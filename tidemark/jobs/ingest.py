@@ -24,7 +24,7 @@ def _write_split(parsed: DataFrame, good_cols: list[str], bad_cols: list[str],
     ``part=valid`` and ``part=quarantine`` of ``output``."""
     cols = sorted(set(good_cols) | set(bad_cols))
     (parsed.select(*cols, F.when(F.col("valid"), "valid").otherwise("quarantine").alias("part"))
-     .write.mode("overwrite").partitionBy("part").parquet(output))
+     .write.mode("errorifexists").partitionBy("part").parquet(output))
 
 
 def read_part(spark: SparkSession, output: str, part: str, cols: list[str], ddl: str
@@ -107,7 +107,7 @@ def sensor_csv_filter_export(spark: SparkSession, base_dir: str, output: str | N
     comparison) and write them as pipe-delimited text without a header."""
     output = output or scratch_path(spark, "sensor_export")
     kept = parsed_lines(spark, base_dir).where(F.col("id") >= min_id).select("id", "ts", "vc")
-    kept.write.mode("overwrite").option("sep", "|").option("header", "false").csv(output)
+    kept.write.mode("errorifexists").option("sep", "|").option("header", "false").csv(output)
     return spark.read.schema(SENSOR_DDL).option("sep", "|").csv(output)
 
 

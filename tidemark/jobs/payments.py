@@ -124,7 +124,7 @@ def order_payment_monitor(spark: SparkSession, base_dir: str, output: str | None
     """
     output = output or scratch_path(spark, "payment_watch")
     watch = payment_watch(read_table(spark, base_dir, "order_log"))
-    watch.write.mode("overwrite").partitionBy("status").parquet(output)
+    watch.write.mode("errorifexists").partitionBy("status").parquet(output)
     stored = spark.read.schema("order_id BIGINT, create_seq BIGINT, create_ts BIGINT, "
                                "pay_ts BIGINT, status STRING").parquet(output)
     return stored.select("order_id", "create_seq", "create_ts", "pay_ts", "status")

@@ -62,7 +62,7 @@ def route_outputs(spark: SparkSession, base_dir: str, output: str | None = None
     output = output or scratch_path(spark, "routes")
     r = _readings(spark, base_dir)
     routed = routing.route(r, [("high", F.col("vc") > 5), ("low", F.col("vc") < 3)])
-    routed.select("seq", "id", "ts", "vc", "route").write.mode("overwrite").partitionBy(
+    routed.select("seq", "id", "ts", "vc", "route").write.mode("errorifexists").partitionBy(
         "route").parquet(output)
     stored = spark.read.schema(f"seq BIGINT, {SENSOR_DDL}, route STRING").parquet(output)
     return stored.select("seq", "route", "id", "ts", "vc")
@@ -751,10 +751,10 @@ def allowed_lateness_firings(spark: SparkSession, base_dir: str, output: str | N
     classified_path = os.path.join(output, "classified")
     (_classified(spark, base_dir, 3, 4)
      .select("seq", "id", "ts", "vc", "window_start", "window_end", "status")
-     .write.mode("overwrite").parquet(classified_path))
+     .write.mode("errorifexists").parquet(classified_path))
     classified = spark.read.parquet(classified_path)
     (classified.where(F.col("status") == "too_late").select("seq", "id", "ts", "vc")
-     .write.mode("overwrite").parquet(os.path.join(output, "late")))
+     .write.mode("errorifexists").parquet(os.path.join(output, "late")))
     fires = lateness.lateness_firings(classified, ["id"])
     return fires.select("id", "window_start", "window_end", "firing", "cnt")
 
