@@ -63,3 +63,27 @@ def test_neighbors_match_lag_lead(spark):
         cols = ["seq", "prev_1", "prev_2", "prev_3", "next_1", "next_2"]
         a = got.select(*cols)
         assert a.exceptAll(want).count() == 0 and want.exceptAll(a).count() == 0
+
+
+def test_quantile_buckets_stay_balanced_with_gaps(spark):
+    from tidemark.plans.ordered import plan_buckets
+
+    # most arrival positions are small, a few sit very far away
+    rows = [(i if i % 100 else 10**15 + i,) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "seq BIGINT")
+    b = plan_buckets(df, "seq", num_buckets=16)
+    sizes = [r["count"] for r in b.assign(df).groupBy("_b").count().collect()]
+    assert len(sizes) >= 12
+    assert max(sizes) <= 3 * (sum(sizes) / len(sizes))
+
+
+def test_running_with_quantile_buckets(spark):
+    from tidemark.plans.ordered import plan_buckets
+
+    df = _data(spark)
+    b = plan_buckets(df, "seq", num_buckets=11)
+    assert b.bounds
+    got = running(df, ["k"], ["seq"], {"s": ("sum", F.col("vc").cast("long"))}, bucketing=b)
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("seq", F.sum(F.col("vc").cast("long")).over(w).alias("s"))
+    assert got.select("seq", "s").exceptAll(want).count() == 0

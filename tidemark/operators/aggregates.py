@@ -126,7 +126,7 @@ def running_top_n(df: DataFrame, keys: list[str], value: str = "vc", n: int = 3,
     """
     bucketing = plan_buckets(df, "seq")
     base, kcols = _key_columns(df, keys)
-    b = base.withColumn("_b", bucketing.expr())
+    b = bucketing.assign(base, "_b")
     kv = F.col(value)
     # every non-empty range keeps a row, even one whose values are all null
     wr = Window.partitionBy(*kcols, "_b").orderBy(kv.desc_nulls_last(), F.col("seq"))

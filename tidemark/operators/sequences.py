@@ -84,21 +84,22 @@ def fail_bursts(df: DataFrame, keys: list[str], is_fail: Column, within: int = 2
     of failures among them gives the possible ends, and each end is a match.
     Returns first / second / last seq and time and the failure count.
 
-    Each key is cut into ranges of ``time`` at least ``within`` wide.  A row
-    is also copied into the previous range when it lies less than ``within``
-    after that range's end, so every match starting in a range finds all its
-    possible ends there; only rows native to a range start matches.  A hot
-    key is therefore spread over many tasks.
+    Each key is cut into ranges of ``time``.  A row is also copied into every
+    earlier range that holds a time less than ``within`` before it, so every
+    match starting in a range finds all its possible ends there; only rows
+    native to a range start matches.  A hot key is therefore spread over many
+    tasks.
     """
     bucketing = plan_buckets(df, time)
-    width = max(bucketing.width, within)
-    low = bucketing.low
     staged = df.withColumn("_fail", F.coalesce(is_fail, F.lit(False)))
-    own = F.floor((F.col(time) - low) / width).cast("long")
-    # the range holding the earliest possible start of a match ending here
-    reach = F.floor((F.col(time) - (within - 1) - low) / width).cast("long")
-    staged = staged.withColumn("_own", own).withColumn("_bs", F.sequence(
-        F.least(reach, own), own)).withColumn("_b", F.explode("_bs"))
+    staged = bucketing.assign(staged, "_own", time)
+    # the range holding the earliest possible start of a match ending here;
+    # buckets are monotone in time, so every range a start can lie in is
+    # between that one and the row's own
+    staged = bucketing.assign(staged.withColumn("_start_t", F.col(time) - (within - 1)),
+                              "_reach", "_start_t")
+    staged = staged.withColumn("_bs", F.sequence(F.least("_reach", "_own"), F.col("_own"))) \
+        .withColumn("_b", F.explode("_bs"))
     rec = F.struct(F.col(time).alias("t"), F.col("seq").alias("s"), F.col("_fail").alias("f"))
     w = Window.partitionBy(*keys, "_b").orderBy(time).rangeBetween(0, within - 1)
     ahead = staged.withColumn("_ahead", F.sort_array(F.collect_list(rec).over(w)))

@@ -37,23 +37,42 @@ BUCKET = "_b"
 
 @dataclass(frozen=True)
 class Bucketing:
-    """A range bucketing of one ordering column."""
+    """A monotone range bucketing of one ordering column.
 
-    column: str
-    low: int
-    width: int
+    Either equal-width ranges (``low`` and ``width``) or ranges cut at sorted
+    ``bounds``.  Any monotone bucketing gives the same results; it only
+    decides how evenly the work is spread.
+    """
 
-    def expr(self) -> Column:
-        return F.floor((F.col(self.column) - F.lit(self.low)) / F.lit(self.width)).cast("long")
+    column: str
+    low: int = 0
+    width: int = 1
+    bounds: tuple[float, ...] | None = None
+
+    def assign(self, df: DataFrame, out: str = BUCKET, source: str | None = None
+               ) -> DataFrame:
+        """Add ``out``, the bucket of column ``source`` (default: the bucketed
+        column) under this bucketing."""
+        source = source or self.column
+        if not self.bounds:
+            return df.withColumn(out, F.floor(
+                (F.col(source) - F.lit(self.low)) / F.lit(self.width)).cast("long"))
+        from pyspark.ml.feature import Bucketizer
+
+        tmp = f"{out}_d"
+        splits = [float("-inf"), *self.bounds, float("inf")]
+        placed = Bucketizer(splits=splits, inputCol=source, outputCol=tmp).transform(df)
+        return placed.withColumn(out, F.col(tmp).cast("long")).drop(tmp)
 
 
 def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) -> Bucketing:
-    """Equal-width ranges of ``column`` with bounds taken from the data.
+    """Ranges of ``column`` holding about equal numbers of rows.
 
-    Runs one aggregate (min and max of a single column, read alone from the
-    columnar files) on the input.  Setting ``tidemark.bucket.<column>.width``
-    (and optionally ``.low``) in the session configuration skips that scan;
-    any width gives the same results, it only changes how work is spread.
+    The bounds are approximate quantiles of the column, from one aggregate
+    over that single column, so the ranges stay balanced however the values
+    are spread (gaps, outliers, bursts).  Setting
+    ``tidemark.bucket.<column>.width`` (and optionally ``.low``) in the
+    session configuration skips that scan and uses equal-width ranges.
     """
     conf = df.sparkSession.conf
     fixed = conf.get(f"tidemark.bucket.{column}.width", None)
@@ -62,11 +81,17 @@ def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) ->
                          max(1, int(fixed)))
     if num_buckets is None:
         num_buckets = 4 * default_parallelism(df.sparkSession)
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    low = row["lo"] if row is not None and row["lo"] is not None else 0
-    high = row["hi"] if row is not None and row["hi"] is not None else low
-    width = max(1, -(-(int(high) - int(low) + 1) // max(1, num_buckets)))
-    return Bucketing(column, int(low), int(width))
+    if num_buckets <= 1:
+        return Bucketing(column, 0, 2 ** 62)
+    probs = [i / num_buckets for i in range(1, num_buckets)]
+    accuracy = max(10_000, 20 * num_buckets)
+    row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy)
+                 .alias("q")).first()
+    quantiles = row["q"] if row is not None and row["q"] is not None else []
+    bounds = tuple(sorted({float(q) for q in quantiles}))
+    if not bounds:
+        return Bucketing(column, 0, 2 ** 62)
+    return Bucketing(column, bounds=bounds)
 
 
 def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
@@ -126,7 +151,7 @@ def running(df: DataFrame, keys: list[str], order: list[str],
     if bucketing is None:
         bucketing = plan_buckets(df, order[0])
     base, kcols = _key_columns(df, keys)
-    base = base.withColumn(BUCKET, bucketing.expr())
+    base = bucketing.assign(base)
     order_struct = [F.col(o) for o in order]
 
     local_frame = Window.partitionBy(*kcols, BUCKET).orderBy(*order).rowsBetween(
@@ -207,7 +232,7 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str], fields: lis
     if bucketing is None:
         bucketing = plan_buckets(df, order[0])
     base, kcols = _key_columns(df, keys)
-    base = base.withColumn(BUCKET, bucketing.expr())
+    base = bucketing.assign(base)
     part = Window.partitionBy(*kcols, BUCKET)
     w = part.orderBy(*order)
     rec = F.struct(*[F.col(f) for f in fields])
