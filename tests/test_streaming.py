@@ -1,5 +1,6 @@
 """Stream forms equal their batch forms, however the feed is cut and restarted."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -158,7 +159,6 @@ def test_event_time_notices_stream(spark, tmp_path):
 
 
 def test_rising_alert_stream_equals_batch(spark, tmp_path):
-    import datetime as dt
     import random
 
     from tidemark.operators import alerts
@@ -372,3 +372,37 @@ def test_burst_and_timeout_streams_equal_batch(spark, tmp_path):
     want = sensor_jobs.sequence_timeouts(spark, odd)
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_native_window_streams_equal_batch(spark, tmp_path):
+    from tidemark.jobs import sensors as sensor_jobs
+    from tidemark.streaming import windows as stream_windows
+
+    odd = os.path.join(data_root(), "odd")
+    land = _land_copy(tmp_path, "r", "sensor_readings", (0.3, 0.6))
+    src = pq.read_table(os.path.join(odd, "sensor_readings.parquet"))
+    last = max(src.column("arrival_time").to_pylist())
+    flush = pa.Table.from_pylist([{"seq": 10**18, "id": "flush", "ts": 0, "vc": 1,
+                                   "arrival_time": last + dt.timedelta(days=1)}],
+                                 schema=src.schema)
+    path = os.path.join(land, "p9.parquet")
+    pq.write_table(flush, path)
+    _stamp(path, 9)
+    readings = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
+    count = F.count(F.lit(1)).alias("cnt")
+    cases = [
+        (stream_windows.window_aggregates_stream(readings, ["id"], "arrival_time", "5 seconds",
+                                                 [count]),
+         sensor_jobs.tumble_processing(spark, odd)),
+        (stream_windows.window_aggregates_stream(readings, ["id"], "arrival_time", "6 seconds",
+                                                 [count], step="3 seconds"),
+         sensor_jobs.slide_processing(spark, odd)),
+        (stream_windows.session_aggregates_stream(readings, ["id"], "arrival_time", "3 seconds",
+                                                  [count]),
+         sensor_jobs.session_processing(spark, odd)),
+    ]
+    for i, (streamed, want) in enumerate(cases):
+        got = (spark.read.parquet(_run_to_folder(streamed, tmp_path, f"w{i}"))
+               .where("id <> 'flush'").select(*want.columns))
+        assert got.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
