@@ -406,3 +406,20 @@ def test_native_window_streams_equal_batch(spark, tmp_path):
                .where("id <> 'flush'").select(*want.columns))
         assert got.count() > 0
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_stream_equals_batch(spark, tmp_path):
+    from tidemark.jobs import sensors as sensor_jobs
+    from tidemark.streaming import patterns
+
+    odd = os.path.join(data_root(), "odd")
+    land = _land_copy(tmp_path, "r", "sensor_readings", (0.25, 0.5, 0.75))
+    readings = read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1)
+    got = spark.read.parquet(_run_to_folder(patterns.running_stream(readings, "id", "vc"),
+                                            tmp_path, "run"))
+    for job, cols in ((sensor_jobs.running_sum, ["seq", "id", "ts", "vc_sum"]),
+                      (sensor_jobs.running_max, ["seq", "id", "first_ts", "vc_max"]),
+                      (sensor_jobs.running_reduce, ["seq", "id", "first_ts", "vc_sum"])):
+        want = job(spark, odd).select(*cols)
+        mine = got.select(*cols)
+        assert mine.exceptAll(want).count() == 0 and want.exceptAll(mine).count() == 0

@@ -366,3 +366,30 @@ def expiring_matches_stream(readings: DataFrame, threshold: int = 30, stages: in
     return run_in_event_order(readings, "id", "ts", ["vc"], fold,
                               "id STRING, start_seq BIGINT, start_ts BIGINT, stages INT",
                               watermark, deadline)
+
+
+def running_stream(df: DataFrame, key: str, value: str | None, time: str = "ts") -> DataFrame:
+    """One output per row with the key's running count, level sum (64-bit,
+    null while no level), maximum level and first time, on a stream."""
+
+    def fold(k, state, rows):
+        out = []
+        cnt, total, top = state.get("cnt", 0), state.get("sum"), state.get("max")
+        first = state.get("first")
+        for r in rows:
+            cnt += 1
+            v = r.get(value) if value else None
+            if v is not None:
+                total = v if total is None else total + v
+                top = v if top is None else max(top, v)
+            if first is None:
+                first = r[time]
+            out.append((r["seq"], k, r[time], cnt, total, top, first))
+        return {"cnt": cnt, "sum": total, "max": top, "first": first}, out
+
+    fields = [time] + ([value] if value else [])
+    key_type = df.schema[key].dataType.simpleString()
+    return run_in_arrival_order(
+        df, key, fields, fold,
+        f"seq BIGINT, {key} {key_type}, {time} BIGINT, cnt BIGINT, vc_sum BIGINT, "
+        f"vc_max INT, first_ts BIGINT")
