@@ -423,3 +423,13 @@ def test_running_stream_equals_batch(spark, tmp_path):
         want = job(spark, odd).select(*cols)
         mine = got.select(*cols)
         assert mine.exceptAll(want).count() == 0 and want.exceptAll(mine).count() == 0
+
+
+def test_word_count_file_modes_agree(spark):
+    from tidemark.jobs.text import word_count_file
+
+    odd = os.path.join(data_root(), "odd")
+    batch = word_count_file(spark, odd, mode="batch")
+    stream = word_count_file(spark, odd, mode="stream")
+    assert batch.count() > 0
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
