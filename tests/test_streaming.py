@@ -433,3 +433,31 @@ def test_word_count_file_modes_agree(spark):
     stream = word_count_file(spark, odd, mode="stream")
     assert batch.count() > 0
     assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_feed_jobs_resume_without_loss_or_repeats(spark, tmp_path):
+    from tidemark.jobs import ingest as ingest_jobs
+
+    odd = os.path.join(data_root(), "odd")
+    for table, run, want in (
+            ("sensor_lines", streams.sensor_feed_etl,
+             ingest_jobs.sensor_csv_filter_export(spark, odd).count()),
+            ("sensor_messages", streams.copy_raw_messages,
+             spark.read.parquet(os.path.join(odd, "sensor_messages.parquet")).count())):
+        src = pq.read_table(os.path.join(odd, f"{table}.parquet")).sort_by("seq")
+        land, out = str(tmp_path / f"{table}_land"), str(tmp_path / f"{table}_out")
+        os.makedirs(land)
+        n = src.num_rows
+        parts = [(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]
+        for i, (a, b) in enumerate(parts[:2]):
+            path = os.path.join(land, f"p{i}.parquet")
+            pq.write_table(src.slice(a, b - a), path)
+            _stamp(path, i)
+        run(spark, read_stream_dir(spark, land, table, max_files_per_trigger=1), out)
+        a, b = parts[2]
+        path = os.path.join(land, "p2.parquet")
+        pq.write_table(src.slice(a, b - a), path)
+        _stamp(path, 2)
+        got = run(spark, read_stream_dir(spark, land, table, max_files_per_trigger=1), out)
+        assert got.count() == want
+        assert got.select("seq").distinct().count() == want
