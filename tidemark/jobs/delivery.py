@@ -147,7 +147,7 @@ def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LATEST_READINGS_SQL = """
-SELECT id, arg_max(seq, seq) AS seq, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc
+SELECT id, arg_max(seq, seq) AS seq, arg_max(ts, seq) AS ts, arg_max_null(vc, seq) AS vc
 FROM sensor_readings GROUP BY id
 """
 
@@ -194,7 +194,7 @@ def sensor_document_index(spark: SparkSession, base_dir: str, output: str | None
 
 
 SENSOR_DOCUMENT_INDEX_SQL = """
-SELECT id AS doc_id, arg_max(seq, seq) AS seq, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc
+SELECT id AS doc_id, arg_max(seq, seq) AS seq, arg_max(ts, seq) AS ts, arg_max_null(vc, seq) AS vc
 FROM sensor_readings GROUP BY id
 """
 

@@ -598,6 +598,36 @@ def rising_alert(spark: SparkSession, base_dir: str, duration_s: int = 5) -> Dat
                                duration_s=duration_s)
 
 
+# The timer chain in SQL: within each run of rises, the first rise arms a
+# timer; each timer fires if the run reaches its due time (a later reading at
+# or after it, or the reading ending the run, or the end of input), and the
+# first reading at or after it re-arms.
+RISING_ALERT_SQL = """
+WITH RECURSIVE base AS (
+  SELECT id, seq, epoch_us(arrival_time) AS t,
+         coalesce(vc > lag(vc) OVER w, true) AS rise,
+         lead(epoch_us(arrival_time)) OVER w AS next_t
+  FROM sensor_readings WHERE vc IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY seq)),
+runs AS (
+  SELECT *, sum(CASE WHEN rise THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM base),
+ends AS (
+  SELECT id, run, arg_max_null(next_t, seq) AS end_t, max(t) AS last_t FROM runs GROUP BY id, run),
+chain(id, run, due) AS (
+  SELECT id, run, min(t) + 5000000 FROM runs WHERE rise GROUP BY id, run
+  UNION ALL
+  SELECT c.id, c.run, min(r.t) + 5000000
+  FROM chain c JOIN runs r ON r.id = c.id AND r.run = c.run AND r.t >= c.due
+  GROUP BY c.id, c.run, c.due)
+SELECT c.id, to_timestamp(0) + to_microseconds(c.due) AS alert_time
+FROM chain c JOIN ends e ON e.id = c.id AND e.run = c.run
+WHERE e.last_t >= c.due OR e.end_t IS NULL OR e.end_t >= c.due
+"""
+KEYED_PROCESS_SQL = RISING_ALERT_SQL
+
+
 # ---------------------------------------------------------------- patterns
 
 def _above_30(get):
