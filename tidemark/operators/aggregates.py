@@ -97,18 +97,17 @@ def changelog(df: DataFrame, keys: list[str], value: str = "vc") -> DataFrame:
     return out.withColumn("retract", F.col("op") != "-U")
 
 
-def top_n_ranked(df: DataFrame, keys: list[str], value: str = "vc", n: int = 2,
-                 salt_buckets: int = 64) -> DataFrame:
+def top_n_ranked(df: DataFrame, keys: list[str], value: str = "vc", n: int = 2) -> DataFrame:
     """Each key's ``n`` largest non-null values as ``(value, rank)`` rows.
 
-    Ties take separate ranks.  A first pass keeps the top ``n`` per
-    (key, salt) so that no key's full set of rows is ever sorted in one task;
-    the second pass ranks at most ``n * salt_buckets`` candidates per key.
+    Ties take separate ranks.  A first pass keeps the top ``n`` per key and
+    input split, so no group is larger than one split however many rows a
+    key holds; the second pass ranks at most ``n`` candidates per split.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, value, "seq")
-    salted = vals.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(*keys, "_salt").orderBy(F.col(value).desc(), F.col("seq"))
-    cand = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n)
+    vals = (df.where(F.col(value).isNotNull()).select(*keys, value, "seq")
+            .withColumn("_split", F.spark_partition_id()))
+    w1 = Window.partitionBy(*keys, "_split").orderBy(F.col(value).desc(), F.col("seq"))
+    cand = vals.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n)
     w2 = Window.partitionBy(*keys).orderBy(F.col(value).desc(), F.col("seq"))
     return (cand.withColumn("rank", F.row_number().over(w2).cast("int"))
             .where(F.col("rank") <= n).select(*keys, value, "rank"))
