@@ -190,8 +190,8 @@ def event_time_derive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 EVENT_TIME_DERIVE_SQL = """
-SELECT 'marketing' AS source, seq, to_timestamp(0) + to_milliseconds(ts) AS event_time
+SELECT 'marketing' AS source, seq, make_timestamp(ts * 1000) AS event_time
 FROM marketing_events
 UNION ALL
-SELECT 'sensor', seq, to_timestamp(0) + to_seconds(ts) FROM sensor_readings
+SELECT 'sensor', seq, make_timestamp(ts * 1000000) FROM sensor_readings
 """

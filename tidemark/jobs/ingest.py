@@ -92,7 +92,7 @@ v AS (
   FROM p)
 SELECT seq, j->>'$.id' AS id, CAST(j->>'$.ts' AS BIGINT) AS ts,
        CASE WHEN t_vc IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.vc' AS INTEGER) END AS vc,
-       msg_time
+       make_timestamp(epoch_us(msg_time)) AS msg_time
 FROM v
 WHERE is_obj AND t_id = 'VARCHAR' AND t_ts IN ('BIGINT', 'UBIGINT')
   AND TRY_CAST(j->>'$.ts' AS BIGINT) IS NOT NULL

@@ -85,7 +85,10 @@ def rebalance(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.rebalance(_readings(spark, base_dir))
 
 
-IDENTITY_SQL = "SELECT seq, id, ts, vc, arrival_time FROM sensor_readings"
+IDENTITY_SQL = """
+SELECT seq, id, ts, vc, make_timestamp(epoch_us(arrival_time)) AS arrival_time
+FROM sensor_readings
+"""
 
 
 def sql_view(spark: SparkSession, base_dir: str, view: str = "sensor",
@@ -441,7 +444,7 @@ def _proc_window_sql(size: int, measures: str, step: int | None = None) -> str:
     n = size // (step or size)
     return f"""
 WITH w AS (
-  SELECT *, arrival_time - to_microseconds(epoch_us(arrival_time) % {st} + {st} * k)
+  SELECT *, make_timestamp(epoch_us(arrival_time) - epoch_us(arrival_time) % {st} - {st} * k)
     AS window_start
   FROM sensor_readings, range(0, {n}) t(k))
 SELECT id, window_start, window_start + to_microseconds({us}) AS window_end, {measures}
@@ -526,8 +529,8 @@ s AS (
   SELECT *, sum(CASE WHEN pt IS NULL OR t - pt > 3000000 THEN 1 ELSE 0 END)
     OVER (PARTITION BY id ORDER BY arrival_time, seq
           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess FROM p)
-SELECT id, min(arrival_time) AS session_start,
-       max(arrival_time) + INTERVAL 3 SECOND AS session_end, count(*) AS cnt
+SELECT id, make_timestamp(min(t)) AS session_start,
+       make_timestamp(max(t) + 3000000) AS session_end, count(*) AS cnt
 FROM s GROUP BY id, sess
 """
 
@@ -549,8 +552,8 @@ s AS (
   SELECT *, sum(CASE WHEN reach IS NULL OR t > reach THEN 1 ELSE 0 END)
     OVER (PARTITION BY id ORDER BY t, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
     AS sess FROM r)
-SELECT id, min(arrival_time) AS session_start,
-       max(arrival_time + to_seconds(CAST(vc AS BIGINT))) AS session_end, count(*) AS cnt
+SELECT id, make_timestamp(min(t)) AS session_start, make_timestamp(max(e)) AS session_end,
+       count(*) AS cnt
 FROM s GROUP BY id, sess
 """
 
@@ -579,7 +582,8 @@ def delayed_emit_processing(spark: SparkSession, base_dir: str, delay_s: int = 5
 
 
 DELAYED_EMIT_PROCESSING_SQL = """
-SELECT DISTINCT id, arrival_time + INTERVAL 5 SECOND AS fire_time FROM sensor_readings
+SELECT DISTINCT id, make_timestamp(epoch_us(arrival_time) + 5000000) AS fire_time
+FROM sensor_readings
 """
 
 
@@ -621,7 +625,7 @@ chain(id, run, due) AS (
   SELECT c.id, c.run, min(r.t) + 5000000
   FROM chain c JOIN runs r ON r.id = c.id AND r.run = c.run AND r.t >= c.due
   GROUP BY c.id, c.run, c.due)
-SELECT c.id, to_timestamp(0) + to_microseconds(c.due) AS alert_time
+SELECT c.id, make_timestamp(c.due) AS alert_time
 FROM chain c JOIN ends e ON e.id = c.id AND e.run = c.run
 WHERE e.last_t >= c.due OR e.end_t IS NULL OR e.end_t >= c.due
 """
