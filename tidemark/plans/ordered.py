@@ -70,7 +70,9 @@ def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) ->
 
     The bounds are approximate quantiles of the column, from one aggregate
     over that single column, so the ranges stay balanced however the values
-    are spread (gaps, outliers, bursts).  Setting
+    are spread (gaps, outliers, bursts).  They are kept for the rest of the
+    application per analysed input plan, so planning the same input again
+    skips the aggregate.  Setting
     ``tidemark.bucket.<column>.width`` (and optionally ``.low``) in the
     session configuration skips that scan and uses equal-width ranges.
     """
@@ -83,6 +85,29 @@ def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) ->
         num_buckets = 4 * default_parallelism(df.sparkSession)
     if num_buckets <= 1:
         return Bucketing(column, 0, 2 ** 62)
+    try:
+        cache_key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), column,
+                     num_buckets)
+    except Exception:
+        cache_key = None
+    if cache_key is not None and cache_key in _BOUNDS_CACHE:
+        return _BOUNDS_CACHE[cache_key]
+    result = _quantile_buckets(df, column, num_buckets)
+    if cache_key is not None:
+        if len(_BOUNDS_CACHE) >= _BOUNDS_CACHE_SIZE:
+            _BOUNDS_CACHE.pop(next(iter(_BOUNDS_CACHE)))
+        _BOUNDS_CACHE[cache_key] = result
+    return result
+
+
+# Bounds already computed for an input, by (application, analysed plan,
+# column, bucket count).  Bounds only balance the work, so bounds from an
+# earlier read of the same input are still exact to use.
+_BOUNDS_CACHE: dict = {}
+_BOUNDS_CACHE_SIZE = 256
+
+
+def _quantile_buckets(df: DataFrame, column: str, num_buckets: int) -> Bucketing:
     probs = [i / num_buckets for i in range(1, num_buckets)]
     accuracy = max(10_000, 20 * num_buckets)
     row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy)
