@@ -87,3 +87,15 @@ def test_running_with_quantile_buckets(spark):
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("seq", F.sum(F.col("vc").cast("long")).over(w).alias("s"))
     assert got.select("seq", "s").exceptAll(want).count() == 0
+
+
+def test_default_bucket_count_follows_input_size(spark):
+    from tidemark.plans.ordered import MIN_ROWS_PER_BUCKET, plan_buckets
+
+    small = spark.range(1000).withColumnRenamed("id", "seq")
+    assert not plan_buckets(small, "seq").bounds
+    big = spark.range(5 * MIN_ROWS_PER_BUCKET).withColumnRenamed("id", "seq")
+    b = plan_buckets(big, "seq")
+    assert b.bounds and len(b.bounds) == 4
+    sizes = [r["count"] for r in b.assign(big).groupBy("_b").count().collect()]
+    assert max(sizes) <= 2 * min(sizes)
