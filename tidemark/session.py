@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -72,23 +73,20 @@ def ship_package(spark: SparkSession) -> None:
 
     Functions defined in the package and run by ``mapInPandas`` or pandas UDFs
     are imported by name on the executors.  The package is zipped once per
-    application into the shared folder and added with ``addPyFile``, which
-    Spark distributes to every executor.
+    application into a private folder of the submitting machine;
+    ``addPyFile`` then hands it to every executor over the network, so nothing
+    here depends on where ``spark.checkpoint.dir`` points.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tidemark.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidemark-code-"), "tidemark.zip")
     root = os.path.dirname(pkg_dir)
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
