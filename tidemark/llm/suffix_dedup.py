@@ -43,7 +43,8 @@ _FIELDS = {"anchor": (np.uint32, None), "factor": (np.uint64, 6),
            "start": (np.uint32, None), "count": (np.uint32, None)}
 _PACKED = ("bucket int, " + packed.DOC_FIELDS
            + "".join(f", {name} binary" for name in _FIELDS) + ", " + packed.SPANS_SCHEMA)
-_MARKS = packed.SPANS_SCHEMA + ", wanted binary"
+_MARKS = packed.SPANS_SCHEMA + ", bucket int, wanted binary"
+_PARTS = "bucket int, doc_id long, tag int, start long, part binary"
 _BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.int64).view(np.uint64)
 
 
@@ -171,57 +172,61 @@ def _order_factors(length: int):
             if open_.any():
                 wanted = packed.spans_batch(doc[open_], tag[open_], start[open_], end[open_])
                 wanted["wanted"] = wanted.pop("spans")
+                wanted["bucket"] = pa.repeat(table["bucket"][0], len(wanted["wanted"]))
                 out.append(packed.filled(pa.RecordBatch.from_pydict(wanted), schema))
         return pa.Table.from_batches(out, schema)
     return run
 
 
-def _cut_texts(length: int, buckets: int):
-    """The wanted parts of each text, split again by a longer anchor."""
-    longer = length - 6 if length > 12 else length
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            texts, wanted = batch["text"].cast(pa.binary()), batch["wanted"]
-            for i, (doc, tag) in enumerate(zip(batch["doc_id"].to_pylist(),
-                                               batch["tag"].to_pylist())):
-                text = texts[i].as_py()
-                for a, b in packed.merged_spans(wanted[i].as_py()).tolist():
-                    data = np.frombuffer(text[a:b], np.uint8)
-                    _, first, count, anchor, _ = factors(
-                        data, np.array([len(data)]), length, longer)
-                    rows += [(int(h) % buckets, doc, tag, a + s, text[a + s: a + s + n + length - 1])
-                             for s, n, h in zip(first.tolist(), count.tolist(), anchor.tolist())]
-            for i in range(0, len(rows), 10_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows[i:i + 10_000]), (
-                        pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
-                    names=["bucket", "doc_id", "tag", "start", "part"])
-    return run
+def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted parts of each text, one row for each."""
+    schema = packed.arrow_schema(_PARTS)
+    for batch in batches:
+        rows = []
+        for doc, tag, text, wanted in zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist(),
+                                          batch["text"].cast(pa.binary()), batch["wanted"]):
+            text = text.as_py()
+            for part in wanted.as_py():
+                for a, b in np.frombuffer(part["wanted"], np.uint32).reshape(-1, 2).tolist():
+                    rows.append((part["bucket"], doc, tag, a, text[a:b]))
+        for i in range(0, len(rows), 10_000):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + 10_000]), schema)], schema=schema)
 
 
 def suffix_array(data: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``data`` in suffix order, and each one's common prefix with the one before.
 
-    Suffixes are told apart by their first ``most`` values or a little more.
+    ``data`` holds values from 0 to 511.  Suffixes are told apart by their first
+    ``most`` values or a little more.
     """
-    n = len(data)
-    ranks = [np.unique(data, return_inverse=True)[1].astype(np.int64) + 1]
-    reach = 1
-    while reach < most and ranks[-1].max(initial=0) < n:
-        after = np.zeros(n, np.int64)
-        after[: max(0, n - reach)] = ranks[-1][reach:]
-        ranks.append(np.unique(ranks[-1] * (n + 1) + after, return_inverse=True)[1] + 1)
+    n, reach = len(data), 7
+    padded = np.append(data, np.zeros(reach, np.int64)).astype(np.int64)
+    first = np.zeros(n, np.int64)
+    for i in range(reach):
+        first = first << 9 | padded[i: i + n]
+    ranks = [np.unique(first, return_inverse=True)[1].astype(np.int32)]
+    while reach < most and ranks[-1].max(initial=0) + 1 < n:
+        pair = ranks[-1].astype(np.int64) * (n + 1)
+        pair[: max(0, n - reach)] += ranks[-1][reach:] + 1
+        ranks.append(np.unique(pair, return_inverse=True)[1].astype(np.int32))
         reach *= 2
     order = np.argsort(ranks[-1], kind="stable")
     common = np.zeros(n, np.int64)
     if n > 1:
         left, right, shared = order[:-1], order[1:], np.zeros(n - 1, np.int64)
-        for level in range(len(ranks) - 1, -1, -1):
-            rank = np.append(ranks[level], 0)
+        for rank in reversed(ranks):
+            a, b = np.minimum(left + shared, n - 1), np.minimum(right + shared, n - 1)
+            same = (rank[a] == rank[b]) & (np.maximum(left, right) + shared < n)
+            shared += np.where(same, reach, 0)
+            reach //= 2
+        # Fewer than seven more values can be equal.
+        for _ in range(6):
             a, b = np.minimum(left + shared, n), np.minimum(right + shared, n)
-            shared += np.where((rank[a] == rank[b]) & (rank[a] > 0), 1 << level, 0)
+            going = (padded[a] == padded[b]) & (np.maximum(left, right) + shared < n)
+            if not going.any():
+                break
+            shared += going
         common[1:] = np.minimum(shared, n - np.maximum(left, right))
     return order, common
 
@@ -229,28 +234,45 @@ def suffix_array(data: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 def _match_before(owner: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Common prefix of each entry with the nearest one before it that has a smaller owner."""
     n = len(owner)
-    least, shared = [owner], [common]
-    while 1 << len(least) <= n:
-        step = 1 << (len(least) - 1)
-        least.append(np.minimum(least[-1], np.append(np.full(step, -1), least[-1][:-step])))
-        shared.append(np.minimum(shared[-1], np.append(np.zeros(step, np.int64),
-                                                       shared[-1][:-step])))
-    at, match = np.arange(n), np.full(n, np.iinfo(np.int64).max)
-    for level in range(len(least) - 1, -1, -1):
-        step = 1 << level
-        skip = (at - step >= 0) & (least[level][np.maximum(at - 1, 0)] >= owner)
-        match = np.where(skip, np.minimum(match, shared[level][at]), match)
-        at = np.where(skip, at - step, at)
+    least, shared, step = [owner], [common], 1
+    while 2 * step <= n:
+        for table in (least, shared):
+            longer = table[-1].copy()
+            np.minimum(longer[step:], table[-1][:-step], out=longer[step:])
+            table.append(longer)
+        step *= 2
+    at, match = np.arange(n), np.full(n, np.iinfo(common.dtype).max, common.dtype)
+    for lows, prefixes in zip(reversed(least), reversed(shared)):
+        skip = np.flatnonzero((at >= step) & (lows[np.maximum(at - 1, 0)] >= owner))
+        match[skip] = np.minimum(match[skip], prefixes[at[skip]])
+        at[skip] -= step
+        step //= 2
     return np.where(at > 0, np.minimum(match, common[at]), 0)
 
 
-def longest_previous_factors(data: np.ndarray, owner: np.ndarray, most: int) -> np.ndarray:
-    """For each position, the longest match that starts in a smaller owner (up to ``most``)."""
+#: Entries of the suffix order looked at in one go, if it can be cut.
+ENTRIES = 1 << 17
+
+
+def longest_previous_factors(data: np.ndarray, owner: np.ndarray, most: int, least: int = 1) -> np.ndarray:
+    """For each position, the longest match that starts in a smaller owner.
+
+    Matches are measured up to ``most``; those below ``least`` count as 0.
+    """
     order, common = suffix_array(data, most)
-    before = _match_before(owner[order], common)
-    back = _match_before(owner[order][::-1], np.append(0, common[1:][::-1]))[::-1]
-    out = np.empty(len(data), np.int64)
-    out[order] = np.minimum(np.maximum(before, back), most)
+    common = np.where(common < least, 0, common).astype(np.int32)
+    # Nothing matches across an entry that has nothing in common with the one before.
+    paired = (common > 0) | np.append(common[1:] > 0, False)
+    order, common = order[paired], common[paired]
+    owner = np.unique(owner, return_inverse=True)[1].astype(np.int32)[order]
+    out = np.zeros(len(data), np.int64)
+    cuts = np.flatnonzero(common == 0)
+    cuts = np.append(cuts[packed.runs_of(cuts // ENTRIES)], len(order))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        own, same = owner[a:b], common[a:b]
+        before = _match_before(own, same)
+        after = _match_before(own[::-1], np.append(same[:1], same[1:][::-1]))[::-1]
+        out[order[a:b]] = np.minimum(np.maximum(before, after), most)
     return out
 
 
@@ -267,7 +289,7 @@ def _compare_texts(length: int):
         ends = np.cumsum(sizes + 1) - 1
         data[ends] = 0
         part = np.repeat(np.arange(len(parts)), sizes + 1)
-        match = longest_previous_factors(data, doc[part], length)
+        match = longest_previous_factors(data, doc[part], length, length)
         place = np.arange(len(data))
         hit = np.flatnonzero((match >= length) & (place + length <= ends[part]))
         at = (start - (ends - sizes))[part[hit]] + hit
@@ -309,10 +331,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
      .write.parquet(folder))
     marks = spark.read.parquet(folder)
     wanted = (marks.where(F.col("wanted").isNotNull())
-              .groupBy("doc_id", "tag").agg(F.collect_list("wanted").alias("wanted")))
+              .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("bucket", "wanted")).alias("wanted")))
     edges = (texts.join(wanted, ["doc_id", "tag"])
-             .mapInArrow(_cut_texts(length, buckets),
-                         "bucket int, doc_id long, tag int, start long, part binary")
+             .mapInArrow(_cut_texts, _PARTS)
              .groupBy("bucket").applyInArrow(_compare_texts(length), packed.SPANS_SCHEMA))
     spans = marks.where(F.col("spans").isNotNull()).select("doc_id", "tag", "spans")
     return packed.with_spans(texts, spans.unionByName(edges)).mapInArrow(
