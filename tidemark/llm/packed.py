@@ -24,7 +24,8 @@ FLUSH_BYTES = 16 << 20
 BUCKET_BYTES = 8 << 20
 
 DOC_FIELDS = "docs binary, tags binary, runs binary"
-SPANS_SCHEMA = "doc_id long, tag int, spans binary"
+#: Spans of many documents: one row for each group of documents.
+SPANS = f"group int, {DOC_FIELDS}, start binary, end binary"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -60,14 +61,6 @@ def unplanes(data: bytes, dtype, width: int | None = None) -> np.ndarray:
     return out.reshape(-1).view(dtype)
 
 
-def binary_column(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """An Arrow binary column over one buffer; row i ends at byte ``ends[i]``."""
-    offsets = np.zeros(len(ends) + 1, np.int32)
-    offsets[1:] = ends
-    return pa.Array.from_buffers(pa.binary(), len(ends), [
-        None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
-
-
 def runs_of(*columns: np.ndarray) -> np.ndarray:
     """Where a run of equal rows begins."""
     n = len(columns[0])
@@ -126,38 +119,45 @@ def filled(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
 
 def settled(table: pa.Table) -> tuple[pa.Table, pa.Table]:
     """Finished spans that passed through a bucket, and its packed facts."""
-    done = pc.is_valid(table["spans"])
-    return table.filter(done).select(["doc_id", "tag", "spans"]), table.filter(pc.invert(done))
+    done = pc.is_valid(table["group"])
+    return table.filter(done).select(arrow_schema(SPANS).names), table.filter(pc.invert(done))
+
 
+def pack_spans(doc_id: np.ndarray, tag: np.ndarray, start: np.ndarray, end: np.ndarray,
+               groups: int) -> pa.RecordBatch:
+    """Spans in the form of ``SPANS``; a document is in one of ``groups`` groups."""
+    batch = pack((mixed(doc_id.view(np.uint64)) % np.uint64(groups)).astype(np.int32), doc_id, tag,
+                 {"start": (start.astype(np.uint32), None), "end": (end.astype(np.uint32), None)})
+    return batch.rename_columns(["group", *batch.schema.names[1:]])
 
-def spans_batch(doc_id: np.ndarray, tag: np.ndarray, start: np.ndarray,
-                end: np.ndarray) -> dict[str, pa.Array]:
-    """Spans gathered into one row per document: packed pairs (start, end)."""
+
+def _merge(table: pa.Table) -> pa.Table:
+    """The maximal runs of each document of a group, as packed pairs (start, end)."""
+    doc_id, tag, start, end = unpack(table, {"start": (np.uint32, None), "end": (np.uint32, None)})
     order = np.lexsort((start, tag, doc_id))
-    doc_id, tag = doc_id[order], tag[order]
+    doc_id, tag, start, end = (x[order] for x in (doc_id, tag, start, end))
     first = runs_of(doc_id, tag)
-    pairs = np.empty((len(order), 2), np.uint32)
-    pairs[:, 0], pairs[:, 1] = start[order], end[order]
-    return {"doc_id": pa.array(doc_id[first], pa.int64()), "tag": pa.array(tag[first], pa.int32()),
-            "spans": binary_column(pairs.view(np.uint8).ravel(),
-                                   8 * np.append(first[1:], len(order)))}
+    # Each document's offsets lie above those of the one before.
+    above = np.repeat(np.arange(len(first)) << 33, np.diff(np.append(first, len(order))))
+    reach = np.maximum.accumulate(above + end)
+    new = np.append(True, (above + start)[1:] > reach[:-1])
+    new[first] = True
+    run = np.flatnonzero(new)
+    pairs = np.column_stack((start[run], (reach - above)[np.append(run[1:], len(order)) - 1])).astype(np.uint32)
+    cuts = np.append(np.searchsorted(run, first), len(run)).tolist()
+    return pa.Table.from_pydict({
+        "doc_id": pa.array(doc_id[first], pa.int64()), "tag": pa.array(tag[first], pa.int32()),
+        "spans": pa.array([pairs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
-def merged_spans(parts: Iterable[bytes]) -> np.ndarray:
-    """Maximal runs, as rows (start, end), of all packed spans of one document."""
-    pairs = np.frombuffer(b"".join(parts), np.uint32).reshape(-1, 2).astype(np.int64)
-    if len(pairs) < 2:
-        return pairs
-    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(pairs[:, 1])
-    first = np.flatnonzero(np.append(True, pairs[1:, 0] > reach[:-1]))
-    return np.column_stack((pairs[first, 0], reach[np.append(first[1:], len(pairs)) - 1]))
+def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every document with the maximal runs of its packed spans (null: it has none)."""
+    merged = spans.groupBy("group").applyInArrow(_merge, "doc_id long, tag int, spans binary")
+    return texts.join(merged, ["doc_id", "tag"], "left")
 
 
-def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document with the list of its packed spans (null: it has none)."""
-    gathered = spans.groupBy("doc_id", "tag").agg(F.collect_list("spans").alias("spans"))
-    return texts.join(gathered, ["doc_id", "tag"], "left")
+def pairs_of(spans: bytes | None) -> list[list[int]]:
+    return np.frombuffer(spans or b"", np.uint32).reshape(-1, 2).tolist()
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list, list, list]]:

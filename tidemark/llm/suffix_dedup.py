@@ -30,7 +30,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.llm import packed
 from tidemark.session import scratch_path, ship_package
@@ -41,9 +40,9 @@ TILE = 1 << 20
 
 _FIELDS = {"anchor": (np.uint32, None), "factor": (np.uint64, 6),
            "start": (np.uint32, None), "count": (np.uint32, None)}
-_PACKED = ("bucket int, " + packed.DOC_FIELDS
-           + "".join(f", {name} binary" for name in _FIELDS) + ", " + packed.SPANS_SCHEMA)
-_MARKS = packed.SPANS_SCHEMA + ", bucket int, wanted binary"
+_PACKED = f"bucket int, anchor binary, factor binary, count binary, {packed.SPANS}"
+#: Spans to remove, and (with a bucket) parts of texts to compare there.
+_MARKS = f"bucket int, {packed.SPANS}"
 _PARTS = "bucket int, doc_id long, tag int, start long, part binary"
 _BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.int64).view(np.uint64)
 
@@ -130,12 +129,10 @@ def _split_factors(length: int, buckets: int):
             least = np.repeat(ids[doc][group], np.diff(np.append(group, len(doc))))
             later = ids[doc] > least
             if later.any():
-                d, s, n = doc[later], start[later], count[later]
-                columns = packed.spans_batch(ids[d], tags[d], s, s + n + np.uint32(length - 1))
-                # They need no partner, so they go anywhere: a common passage fills no bucket.
-                columns["bucket"] = pa.array(
-                    (columns["doc_id"].to_numpy() % buckets).astype(np.int32))
-                yield packed.filled(pa.RecordBatch.from_pydict(columns), schema)
+                # They need no partner, so a common passage fills no bucket.
+                d, s = doc[later], start[later]
+                spans = packed.pack_spans(ids[d], tags[d], s, s + count[later] + np.uint32(length - 1), buckets)
+                yield packed.filled(spans.append_column("bucket", spans["group"]), schema)
             back = np.flatnonzero(~later)
             back = back[np.lexsort((start[back], doc[back]))]
             doc, start, count, anchor, whole = (x[back] for x in (doc, start, count, anchor, whole))
@@ -147,10 +144,11 @@ def _split_factors(length: int, buckets: int):
     return run
 
 
-def _order_factors(length: int):
+def _order_factors(length: int, buckets: int):
     """Repeated factors of one bucket, and those whose texts must be compared."""
     def run(table: pa.Table) -> pa.Table:
         schema = packed.arrow_schema(_MARKS)
+        bucket = table["bucket"][0]
         settled, table = packed.settled(table)
         out = [packed.filled(b, schema) for b in settled.to_batches()]
         if table.num_rows:
@@ -162,22 +160,38 @@ def _order_factors(length: int):
             later = doc > np.repeat(doc[same], sizes)
             end = start + count + np.uint32(length - 1)
             if later.any():
-                out.append(packed.filled(pa.RecordBatch.from_pydict(packed.spans_batch(
-                    doc[later], tag[later], start[later], end[later])), schema))
+                out.append(packed.filled(packed.pack_spans(
+                    doc[later], tag[later], start[later], end[later], buckets), schema))
             # Anchors with more than one factor, not all of one document.
             kinds = np.diff(np.append(np.searchsorted(same, group), len(same)))
             mixed = (kinds > 1) & (np.minimum.reduceat(doc, group)
                                    != np.maximum.reduceat(doc, group))
             open_ = np.repeat(mixed, np.diff(np.append(group, len(doc)))) & ~later
             if open_.any():
-                wanted = packed.spans_batch(doc[open_], tag[open_], start[open_], end[open_])
-                wanted["wanted"] = wanted.pop("spans")
-                wanted["bucket"] = pa.repeat(table["bucket"][0], len(wanted["wanted"]))
-                out.append(packed.filled(pa.RecordBatch.from_pydict(wanted), schema))
+                wanted = packed.pack_spans(doc[open_], tag[open_], start[open_], end[open_], buckets)
+                out.append(packed.filled(wanted.append_column(
+                    "bucket", pa.repeat(bucket, len(wanted))), schema))
         return pa.Table.from_batches(out, schema)
     return run
 
 
+def _wanted_parts(table: pa.Table) -> pa.Table:
+    """For each document of a group, the parts to compare as packed triples (bucket, start, end)."""
+    rows = []
+    for i in range(len(table)):
+        doc_id, tag, start, end = packed.unpack(
+            table.slice(i, 1), {"start": (np.uint32, None), "end": (np.uint32, None)})
+        rows.append((doc_id, tag, np.full(len(tag), table["bucket"][i].as_py(), np.uint32), start, end))
+    doc_id, tag, bucket, start, end = (np.concatenate(x) for x in zip(*rows))
+    order = np.lexsort((start, tag, doc_id))
+    doc_id, tag = doc_id[order], tag[order]
+    triples = np.column_stack((bucket, start, end))[order]
+    first = packed.runs_of(doc_id, tag)
+    return pa.Table.from_pydict({
+        "doc_id": pa.array(doc_id[first], pa.int64()), "tag": pa.array(tag[first], pa.int32()),
+        "wanted": pa.array([triples[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])], pa.binary())})
+
+
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted parts of each text, one row for each."""
     schema = packed.arrow_schema(_PARTS)
@@ -186,9 +200,8 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, tag, text, wanted in zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist(),
                                           batch["text"].cast(pa.binary()), batch["wanted"]):
             text = text.as_py()
-            for part in wanted.as_py():
-                for a, b in np.frombuffer(part["wanted"], np.uint32).reshape(-1, 2).tolist():
-                    rows.append((part["bucket"], doc, tag, a, text[a:b]))
+            for bucket, a, b in np.frombuffer(wanted.as_py(), np.uint32).reshape(-1, 3).tolist():
+                rows.append((bucket, doc, tag, a, text[a:b]))
         for i in range(0, len(rows), 10_000):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + 10_000]), schema)], schema=schema)
@@ -276,7 +289,7 @@ def longest_previous_factors(data: np.ndarray, owner: np.ndarray, most: int, lea
     return out
 
 
-def _compare_texts(length: int):
+def _compare_texts(length: int, buckets: int):
     """Windows of the parts in one bucket that start in an earlier document's part."""
     def run(table: pa.Table) -> pa.Table:
         doc = np.array(table["doc_id"].to_pylist(), np.int64)
@@ -293,8 +306,9 @@ def _compare_texts(length: int):
         place = np.arange(len(data))
         hit = np.flatnonzero((match >= length) & (place + length <= ends[part]))
         at = (start - (ends - sizes))[part[hit]] + hit
-        return pa.Table.from_batches([packed.filled(pa.RecordBatch.from_pydict(packed.spans_batch(
-            doc[part[hit]], tag[part[hit]], at, at + length)), packed.arrow_schema(packed.SPANS_SCHEMA))])
+        schema = packed.arrow_schema(packed.SPANS)
+        return pa.Table.from_batches([packed.filled(packed.pack_spans(
+            doc[part[hit]], tag[part[hit]], at, at + length, buckets), schema)] if len(hit) else [], schema)
     return run
 
 
@@ -302,7 +316,7 @@ def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, kept = [], []
         for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"]):
-            text, runs = text.as_py(), packed.merged_spans(spans.as_py() or []).tolist()
+            text, runs = text.as_py(), packed.pairs_of(spans.as_py())
             edges = [0, *(x for run in runs for x in run), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append([{"start": a, "end": b} for a, b in runs])
@@ -327,14 +341,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = packed.bucket_count(texts)
     folder = scratch_path(spark, "repeated-passages")
     (texts.mapInArrow(_split_factors(length, buckets), _PACKED)
-     .groupBy("bucket").applyInArrow(_order_factors(length), _MARKS)
+     .groupBy("bucket").applyInArrow(_order_factors(length, buckets), _MARKS)
      .write.parquet(folder))
     marks = spark.read.parquet(folder)
-    wanted = (marks.where(F.col("wanted").isNotNull())
-              .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("bucket", "wanted")).alias("wanted")))
+    wanted = marks.where("bucket IS NOT NULL").groupBy("group").applyInArrow(
+        _wanted_parts, "doc_id long, tag int, wanted binary")
     edges = (texts.join(wanted, ["doc_id", "tag"])
              .mapInArrow(_cut_texts, _PARTS)
-             .groupBy("bucket").applyInArrow(_compare_texts(length), packed.SPANS_SCHEMA))
-    spans = marks.where(F.col("spans").isNotNull()).select("doc_id", "tag", "spans")
+             .groupBy("bucket").applyInArrow(_compare_texts(length, buckets), packed.SPANS))
+    spans = marks.where("bucket IS NULL").drop("bucket")
     return packed.with_spans(texts, spans.unionByName(edges)).mapInArrow(
         _keep_rest, "doc_id long, removed array<struct<start: long, end: long>>, kept binary")

@@ -28,7 +28,7 @@ from tidemark.llm import packed
 from tidemark.session import ship_package
 
 _FIELDS = {"window": (np.uint64, 7), "start": (np.uint32, None)}
-_PACKED = f"bucket int, {packed.DOC_FIELDS}, window binary, start binary, {packed.SPANS_SCHEMA}"
+_PACKED = f"bucket int, window binary, {packed.SPANS}"
 
 
 def window_hashes(words: list[bytes], width: int) -> np.ndarray:
@@ -60,12 +60,10 @@ def _count_windows(width: int, buckets: int):
             later = np.zeros(len(order), bool)
             later[order] = ids[doc[order]] > least
             if later.any():
-                columns = packed.spans_batch(ids[doc[later]], tags[doc[later]],
-                                             start[later], start[later] + np.uint32(width))
-                # They need no partner, so they go anywhere: a common passage fills no bucket.
-                columns["bucket"] = pa.array(
-                    (columns["doc_id"].to_numpy() % buckets).astype(np.int32))
-                yield packed.filled(pa.RecordBatch.from_pydict(columns), schema)
+                # They need no partner, so a common passage fills no bucket.
+                spans = packed.pack_spans(ids[doc[later]], tags[doc[later]], start[later],
+                                          start[later] + np.uint32(width), buckets)
+                yield packed.filled(spans.append_column("bucket", spans["group"]), schema)
             doc, start, window = doc[~later], start[~later], window[~later]
             yield packed.filled(packed.pack(
                 (packed.mixed(window ^ np.uint64(width)) % np.uint64(buckets)).astype(np.int32),
@@ -73,9 +71,9 @@ def _count_windows(width: int, buckets: int):
     return run
 
 
-def _mark_repeats(width: int):
+def _mark_repeats(width: int, buckets: int):
     def run(table: pa.Table) -> pa.Table:
-        schema = packed.arrow_schema(packed.SPANS_SCHEMA)
+        schema = packed.arrow_schema(packed.SPANS)
         settled, table = packed.settled(table)
         out = [packed.filled(b, schema) for b in settled.to_batches()]
         if table.num_rows:
@@ -87,8 +85,8 @@ def _mark_repeats(width: int):
             first = np.repeat(group, size)
             later = (doc != doc[first]) | (tag != tag[first]) | (start != start[first])
             if later.any():
-                out.append(packed.filled(pa.RecordBatch.from_pydict(packed.spans_batch(
-                    doc[later], tag[later], start[later], start[later] + np.uint32(width))), schema))
+                out.append(packed.filled(packed.pack_spans(
+                    doc[later], tag[later], start[later], start[later] + np.uint32(width), buckets), schema))
         return pa.Table.from_batches(out, schema)
     return run
 
@@ -97,7 +95,7 @@ def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
         for text, spans in zip(batch["text"].cast(pa.binary()), batch["spans"]):
-            words, runs = text.as_py().split(), packed.merged_spans(spans.as_py() or []).tolist()
+            words, runs = text.as_py().split(), packed.pairs_of(spans.as_py())
             counts.append(len(words))
             removed.append([{"start": a, "end": b} for a, b in runs])
             edges = [0, *(x for run in runs for x in run), len(words)]
@@ -120,7 +118,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
     texts = packed.keyed_texts(docs)
     buckets = packed.bucket_count(texts)
     spans = (texts.mapInArrow(_count_windows(width, buckets), _PACKED)
-             .groupBy("bucket").applyInArrow(_mark_repeats(width), packed.SPANS_SCHEMA))
+             .groupBy("bucket").applyInArrow(_mark_repeats(width, buckets), packed.SPANS))
     return packed.with_spans(texts, spans).mapInArrow(
         _keep_rest, "doc_id long, n_words long, "
         "removed array<struct<start: long, end: long>>, text string")
