@@ -58,11 +58,26 @@ class TokenIds:
         a, b, both, spaced, small = self._encode(probe)
         self.by_word = both == spaced == a + b
         self.any_case = a == small
+        stem, stop, stopped = self._encode(["ab", ".,", "ab.,"])
+        self.stops_apart = stopped == stem + stop
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Ids of new words; full stops and commas after a letter are looked up by themselves."""
+        parts = {}
+        if self.stops_apart:
+            for word in words:
+                stem = word.rstrip(b".,")
+                if len(stem) < len(word) and stem[-1:].isalnum():
+                    parts[word] = (stem, word[len(stem):])
+        new = list({p for pair in parts.values() for p in pair if p not in self.known}
+                   | {w for w in words if w not in parts})
+        self.known.update(zip(new, self._encode([w.decode() for w in new])))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
+
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._encode([t.decode() for t in texts])
@@ -76,8 +91,7 @@ class TokenIds:
             try:
                 out.append(b"".join(map(self.known.__getitem__, words)))
             except KeyError:
-                new = list({w for w in words if w not in self.known})
-                self.known.update(zip(new, self._encode([w.decode() for w in new])))
+                self._learn({w for w in words if w not in self.known})
                 out.append(b"".join(map(self.known.__getitem__, words)))
         return out
 
