@@ -17,7 +17,7 @@ def test_text_round_trip(spark, tmp_path):
 
 
 def test_csv_round_trip(spark, tmp_path):
-    rows = [("sensor_1", 1, 5), ("sensor_2", 2, None), ("sensor_10", -3, 7)]
+    rows = [("sensor_1", 1, 5), ("sensor_2", 2, None), ("sensor_10", -3, 7), (" sensor_5 ", 4, 1)]
     df = spark.createDataFrame(rows, SENSOR_DDL)
     files.csv_sink(df.coalesce(1), str(tmp_path / "c"), sep="|")
     text = open([os.path.join(tmp_path / "c", f) for f in os.listdir(tmp_path / "c")

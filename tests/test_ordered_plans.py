@@ -89,13 +89,24 @@ def test_running_with_quantile_buckets(spark):
     assert got.select("seq", "s").exceptAll(want).count() == 0
 
 
-def test_default_bucket_count_follows_input_size(spark):
-    from tidemark.plans.ordered import MIN_ROWS_PER_BUCKET, plan_buckets
-
-    small = spark.range(1000).withColumnRenamed("id", "seq")
-    assert not plan_buckets(small, "seq").bounds
-    big = spark.range(5 * MIN_ROWS_PER_BUCKET).withColumnRenamed("id", "seq")
-    b = plan_buckets(big, "seq")
-    assert b.bounds and len(b.bounds) == 4
-    sizes = [r["count"] for r in b.assign(big).groupBy("_b").count().collect()]
-    assert max(sizes) <= 2 * min(sizes)
+def test_default_bucket_count_follows_input_size(spark, monkeypatch):
+    from tidemark.plans import ordered
+
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 1000)
+    for rows, buckets in ((100, 4), (2000, 6), (20_000, 24)):
+        df = spark.range(rows).withColumnRenamed("id", "seq")
+        b = ordered.plan_buckets(df, "seq")
+        assert len(b.bounds) == buckets - 1
+        sizes = [r["count"] for r in b.assign(df).groupBy("_b").count().collect()]
+        assert max(sizes) <= 2 * min(sizes)
+
+
+def test_bounds_follow_a_table_that_grows(spark, tmp_path):
+    from tidemark.plans.ordered import plan_buckets
+
+    path = str(tmp_path / "t")
+    read = lambda: plan_buckets(spark.read.schema("seq BIGINT").parquet(path), "seq").bounds
+    spark.range(100).withColumnRenamed("id", "seq").write.parquet(path)
+    before = read()
+    spark.range(100, 10_000).withColumnRenamed("id", "seq").write.mode("append").parquet(path)
+    assert max(read()) > 50 * max(before)

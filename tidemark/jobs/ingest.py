@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import joins, routing
 from ..session import scratch_path
+from ..sources.files import csv_sink
 from ..sources.ingest import decode_sensor_messages, parse_sensor_lines
 from ..sources.tables import SENSOR_DDL, read_table
 
@@ -107,7 +108,7 @@ def sensor_csv_filter_export(spark: SparkSession, base_dir: str, output: str | N
     comparison) and write them as pipe-delimited text without a header."""
     output = output or scratch_path(spark, "sensor_export")
     kept = parsed_lines(spark, base_dir).where(F.col("id") >= min_id).select("id", "ts", "vc")
-    kept.write.mode("errorifexists").option("sep", "|").option("header", "false").csv(output)
+    csv_sink(kept, output, mode="errorifexists")
     return spark.read.schema(SENSOR_DDL).option("sep", "|").csv(output)
 
 

@@ -596,10 +596,17 @@ def delayed_emit_event(spark: SparkSession, base_dir: str, delay_s: int = 5) ->
 DELAYED_EMIT_EVENT_SQL = "SELECT DISTINCT id, ts + 5 AS fire_ts FROM sensor_readings"
 
 
-def rising_alert(spark: SparkSession, base_dir: str, duration_s: int = 5) -> DataFrame:
-    """Alert when a sensor's level keeps rising for 5 seconds of arrival time."""
-    return alerts.rising_alert(_readings(spark, base_dir), "id", "arrival_time",
-                               duration_s=duration_s)
+def rising_alert(spark: SparkSession, base_dir: str, duration_s: int = 5,
+                 output: str | None = None) -> DataFrame:
+    """Alert when a sensor's level keeps rising for 5 seconds of arrival time.
+
+    The alerts go to an output of their own; returns what was written there.
+    """
+    output = output or scratch_path(spark, "rising_alerts")
+    found = alerts.rising_alert(_readings(spark, base_dir), "id", "arrival_time",
+                                duration_s=duration_s)
+    found.write.mode("errorifexists").parquet(output)
+    return spark.read.schema(found.schema).parquet(output)
 
 
 # The timer chain in SQL: within each run of rises, the first rise arms a

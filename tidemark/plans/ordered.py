@@ -70,9 +70,9 @@ def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) ->
 
     The bounds are approximate quantiles of the column, from one aggregate
     over that single column, so the ranges stay balanced however the values
-    are spread (gaps, outliers, bursts).  They are kept for the rest of the
-    application per analysed input plan, so planning the same input again
-    skips the aggregate.  Setting
+    are spread (gaps, outliers, bursts).  Every input gets a range for each
+    shuffle partition, and one more for each ``ROWS_PER_BUCKET`` rows, so a
+    range stays small however large the input is.  Setting
     ``tidemark.bucket.<column>.width`` (and optionally ``.low``) in the
     session configuration skips that scan and uses equal-width ranges.
     """
@@ -81,51 +81,22 @@ def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) ->
     if fixed:
         return Bucketing(column, int(conf.get(f"tidemark.bucket.{column}.low", "0")),
                          max(1, int(fixed)))
-    min_rows = 0
     if num_buckets is None:
-        num_buckets = 4 * default_parallelism(df.sparkSession)
-        min_rows = MIN_ROWS_PER_BUCKET
+        num_buckets = default_parallelism(df.sparkSession) + df.count() // ROWS_PER_BUCKET
     if num_buckets <= 1:
         return Bucketing(column, 0, 2 ** 62)
-    try:
-        cache_key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), column,
-                     num_buckets, min_rows)
-    except Exception:
-        cache_key = None
-    if cache_key is not None and cache_key in _BOUNDS_CACHE:
-        return _BOUNDS_CACHE[cache_key]
-    result = _quantile_buckets(df, column, num_buckets, min_rows)
-    if cache_key is not None:
-        if len(_BOUNDS_CACHE) >= _BOUNDS_CACHE_SIZE:
-            _BOUNDS_CACHE.pop(next(iter(_BOUNDS_CACHE)))
-        _BOUNDS_CACHE[cache_key] = result
-    return result
-
-
-# Bounds already computed for an input, by (application, analysed plan,
-# column, bucket count).  Bounds only balance the work, so bounds from an
-# earlier read of the same input are still exact to use.
-_BOUNDS_CACHE: dict = {}
-_BOUNDS_CACHE_SIZE = 256
-
-
-# With the default bucket count, small inputs use fewer, larger buckets: no
-# bucket is cut below this many rows (large inputs keep the full count).
-MIN_ROWS_PER_BUCKET = 20_000
-
-
-def _quantile_buckets(df: DataFrame, column: str, num_buckets: int, min_rows: int = 0
-                      ) -> Bucketing:
+    return _quantile_buckets(df, column, num_buckets)
+
+
+ROWS_PER_BUCKET = 1_000_000
+
+
+def _quantile_buckets(df: DataFrame, column: str, num_buckets: int) -> Bucketing:
     probs = [i / num_buckets for i in range(1, num_buckets)]
     accuracy = max(10_000, 20 * num_buckets)
-    row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("q"),
-                 F.count(F.lit(1)).alias("n")).first()
-    quantiles = row["q"] if row is not None and row["q"] is not None else []
-    if min_rows and quantiles:
-        wanted = max(1, min(num_buckets, int(row["n"]) // min_rows))
-        step = num_buckets / wanted
-        quantiles = [quantiles[int(round(step * i)) - 1] for i in range(1, wanted)]
-    bounds = tuple(sorted({float(q) for q in quantiles}))
+    quantiles = df.agg(F.percentile_approx(
+        F.col(column).cast("double"), probs, accuracy)).first()[0]
+    bounds = tuple(sorted({float(q) for q in quantiles or []}))
     if not bounds:
         return Bucketing(column, 0, 2 ** 62)
     return Bucketing(column, bounds=bounds)

@@ -34,8 +34,10 @@ def csv_scan(spark: SparkSession, path: str, schema: str, sep: str = ",",
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = "|", mode: str = "overwrite") -> None:
-    """Write rows as delimited text without a header."""
-    df.write.mode(mode).option("sep", sep).option("header", "false").csv(path)
+    """Write rows as delimited text without a header, spaces in values included."""
+    (df.write.mode(mode).option("sep", sep).option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def generate_readings(spark: SparkSession, rows: int, sensors: int = 1000, seed: int = 7,

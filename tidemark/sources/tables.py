@@ -60,16 +60,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed log as a stream of files with its fixed schema.
+    """Read one landed log, a file or a folder of part files, as a stream.
 
-    The file source watches ``base_dir`` and picks the log's files by name,
-    so new files landing there are read as they arrive and the offsets of
-    files already read are kept in the query's checkpoint.
+    New part files are read as they arrive, and the offsets of files already
+    read are kept in the query's checkpoint.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    # As a pattern, the path may name a single file, which a stream otherwise rejects.
+    return read_stream_dir(spark, os.path.join(base_dir, f"{name}.parque[t]"), name,
+                           max_files_per_trigger)
 
 
 def read_stream_dir(spark: SparkSession, folder: str, name: str,
