@@ -102,7 +102,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     heads = docs.sparkSession.createDataFrame(
         [(s, (i - 1) % len(starts)) for i, s in enumerate(starts)], "doc_id long, range int")
     first = Window.partitionBy("doc_id").orderBy("tag")
-    heads = (docs.join(F.broadcast(heads), "doc_id").withColumn("place", F.row_number().over(first))
+    # The filter reaches the scan, before anything is worked out for other documents.
+    heads = (docs.where(F.col("doc_id").isin(starts)).join(F.broadcast(heads), "doc_id").withColumn("place", F.row_number().over(first))
              .where("place = 1").drop("place").select(*docs.columns, "range"))
     both = placed.withColumn("is_head", F.lit(False)).unionByName(heads.withColumn("is_head", F.lit(True)))
     order = Window.partitionBy("range").orderBy("is_head", "doc_id", "tag")
