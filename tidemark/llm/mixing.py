@@ -27,7 +27,7 @@ from tidemark.session import ship_package
 
 WORD = r"[^ \t-\r]+"
 #: Documents whose places in a source one task works out.
-PART_ROWS = 50_000
+PART_ROWS = 5_000
 
 
 def share_out(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:

@@ -107,6 +107,14 @@ def _count_terms(vocabulary: dict[str, int]):
     return run
 
 
+def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each batch a term occurs."""
+    for batch in batches:
+        terms, counts = np.unique(batch["terms"].flatten().to_numpy(zero_copy_only=False), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int32()), pa.array(counts, pa.int64())],
+                                         names=["term", "n"])
+
+
 class NearestExamples:
     """Exact top-k cosine search in an inverted index with block maxima.
 
@@ -213,8 +221,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 6000,
     count = _count_terms({t: i for i, t in enumerate(terms)})
     schema = "doc_id long, terms array<int>, counts array<int>"
     vectors = stored(texts.mapInArrow(count, schema), "toxicity-vectors")
-    seen = {r.term: r.n for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n")).collect()}
+    seen = {r.term: r.n for r in vectors.select("terms").mapInArrow(_term_totals, "term int, n long")
+            .groupBy("term").agg(F.sum("n").alias("n")).collect()}
     frequency = np.array([seen.get(i, 0) for i in range(len(terms))])
     idf = np.log((vectors.count() + 1) / (frequency + 0.5)).clip(0.01)
     rows = [(r.doc_id, label[r.doc_id], r.terms, r.counts)
