@@ -15,7 +15,7 @@ def _with_buckets(monkeypatch, n):
     def few(df, column, num_buckets=None):
         return real(df, column, n)
 
-    for mod in (ordered, sequences, alerts, joins, windows, aggregates):
+    for mod in (ordered, sequences, alerts, windows, aggregates):
         monkeypatch.setattr(mod, "plan_buckets", few)
 
 

@@ -62,3 +62,9 @@ def test_rebalance_spreads_evenly(spark, base):
     sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism
     assert max(sizes) <= 2 * (sum(sizes) / len(sizes))
+
+
+@pytest.mark.parametrize("job", [payments.order_receipt_reconcile,
+                                 payments.order_receipt_reconcile_retained])
+def test_reconciliation_shuffles_once(spark, base, job):
+    assert _plan(job(spark, base)).count("Exchange hashpartitioning") == 1

@@ -14,7 +14,7 @@ the range-bucketed prefix plan instead of a window over the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
@@ -195,3 +195,77 @@ FROM marketing_events
 UNION ALL
 SELECT 'sensor', seq, make_timestamp(ts * 1000000) FROM sensor_readings
 """
+
+
+def hot_items(spark: SparkSession, base_dir: str, top: int = 3) -> DataFrame:
+    """The most viewed items of the last hour, refreshed every five minutes.
+
+    Views are first counted per item and five minutes; each hour then adds up
+    twelve of these counts, so no page view is copied.  Equal views rank by
+    smaller item id.
+    """
+    step, size = 300, 3600
+    counts = (_page_views(spark, base_dir)
+              .groupBy((F.col("ts") - F.pmod("ts", F.lit(step))).alias("part"), "item_id")
+              .agg(F.count(F.lit(1)).alias("views")))
+    starts = F.sequence(F.col("part") - (size - step), F.col("part"), F.lit(step).cast("bigint"))
+    hours = (counts.select(F.explode(starts).alias("window_start"), "item_id", "views")
+             .groupBy("window_start", "item_id").agg(F.sum("views").alias("views")))
+    order = Window.partitionBy("window_start").orderBy(F.desc("views"), "item_id")
+    return (hours.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("window_start", (F.col("window_start") + size).alias("window_end"), "rank",
+                    "item_id", "views"))
+
+
+HOT_ITEMS_SQL = """
+WITH v AS (
+  SELECT ts - (ts % 300 + 300) % 300 - 300 * k AS window_start, item_id, count(*) AS views
+  FROM user_behavior, range(12) AS r(k) WHERE behavior = 'pv' GROUP BY ALL),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, item_id) AS rank
+  FROM v)
+SELECT window_start, window_start + 3600 AS window_end, rank, item_id, views
+FROM n WHERE rank <= 3
+"""
+
+
+def channel_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users per marketing channel who downloaded the app, then installed it,
+    then opened it, each step later than the one before."""
+    events = read_table(spark, base_dir, "marketing_events")
+    users = events.groupBy("channel", "user_id").agg(
+        F.min(F.when(F.col("behavior") == "download", F.col("ts"))).alias("download_ts"),
+        F.max(F.when(F.col("behavior") == "open", F.col("ts"))).alias("last_open_ts"))
+    installs = (events.where("behavior = 'install'")
+                .select(F.col("channel").alias("_channel"), F.col("user_id").alias("_user"),
+                        F.col("ts").alias("install_ts")))
+    installed = (installs.join(users, F.col("channel").eqNullSafe(F.col("_channel"))
+                               & (F.col("user_id") == F.col("_user")))
+                 .where("install_ts > download_ts")
+                 .groupBy("channel", "user_id")
+                 .agg(F.min("install_ts").alias("install_ts"),
+                      F.max("last_open_ts").alias("last_open_ts")))
+    first = users.groupBy("channel").agg(F.count("download_ts").alias("downloaded"))
+    later = installed.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("installed"),
+        F.count_if(F.col("last_open_ts") > F.col("install_ts")).alias("opened"))
+    return (first.unionByName(later, allowMissingColumns=True).groupBy("channel")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                   for c in ("downloaded", "installed", "opened")]))
+
+
+CHANNEL_CONVERSION_SQL = """
+WITH d AS (
+  SELECT channel, user_id, min(ts) FILTER (behavior = 'download') AS d
+  FROM marketing_events GROUP BY ALL),
+i AS (
+  SELECT d.channel, d.user_id, d.d, min(e.ts) AS i
+  FROM d LEFT JOIN marketing_events e ON e.channel IS NOT DISTINCT FROM d.channel
+    AND e.user_id = d.user_id AND e.behavior = 'install' AND e.ts > d.d GROUP BY ALL),
+o AS (
+  SELECT i.channel, i.user_id, i.d, i.i, min(e.ts) AS o
+  FROM i LEFT JOIN marketing_events e ON e.channel IS NOT DISTINCT FROM i.channel
+    AND e.user_id = i.user_id AND e.behavior = 'open' AND e.ts > i.i GROUP BY ALL)
+SELECT channel, count(d) AS downloaded, count(i) AS installed, count(o) AS opened
+FROM o GROUP BY channel
+"""

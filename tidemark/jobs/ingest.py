@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..operators import joins, routing
 from ..session import scratch_path
 from ..sources.files import csv_sink
-from ..sources.ingest import decode_sensor_messages, parse_sensor_lines
-from ..sources.tables import SENSOR_DDL, read_table
+from ..sources.ingest import decode_sensor_messages, parse_sensor_lines, record
+from ..sources.tables import FEED_RECORDS, SENSOR_DDL, read_table
 
 
 def _write_split(parsed: DataFrame, good_cols: list[str], bad_cols: list[str],
@@ -102,6 +102,63 @@ WHERE is_obj AND t_id = 'VARCHAR' AND t_ts IN ('BIGINT', 'UBIGINT')
 """
 
 
+def raw_log_ingest(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Load a mixed feed of raw log lines into one typed table per kind of log.
+
+    Each table lies under ``output`` by the name of its feed and has only that
+    record's columns; lines that do not parse, and lines of unknown feeds, go
+    to ``quarantine`` as they are.  Returns the rows of all typed tables.
+    """
+    output = output or scratch_path(spark, "raw_logs")
+    lines = read_table(spark, base_dir, "raw_log_lines")
+    known, tables = F.lit(False), []
+    for feed, ddl in FEED_RECORDS.items():
+        fields = record(F.col("line"), ddl)
+        known = F.when(F.col("feed") == feed, fields.isNotNull()).otherwise(known)
+        path = f"{output}/{feed}"
+        (lines.where(F.col("feed") == feed).select("seq", fields.alias("r"))
+         .where("r IS NOT NULL").select("seq", "r.*").write.mode("errorifexists").parquet(path))
+        tables.append(spark.read.schema(f"seq BIGINT, {ddl}").parquet(path)
+                      .withColumn("feed", F.lit(feed)))
+    lines.where(~known).write.mode("errorifexists").parquet(f"{output}/quarantine")
+    rows = tables[0]
+    for table in tables[1:]:
+        rows = rows.unionByName(table, allowMissingColumns=True)
+    return rows.select("seq", "feed", "user_id", "item_id", "category_id", "behavior", "ad_id",
+                       "province", "city", "ip", "order_id", "event_type", "tx_id",
+                       "pay_channel", "ts")
+
+
+RAW_LOG_INGEST_SQL = """
+WITH p AS (
+  SELECT seq, feed, line, string_split(line, ',') AS f,
+         TRY_CAST(f[1] AS BIGINT) AS n1, TRY_CAST(f[2] AS BIGINT) AS n2,
+         TRY_CAST(f[3] AS INTEGER) AS n3, TRY_CAST(f[-1] AS BIGINT) AS ts
+  FROM raw_log_lines),
+t AS (SELECT * FROM p WHERE ts IS NOT NULL)
+SELECT seq, feed, n1 AS user_id, n2 AS item_id, n3 AS category_id, f[4] AS behavior,
+       NULL::BIGINT AS ad_id, NULL AS province, NULL AS city, NULL AS ip,
+       NULL::BIGINT AS order_id, NULL AS event_type, NULL AS tx_id, NULL AS pay_channel, ts
+FROM t WHERE feed = 'behavior' AND n1 IS NOT NULL AND n2 IS NOT NULL AND n3 IS NOT NULL
+  AND regexp_full_match(line, '([+-]?[0-9]+,){3}[^,]*,[+-]?[0-9]+')
+UNION ALL
+SELECT seq, feed, n1, NULL, NULL, NULL, n2, f[3], f[4], NULL, NULL, NULL, NULL, NULL, ts
+FROM t WHERE feed = 'ad_click' AND n1 IS NOT NULL AND n2 IS NOT NULL
+  AND regexp_full_match(line, '([+-]?[0-9]+,){2}([^,]*,){2}[+-]?[0-9]+')
+UNION ALL
+SELECT seq, feed, n1, NULL, NULL, NULL, NULL, NULL, NULL, f[2], NULL, f[3], NULL, NULL, ts
+FROM t WHERE feed = 'login' AND n1 IS NOT NULL
+  AND regexp_full_match(line, '[+-]?[0-9]+,([^,]*,){2}[+-]?[0-9]+')
+UNION ALL
+SELECT seq, feed, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, n1, f[2], f[3], NULL, ts
+FROM t WHERE feed = 'order' AND n1 IS NOT NULL
+  AND regexp_full_match(line, '[+-]?[0-9]+,([^,]*,){2}[+-]?[0-9]+')
+UNION ALL
+SELECT seq, feed, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, f[1], f[2], ts
+FROM t WHERE feed = 'receipt' AND regexp_full_match(line, '([^,]*,){2}[+-]?[0-9]+')
+"""
+
+
 def sensor_csv_filter_export(spark: SparkSession, base_dir: str, output: str | None = None,
                              min_id: str = "sensor_2") -> DataFrame:
     """Keep readings whose sensor name sorts at or after ``min_id`` (binary
@@ -151,6 +208,40 @@ SELECT seq, id, vc, CAST(CASE cur WHEN '1' THEN 1 WHEN '2' THEN 2 ELSE 3 END AS
 FROM l WHERE tag = 0
 """
 
+def sensor_limit_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings above the level limit in force when they arrived.
+
+    The latest earlier limit decides, be it for the sensor or for all sensors
+    (null ``id``); one without a level lifts the limit.
+    """
+    limits = read_table(spark, base_dir, "limit_log").select(
+        "seq", "id", F.struct(F.col("seq").alias("limit_seq"), "max_vc").alias("limit"))
+    readings = (read_table(spark, base_dir, "sensor_readings").where("vc IS NOT NULL")
+                .select("seq", "id", "ts", "vc"))
+    judged = joins.as_of_control(readings, limits.where("id IS NOT NULL"), "limit",
+                                 name="own", keys=["id"])
+    judged = joins.as_of_control(judged, limits.where("id IS NULL"), "limit", name="common")
+    return (judged.withColumn("limit", F.greatest("own", "common"))
+            .where("vc > limit.max_vc")
+            .select("seq", "id", "ts", "vc", "limit.max_vc", "limit.limit_seq"))
+
+
+SENSOR_LIMIT_ALERTS_SQL = """
+WITH own AS (
+  SELECT r.*, l.seq AS own_seq, l.max_vc AS own_vc
+  FROM sensor_readings r ASOF LEFT JOIN (SELECT * FROM limit_log WHERE id IS NOT NULL) l
+    ON r.id = l.id AND r.seq > l.seq),
+both_limits AS (
+  SELECT o.*, l.seq AS all_seq, l.max_vc AS all_vc
+  FROM own o ASOF LEFT JOIN (SELECT * FROM limit_log WHERE id IS NULL) l ON o.seq > l.seq),
+f AS (
+  SELECT seq, id, ts, vc,
+    CASE WHEN coalesce(own_seq, -1) > coalesce(all_seq, -1) THEN own_vc ELSE all_vc END AS max_vc,
+    greatest(own_seq, all_seq) AS limit_seq
+  FROM both_limits)
+SELECT * FROM f WHERE vc > max_vc
+"""
+
 
 SENSOR_TOPIC_ETL_SQL = _LINES_SQL + """
 SELECT seq, json_object('id', id, 'ts', ts, 'vc', vc)::VARCHAR AS value

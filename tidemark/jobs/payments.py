@@ -8,11 +8,10 @@ transaction id never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import joins
-from ..plans.ordered import with_neighbors
 from ..session import scratch_path
 from ..sources.tables import read_table
 
@@ -94,17 +93,49 @@ FROM c WHERE side <> first_side AND c_seq IS NOT NULL
 """
 
 
+def payment_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments without a receipt, receipts without a payment, and rows of
+    either side that have no transaction id to match by."""
+    pays, receipts = _pays_and_receipts(spark, base_dir)
+    payments = pays.select(F.lit("payment").alias("source"), "seq", "tx_id", "order_id", "ts")
+    received = receipts.select(F.lit("receipt").alias("source"), "seq", "tx_id",
+                               F.lit(None).cast("bigint").alias("order_id"), "ts")
+    # Rows without an id are many; kept out of the joins, they meet in no task.
+    has_id = F.coalesce(F.col("tx_id") != "", F.lit(False))
+    alone = _without_partner(payments.where(has_id), received).unionByName(
+        _without_partner(received.where(has_id), payments))
+    unnamed = payments.unionByName(received).where(~has_id)
+    return (alone.withColumn("reason", F.lit("no_counterpart"))
+            .unionByName(unnamed.withColumn("reason", F.lit("no_tx_id")))
+            .select("source", "seq", "tx_id", "order_id", "ts", "reason"))
+
+
+def _without_partner(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(others.where("tx_id <> ''").select("tx_id").distinct(), "tx_id", "left_anti")
+
+
+PAYMENT_EXCEPTIONS_SQL = """
+WITH u AS (
+  SELECT 'payment' AS source, seq, tx_id, order_id, ts FROM order_log WHERE event_type = 'pay'
+  UNION ALL SELECT 'receipt', seq, tx_id, NULL, ts FROM receipt_log)
+SELECT *, CASE WHEN coalesce(tx_id, '') = '' THEN 'no_tx_id' ELSE 'no_counterpart' END AS reason
+FROM u WHERE coalesce(tx_id, '') = '' OR NOT EXISTS (
+  SELECT 1 FROM u o WHERE o.source <> u.source AND o.tx_id = u.tx_id)
+"""
+
+
 def payment_watch(orders: DataFrame, within_s: int = 900) -> DataFrame:
     """Classify every ``create`` row as ``paid`` or ``timeout`` (or neither).
 
     Per order in event-time order (``ts``, then ``seq``), the next row after a
     create decides: a ``pay`` less than ``within_s`` later means paid; no next
     row, or one at least ``within_s`` later, means timeout; any other next row
-    inside the bound ends the candidate with no output.  The next row comes
-    from the bucketed neighbour plan, so no order is handled whole by one task.
+    inside the bound ends the candidate with no output.  An order has few rows,
+    so one shuffle by order spreads them evenly.
     """
-    nxt = with_neighbors(orders, ["order_id"], ["ts", "seq"], ["event_type", "ts"], after=1)
-    creates = nxt.withColumnRenamed("next_1", "_next").where(F.col("event_type") == "create")
+    in_time = Window.partitionBy("order_id").orderBy("ts", "seq")
+    nxt = orders.withColumn("_next", F.lead(F.struct("event_type", "ts")).over(in_time))
+    creates = nxt.where(F.col("event_type") == "create")
     gap = F.col("_next.ts") - F.col("ts")
     status = (F.when(F.col("_next").isNull() | (gap >= within_s), F.lit("timeout"))
               .when(F.col("_next.event_type") == "pay", F.lit("paid")))

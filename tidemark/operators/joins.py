@@ -3,8 +3,8 @@
 Reconciliation pairs order payments with receipts that share a transaction
 id, in either arrival order.  Both sides are tagged and unioned, then ordered
 by ``seq`` within each id; the pairing rules become window expressions over
-that id's rows.  Previous rows and run positions come from the range-bucketed
-plans, so even an id that repeats very often is spread over many tasks.
+that id's rows.  Transaction ids are nearly unique, so one shuffle by id
+spreads the rows evenly and all window expressions share it.
 
 The control join gives every data row the latest control value that arrived
 before it.  That is a global "last value so far" in ``seq`` order over the
@@ -14,10 +14,10 @@ control feed never has to be broadcast however large it grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..plans.ordered import plan_buckets, running, with_neighbors
+from ..plans.ordered import running
 
 ORDER_SIDE, RECEIPT_SIDE = 0, 1
 
@@ -47,24 +47,19 @@ def reconcile_once(orders: DataFrame, receipts: DataFrame, id_col: str = "tx_id"
     In arrival order, a row whose side differs from the previous row's is a
     "switch"; in each unbroken run of switches the 1st, 3rd, 5th ... switch
     pairs with the row just before it.  Returns ``id_col``, ``o`` and ``r``
-    structs of the paired rows.  The previous row, the run number and the
-    position in the run come from the bucketed plans, so one busy id is
-    spread over many tasks.
+    structs of the paired rows.
     """
     order_fields = order_fields or ["seq", "order_id"]
     receipt_fields = receipt_fields or ["seq", "pay_channel"]
     u = _tagged(orders, receipts, id_col, order_fields, receipt_fields)
-    bucketing = plan_buckets(u, "seq")
-    near = with_neighbors(u, [id_col], ["seq"], ["side", "o", "r"], before=1,
-                          bucketing=bucketing)
-    prev = F.col("prev_1")
-    staged = near.withColumn("_switch", F.coalesce(prev["side"] != F.col("side"), F.lit(False)))
-    staged = running(staged, [id_col], ["seq"],
-                     {"_grp": ("sum", F.when(F.col("_switch"), 0).otherwise(1))},
-                     bucketing=bucketing)
-    staged = running(staged, [id_col, "_grp"], ["seq"], {"_pos": ("count", F.lit(1))},
-                     bucketing=bucketing)
-    pairs = staged.where(F.col("_switch") & ((F.col("_pos") - 1) % 2 == 1))
+    arrival = Window.partitionBy(id_col).orderBy("seq")
+    prev = F.col("_prev")
+    staged = (u.withColumn("_prev", F.lag(F.struct("side", "o", "r")).over(arrival))
+              .withColumn("_n", F.row_number().over(arrival))
+              .withColumn("_switch", F.coalesce(prev["side"] != F.col("side"), F.lit(False))))
+    run_start = F.last(F.when(~F.col("_switch"), F.col("_n")), ignorenulls=True).over(arrival)
+    pairs = (staged.withColumn("_pos", F.col("_n") - run_start)
+             .where(F.col("_switch") & (F.col("_pos") % 2 == 1)))
     return pairs.select(
         id_col,
         F.when(F.col("side") == ORDER_SIDE, F.col("o")).otherwise(prev["o"]).alias("o"),
@@ -83,12 +78,11 @@ def reconcile_retained(orders: DataFrame, receipts: DataFrame, id_col: str = "tx
     order_fields = order_fields or ["seq", "order_id"]
     receipt_fields = receipt_fields or ["seq", "pay_channel"]
     u = _tagged(orders, receipts, id_col, order_fields, receipt_fields)
-    bucketing = plan_buckets(u, "seq")
-    staged = running(u, [id_col], ["seq"], {"_first_side": ("first", F.col("side"))},
-                     bucketing=bucketing)
+    arrival = Window.partitionBy(id_col).orderBy("seq")
     cached = F.when(F.col("side") == F.col("_first_side"), F.struct("o", "r"))
-    staged = running(staged, [id_col], ["seq"], {"_cached": ("last", cached)}, inclusive=False,
-                     bucketing=bucketing)
+    staged = u.withColumn("_first_side", F.first("side").over(arrival)).withColumn(
+        "_cached", F.last(cached, ignorenulls=True).over(
+            arrival.rowsBetween(Window.unboundedPreceding, -1)))
     other = staged.where((F.col("side") != F.col("_first_side")) & F.col("_cached").isNotNull())
     return other.select(
         id_col,
@@ -98,20 +92,21 @@ def reconcile_retained(orders: DataFrame, receipts: DataFrame, id_col: str = "tx
 
 
 def as_of_control(data: DataFrame, control: DataFrame, value: str,
-                  name: str = "control") -> DataFrame:
+                  name: str = "control", keys: list[str] | None = None) -> DataFrame:
     """Give each data row the control ``value`` of the latest control row with
-    a smaller ``seq`` (null when there is none)."""
+    a smaller ``seq`` and the same ``keys``, if any (null when there is none)."""
+    keys = keys or []
     data_cols = data.columns
     ctl_type = control.schema[value].dataType
     d = data.withColumn("_tag", F.lit(0)).withColumn("_ctl", F.lit(None).cast(ctl_type))
-    c = control.select("seq", F.col(value).alias("_ctl")).withColumn("_tag", F.lit(1))
+    c = control.select("seq", *keys, F.col(value).alias("_ctl")).withColumn("_tag", F.lit(1))
     for col in data_cols:
-        if col != "seq":
+        if col not in ("seq", *keys):
             c = c.withColumn(col, F.lit(None).cast(data.schema[col].dataType))
     u = d.unionByName(c)
     # a control row with the same seq as a data row sorts after it, so it
     # does not apply to that row
     marked = u.withColumn("_has", F.when(F.col("_tag") == 1, F.struct(F.col("_ctl").alias("v"))))
-    out = running(marked, [], ["seq", "_tag"], {"_last": ("last", F.col("_has"))})
+    out = running(marked, keys, ["seq", "_tag"], {"_last": ("last", F.col("_has"))})
     return (out.where(F.col("_tag") == 0)
             .withColumn(name, F.col("_last")["v"]).select(*data_cols, name))

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .tables import SENSOR_DDL
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 
@@ -20,24 +23,35 @@ def _integer_text(c: Column, sql_type: str) -> tuple[Column, Column]:
     return c.rlike(_INTEGER) & value.isNotNull(), value
 
 
+def record(line: Column, ddl: str) -> Column:
+    """A comma-separated line as a struct of typed fields, or null if it is not one.
+
+    Cutting the line at every comma must give exactly the fields of ``ddl``.
+    Text fields stay as written.  Integer fields take an optional sign and
+    digits that fit the type, with no spaces or other characters.
+    """
+    fields = T.StructType.fromDDL(ddl).fields
+    parts = F.split(line, ",", -1)
+    valid, values = F.size(parts) == len(fields), []
+    for i, field in enumerate(fields):
+        value = F.get(parts, F.lit(i))
+        if field.dataType != T.StringType():
+            fits, value = _integer_text(value, field.dataType.simpleString())
+            valid = valid & fits
+        values.append(value.alias(field.name))
+    return F.when(valid, F.struct(*values))
+
+
 def parse_sensor_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Parse ``id,ts,vc`` lines.
 
-    A line is valid when cutting it at every comma gives exactly three fields:
-    a non-empty id (kept exactly as written), a signed decimal integer that
-    fits BIGINT and one that fits INT, with no spaces or other characters in
-    the numbers.  Adds ``id``, ``ts``, ``vc`` and ``valid`` (never null).
+    A line is valid when it is a :func:`record` of these three fields and its
+    id is not empty.  Adds ``id``, ``ts``, ``vc`` and ``valid`` (never null).
     """
-    parts = F.split(F.col(line), ",", -1)
-    f0, f1, f2 = parts.getItem(0), F.get(parts, 1), F.get(parts, 2)
-    ts_ok, ts = _integer_text(f1, "bigint")
-    vc_ok, vc = _integer_text(f2, "int")
-    valid = (F.col(line).isNotNull() & (F.size(parts) == 3) & (f0 != "") & ts_ok & vc_ok)
-    valid = F.coalesce(valid, F.lit(False))
+    reading = record(F.col(line), SENSOR_DDL)
+    valid = F.coalesce(reading["id"] != "", F.lit(False))
     return (df.withColumn("valid", valid)
-            .withColumn("id", F.when(valid, f0))
-            .withColumn("ts", F.when(valid, ts))
-            .withColumn("vc", F.when(valid, vc)))
+            .withColumns({c: F.when(valid, reading[c]) for c in ("id", "ts", "vc")}))
 
 
 def decode_sensor_messages(df: DataFrame, value: str = "msg_value") -> DataFrame:

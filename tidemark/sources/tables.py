@@ -43,11 +43,22 @@ SCHEMAS: dict[str, T.StructType] = {
     "receipt_log": _schema(("seq", _L), ("tx_id", _S), ("pay_channel", _S),
                            ("ts", _L)),
     "switch_log": _schema(("seq", _L), ("switch", _S)),
+    "limit_log": _schema(("seq", _L), ("id", _S), ("max_vc", _I)),
+    "raw_log_lines": _schema(("seq", _L), ("feed", _S), ("line", _S)),
 }
 
 # The comma-separated sensor record: id, epoch-second time, water level.
 SENSOR_DDL = "id STRING, ts BIGINT, vc INT"
 
+# The fields of a raw log line, by feed.
+FEED_RECORDS = {
+    "behavior": "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT",
+    "ad_click": "user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts BIGINT",
+    "login": "user_id BIGINT, ip STRING, event_type STRING, ts BIGINT",
+    "order": "order_id BIGINT, event_type STRING, tx_id STRING, ts BIGINT",
+    "receipt": "tx_id STRING, pay_channel STRING, ts BIGINT",
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
