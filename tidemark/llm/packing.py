@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.session import ship_package
 
 #: Text packed in one go, and words whose ids a task remembers.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 MOST_WORDS = 1_500_000
 #: Sequences tried for room before a document is cut.
 TRIES = 16
