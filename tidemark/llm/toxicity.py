@@ -180,7 +180,7 @@ def _vote(index: NearestExamples, prior: float, k: int):
                 score, own = known[key]
                 scores.append(min(1.0, score))
                 evidence.append(own)
-            if len(known) > 100_000:
+            if len(known) > 4_000:
                 known.clear()
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.struct(
