@@ -12,21 +12,42 @@ SCHEMA = "doc_id long, text string, label int, score double"
 
 def test_search_equals_brute_force():
     rng = np.random.default_rng(4)
-    idf = rng.random(60) + 0.1
-    draw = lambda: (t := np.sort(rng.choice(60, rng.integers(1, 9), replace=False)), rng.integers(1, 5, len(t)))
-    index = NearestExamples([(i, i % 2, *draw()) for i in range(300)], idf)
-    dense = np.zeros((len(index.ids), 60))
-    for b, (terms, weights, starts) in enumerate(index.blocks):
-        for i, (x, y) in enumerate(zip(starts, [*starts[1:], len(terms)])):
-            dense[b * 32 + i, terms[x:y]] = weights[x:y]
-    for _ in range(50):
-        terms, counts = draw()
-        query = np.zeros(60)
-        query[terms] = index.weights(terms, counts)
-        scores, places = index.search(terms, counts, 7)
-        want = np.sort(dense @ query)[::-1][:7]
+    weight = rng.random(60) + 0.1
+
+    def draw(n):
+        # The first five terms are frequent, the others rare.
+        odds = np.where(np.arange(60) < 5, 12.0, 1.0)
+        terms = [np.sort(rng.choice(60, rng.integers(1, 9), replace=False, p=odds / odds.sum())) for _ in range(n)]
+        sizes = np.array([len(t) for t in terms])
+        return sizes, np.concatenate(terms), rng.integers(1, 5, sizes.sum())
+
+    def dense(sizes, terms, counts):
+        out = np.zeros((len(sizes), 60))
+        out[np.repeat(np.arange(len(sizes)), sizes), terms] = (1 + np.log(counts)) * weight[terms]
+        return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
+
+    examples, queries = draw(300), draw(50)
+    index = NearestExamples(range(300), [i % 2 for i in range(300)], *examples, weight)
+    assert 0 < len(index.frequent) < 60
+    every = dense(*queries) @ dense(*examples).T
+    found = list(index.search(*queries, 7))
+    assert len(found) == 50
+    for all_, (scores, places) in zip(every, found):
+        want = np.sort(all_)[::-1][:7]
         assert np.allclose(scores, want[want > 0])
-        assert np.allclose((dense @ query)[places], scores)
+        assert np.allclose(all_[places], scores)
+
+
+def test_copy_of_a_toxic_example(spark):
+    # Made-up words; no word of the toxic examples occurs in more than one of them.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9))
+    common = [word() for _ in range(60)]
+    texts = [" ".join(rng.choices(common, k=20) + ([word(), word()] if i % 10 == 0 else [])) for i in range(200)]
+    rows = [(i, t, None, None) for i, t in enumerate([*texts, *texts])]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, SCHEMA), labels).collect()}
+    assert all((score[200 + i] >= 0.5) == (i % 10 == 0) for i in range(200))
 
 
 def test_unseen_documents(spark):

@@ -4,15 +4,17 @@ A document is compared with labelled examples, and the most similar ones vote,
 weighted by similarity.  The examples found are the evidence for the score.
 
 * **Examples** are a sample of at most ``max_examples`` labelled documents.
-* **Terms** are words and word beginnings (which stand for a word's inflected
-  forms) whose frequency among the examples differs between the labels, by a
-  likelihood-ratio test.  All other words say nothing about toxicity, and in
-  the cosine they would only measure a text's subject and length.
-* **Weights** use document frequencies counted over the whole corpus.
-* **Search** is exact.  The examples lie in blocks, and an inverted index knows
-  each term's largest weight in each block.  These give an upper bound for the
-  similarity to any example of a block; blocks are scored from the highest
-  bound down, until none can hold a nearer example.
+* **Terms** are all words and word beginnings (which stand for a word's inflected
+  forms) of the examples.
+* **Weights** are TF-IDF, with document frequencies counted over the whole corpus,
+  times the root of a likelihood-ratio statistic: how clearly a term's frequency
+  among the examples differs between the labels.  So the cosine measures what
+  texts have in common about toxicity more than their subject and length.  The
+  statistic of a term that no example has is zero.
+* **Votes** grow steeply towards a similarity of 1, so a copy of an example
+  outweighs texts that merely resemble it.
+* **Search** is exact: every document is compared with every example.  Frequent
+  terms are multiplied as a matrix, the others through an inverted index.
 """
 
 from __future__ import annotations
@@ -23,18 +25,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import stored
 from tidemark.session import ship_package
 
-#: Lengths of the word beginnings that count as terms, and the least value of
-#: the likelihood-ratio statistic G2 (10.8 is reached by one term in 1000 by chance).
+#: Lengths of the word beginnings that count as terms.
 BEGINNINGS = (4, 5)
-LEAST_G2 = 20.0
-MAX_TERMS = 20_000
-BLOCK = 32
+#: Texts searched in one go, and terms whose document frequencies make one row.
+TEXTS = 128
+PART = 4096
 
 _WORD = re.compile(r"[^\W\d_]+")
 _EVIDENCE = "array<struct<doc_id: long, similarity: double, label: int>>"
@@ -63,125 +65,157 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             "toxic": pa.array([seen[1][t] for t in terms], pa.int64())})
 
 
-def telling_terms(examples: DataFrame, clean: int, toxic: int) -> list[str]:
-    """Terms that tell toxic from clean examples, the most telling first."""
+def term_counts(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All terms of the examples, with the numbers of clean and of toxic ones that have them."""
     counts = examples.mapInArrow(_example_terms, "term string, clean long, toxic long").groupBy(
-        "term").agg(F.sum("clean").cast("double").alias("c"), F.sum("toxic").cast("double").alias("t"))
-    share = (F.col("c") + F.col("t")) / (clean + toxic)
-    cells = [(F.col("t"), share * toxic), (F.col("c"), share * clean),
-             (toxic - F.col("t"), (1 - share) * toxic), (clean - F.col("c"), (1 - share) * clean)]
-    g2 = 2 * sum(F.when((o > 0) & (e > 0), o * F.log(o / e)).otherwise(0.0) for o, e in cells)
-    top = counts.select("term", g2.alias("g2")).where(F.col("g2") >= LEAST_G2).orderBy(
-        F.desc("g2"), "term").limit(MAX_TERMS)
-    return [r.term for r in top.collect()]
-
-
-def _count_terms(vocabulary: dict[str, int]):
-    """Numbers of the vocabulary's terms in each text (empty lists: it has none)."""
-    words = {t for t in vocabulary if t[-1] != "*"}
-    starts = {size: {t[:-1] for t in vocabulary if t[-1] == "*" and len(t) == size + 1}
-              for size in BEGINNINGS}
-    irrelevant: set[str] = set()
+        "term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).orderBy("term").toArrow()
+    return (counts["term"].to_pylist(), *(counts[c].to_numpy().astype(float) for c in ("clean", "toxic")))
 
+
+def likelihood_ratio(with_clean: np.ndarray, with_toxic: np.ndarray, clean: int, toxic: int) -> np.ndarray:
+    """The statistic G2 of terms that so many of the clean and toxic examples have."""
+    share = (with_clean + with_toxic) / max(1, clean + toxic)
+    total = np.zeros(len(share))
+    for seen, expected in ((with_toxic, share * toxic), (with_clean, share * clean),
+                           (toxic - with_toxic, (1 - share) * toxic), (clean - with_clean, (1 - share) * clean)):
+        some = (seen > 0) & (expected > 0)
+        total[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
+    return total.clip(0)
+
+
+class Vocabulary:
+    """Numbers for terms, and how often texts have them."""
+
+    def __init__(self, terms: list[str]):
+        self.size = len(terms)
+        self.words = {t: i for i, t in enumerate(terms) if t[-1] != "*"}
+        self.starts = [(size, {t[:-1]: i for i, t in enumerate(terms) if t[-1] == "*" and len(t) == size + 1})
+                       for size in BEGINNINGS]
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many terms each text has, then the terms of all texts and their counts."""
+        sizes, terms, counts = [], [], []
+        for text in texts:
+            found: dict[int, int] = {}
+            for word, n in Counter(_WORD.findall((text.as_py() or "").lower())).items():
+                term = self.words.get(word)
+                if term is not None:
+                    found[term] = n
+                for size, starts in self.starts:
+                    if len(word) > size:
+                        term = starts.get(word[:size])
+                        if term is not None:
+                            found[term] = found.get(term, 0) + n
+            sizes.append(len(found))
+            terms.append(np.fromiter(found.keys(), np.int32, len(found)))
+            counts.append(np.fromiter(found.values(), np.int32, len(found)))
+        none = [np.zeros(0, np.int32)]
+        return np.array(sizes, np.int64), np.concatenate(terms or none), np.concatenate(counts or none)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
+def _example_vectors(vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                counts: Counter = Counter()
-                every = _WORD.findall((text.as_py() or "").lower())
-                for word in set(every) - irrelevant:
-                    own = [vocabulary[word]] if word in words else []
-                    own += [vocabulary[word[:size] + "*"] for size in BEGINNINGS
-                            if len(word) > size and word[:size] in starts[size]]
-                    if own:
-                        n = every.count(word)
-                        for term in own:
-                            counts[term] += n
-                    elif len(irrelevant) < 500_000:
-                        irrelevant.add(word)
-                found.append(sorted(counts.items()))
+        for batch in _pieces(batches):
+            sizes, terms, counts = vocabulary.count(batch["text"])
+            ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([[t for t, _ in f] for f in found], pa.list_(pa.int32())),
-                 pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))],
-                names=["doc_id", "terms", "counts"])
+                [batch["doc_id"], batch["label"], *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (terms, counts))],
+                names=["doc_id", "label", "terms", "counts"])
     return run
 
 
-def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each batch a term occurs."""
-    for batch in batches:
-        terms, counts = np.unique(batch["terms"].flatten().to_numpy(zero_copy_only=False), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int32()), pa.array(counts, pa.int64())],
-                                         names=["term", "n"])
+def _document_frequencies(vocabulary: Vocabulary):
+    """In how many documents of a task each term occurs, and last the number of documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(vocabulary.size + 1, np.int64)
+        for batch in batches:
+            for piece in _pieces([batch]):
+                np.add.at(seen, vocabulary.count(piece["text"])[1], 1)
+            seen[-1] += batch.num_rows
+        parts = range(0, len(seen), PART)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p // PART for p in parts], pa.int32()),
+             pa.array([seen[p: p + PART].tobytes() for p in parts], pa.binary())], names=["part", "seen"])
+    return run
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["seen"])
+    return pa.table({"part": table["part"][:1], "seen": pa.array([total.tobytes()], pa.binary())})
 
 
 class NearestExamples:
-    """Exact top-k cosine search in an inverted index with block maxima.
+    """Exact top-k cosine search.
 
-    ``examples``: rows (id, label, term numbers, counts); ``idf``: a weight for each term.
+    ``sizes``, ``terms`` and ``counts`` describe the examples as ``Vocabulary.count``
+    does; ``weight`` has a factor for each term.
     """
 
-    def __init__(self, examples: list[tuple], idf: np.ndarray):
-        self.idf = idf
-        vectors = [(i, y, np.array(t, np.int64), self.weights(t, c)) for i, y, t, c in examples if len(t)]
-        # Examples with the same heaviest term lie together, which keeps bounds tight.
-        vectors.sort(key=lambda v: (int(v[2][np.argmax(v[3])]), v[0]))
-        self.ids = np.array([v[0] for v in vectors], np.int64)
-        self.labels = np.array([v[1] for v in vectors], np.int32)
-        blocks = -(-len(vectors) // BLOCK)
-        self.most = np.zeros((len(idf), blocks), np.float32)
-        self.blocks = []
-        for b in range(blocks):
-            part = vectors[b * BLOCK: (b + 1) * BLOCK]
-            terms, weights = (np.concatenate([v[k] for v in part]) for k in (2, 3))
-            starts = np.cumsum([0] + [len(v[2]) for v in part[:-1]])
-            np.maximum.at(self.most[:, b], terms, weights.astype(np.float32) * np.float32(1.00001))
-            self.blocks.append((terms, weights, starts))
-
-    def weights(self, terms, counts) -> np.ndarray:
-        w = (1 + np.log(np.asarray(counts, float))) * self.idf[np.asarray(terms, np.int64)]
-        return w / np.sqrt((w * w).sum())
-
-    def search(self, terms, counts, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Similarities and positions of the k nearest examples, ties to the smaller position."""
-        query = self.weights(terms, counts)
-        bounds = query @ self.most[terms]
-        dense = np.zeros(len(self.idf))
-        dense[terms] = query
-        scores, places = np.zeros(0), np.zeros(0, np.int64)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(scores) == k and bounds[b] < scores[-1]:
-                break
-            own, weights, starts = self.blocks[b]
-            found = np.add.reduceat(dense[own] * weights, starts)
-            scores = np.append(scores, found)
-            places = np.append(places, b * BLOCK + np.arange(len(found)))
-            best = np.lexsort((places, -scores))[:k]
-            scores, places = scores[best], places[best]
-        near = scores > 0
-        return scores[near], places[near]
-
-
-def _vote(index: NearestExamples, prior: float, k: int):
+    def __init__(self, ids, labels, sizes, terms, counts, weight: np.ndarray):
+        self.ids, self.labels, self.weight = np.asarray(ids, np.int64), np.asarray(labels, np.int32), weight
+        owner, values = self.vectors(sizes, terms, counts)
+        order = np.lexsort((owner, terms))
+        self.owner, self.values = owner[order].astype(np.int32), values[order]
+        self.starts = np.append(0, np.cumsum(np.bincount(terms, minlength=len(weight))))
+        self.frequent = np.flatnonzero(np.diff(self.starts) > len(self.ids) / 16)
+        self.matrix = None
+
+    def vectors(self, sizes, terms, counts) -> tuple[np.ndarray, np.ndarray]:
+        """For each term of each text the text's index, and the weight in a vector of length 1."""
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        values = (1 + np.log(counts)) * self.weight[terms]
+        norm = np.sqrt(np.bincount(owner, values * values, len(sizes)))
+        return owner, values / np.where(norm > 0, norm, 1)[owner]
+
+    def search(self, sizes, terms, counts, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, similarities and positions of the k nearest examples, ties to the smaller position."""
+        if self.matrix is None:
+            # Built where it is used, as it is larger than what it is built from.
+            self.matrix = np.zeros((len(self.frequent), len(self.ids)))
+            for row, term in enumerate(self.frequent):
+                own = slice(self.starts[term], self.starts[term + 1])
+                self.matrix[row, self.owner[own]] = self.values[own]
+            self.row = np.full(len(self.weight), -1)
+            self.row[self.frequent] = np.arange(len(self.frequent))
+        owner, values = self.vectors(sizes, terms, counts)
+        row = self.row[terms]
+        often = row >= 0
+        query = np.zeros((len(sizes), len(self.frequent)))
+        query[owner[often], row[often]] = values[often]
+        found = query @ self.matrix
+        terms, values = terms[~often], values[~often]
+        ends = np.searchsorted(owner[~often], np.arange(len(sizes) + 1))
+        for near, a, b in zip(found, ends[:-1], ends[1:]):
+            first = self.starts[terms[a:b]]
+            n = self.starts[terms[a:b] + 1] - first
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            near += np.bincount(self.owner[at], self.values[at] * np.repeat(values[a:b], n), len(near))
+            # Equal texts are equally near, whatever the order in which products were added.
+            near = near.round(12)
+            least = np.partition(near, -k)[-k] if len(near) > k else 0
+            places = np.flatnonzero((near >= least) & (near > 0))
+            places = places[np.argsort(-near[places], kind="stable")][:k]
+            yield near[places], places
+
+
+def _vote(vocabulary: Vocabulary, index: NearestExamples, prior: float, k: int):
+    votes = lambda similarity: similarity / (1.05 - similarity)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple, tuple] = {}
-        for batch in batches:
+        for batch in _pieces(batches):
             scores, evidence = [], []
-            for terms, counts in zip(batch["terms"].to_pylist(), batch["counts"].to_pylist()):
-                key = (tuple(terms), tuple(counts))
-                if key not in known:
-                    near, places = index.search(terms, counts, k) if terms else (np.zeros(0), [])
-                    labels = index.labels[places] if len(near) else np.zeros(0, np.int32)
-                    # The share of toxic examples counts as one more vote, at half weight.
-                    score = (near @ labels + 0.5 * prior) / (near.sum() + 0.5)
-                    known[key] = (float(score), [
-                        {"doc_id": int(index.ids[p]), "similarity": float(s), "label": int(y)}
-                        for p, s, y in zip(places, near, labels)])
-                score, own = known[key]
-                scores.append(min(1.0, score))
-                evidence.append(own)
-            if len(known) > 4_000:
-                known.clear()
+            for near, places in index.search(*vocabulary.count(batch["text"]), k):
+                labels, weight = index.labels[places], votes(near)
+                # The share of toxic examples counts as one more vote, of similarity one half.
+                scores.append(min(1.0, float((weight @ labels + votes(0.5) * prior) / (weight.sum() + votes(0.5)))))
+                evidence.append([{"doc_id": i, "similarity": s, "label": y} for i, s, y in zip(
+                    index.ids[places].tolist(), near.tolist(), labels.tolist())])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.struct(
                     [("doc_id", pa.int64()), ("similarity", pa.float64()), ("label", pa.int32())])))],
@@ -196,8 +230,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 6000,
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` needs ``doc_id`` and
     ``toxic`` (0 or 1; other values and nulls are left out).  Other columns are
     ignored.  At most ``max_examples`` labels are used, chosen by a hash of
-    ``doc_id``; ids with contradictory labels are not used.  A text without any
-    telling term, such as an empty or null one, gets the share of toxic examples.  Without
+    ``doc_id``; ids with contradictory labels are not used.  A text that has
+    no term in common with the examples, such as an empty or null one, gets the share of toxic examples.  Without
     labels every score is 0.  Repeated rows get the same score.
 
     Returns ``doc_id``, ``score`` and ``evidence`` (the nearest examples).
@@ -217,16 +251,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 6000,
                       "toxicity-examples")
     sizes = {r.label: r.n for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    terms = telling_terms(examples, clean, toxic) if clean and toxic else []
-    count = _count_terms({t: i for i, t in enumerate(terms)})
-    schema = "doc_id long, terms array<int>, counts array<int>"
-    vectors = stored(texts.mapInArrow(count, schema), "toxicity-vectors")
-    seen = {r.term: r.n for r in vectors.select("terms").mapInArrow(_term_totals, "term int, n long")
-            .groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    frequency = np.array([seen.get(i, 0) for i in range(len(terms))])
-    idf = np.log((vectors.count() + 1) / (frequency + 0.5)).clip(0.01)
-    rows = [(r.doc_id, label[r.doc_id], r.terms, r.counts)
-            for r in examples.select("doc_id", "text").mapInArrow(count, schema).collect()]
-    return vectors.mapInArrow(
-        _vote(NearestExamples(rows, idf), toxic / max(1, clean + toxic), neighbours),
-        f"doc_id long, score double, evidence {_EVIDENCE}")
+    terms, with_clean, with_toxic = term_counts(examples)
+    vocabulary = Vocabulary(terms)
+    parts = (texts.mapInArrow(_document_frequencies(vocabulary), "part int, seen binary")
+             .groupBy("part").applyInArrow(_add_up, "part int, seen binary").collect())
+    seen = np.zeros(len(terms) + 1, np.int64)
+    for r in parts:
+        seen[r.part * PART: (r.part + 1) * PART] = np.frombuffer(r.seen, np.int64)
+    idf = np.log((seen[-1] + 1) / (seen[:-1] + 0.5)).clip(0.01)
+    weight = idf * np.sqrt(likelihood_ratio(with_clean, with_toxic, clean, toxic))
+    found = examples.mapInArrow(
+        _example_vectors(vocabulary), "doc_id long, label int, terms array<int>, counts array<int>"
+    ).orderBy("doc_id").toArrow()
+    flat = lambda name: found[name].combine_chunks().flatten().to_numpy()
+    index = NearestExamples(found["doc_id"].to_numpy(), found["label"].to_numpy(),
+                            pc.list_value_length(found["terms"]).to_numpy(), flat("terms"), flat("counts"), weight)
+    return texts.mapInArrow(_vote(vocabulary, index, toxic / max(1, clean + toxic), neighbours),
+                            f"doc_id long, score double, evidence {_EVIDENCE}")
