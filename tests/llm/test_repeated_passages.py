@@ -70,7 +70,9 @@ def small_pieces(monkeypatch):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_passages_match_brute_force(spark, seed):
+@pytest.mark.parametrize("together", [1, 1000])
+def test_passages_match_brute_force(spark, monkeypatch, seed, together):
+    monkeypatch.setattr(suffix_dedup, "TOGETHER", together)
     rows = corpus(seed)
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3), 50).collect()
     want = kept_bytes([r for r in rows if r[0] is not None], 50)
@@ -80,6 +82,29 @@ def test_passages_match_brute_force(spark, seed):
         assert all(a.end < b.start for a, b in zip(r.removed, r.removed[1:]))
 
 
+def test_edges_of_a_common_passage_are_spread(spark, monkeypatch):
+    # Made-up words around one passage that every text has.
+    rng = random.Random(6)
+    say = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    passage = say(30)
+    rows = [(i, f"{say(12)} {passage} {say(12)}", "en", "x", None) for i in range(600)]
+    monkeypatch.setattr(suffix_dedup, "TOGETHER", 20, raising=False)
+    monkeypatch.setattr(packed, "bucket_count", lambda docs: 64)
+    compare = suffix_dedup._compare_texts
+
+    def limited(*settings):
+        run = compare(*settings)
+
+        def checked(table):
+            if table.nbytes > 35_000:
+                raise ValueError(f"{table.nbytes} bytes in one group")
+            return run(table)
+        return checked
+    monkeypatch.setattr(suffix_dedup, "_compare_texts", limited)
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3), 50).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == kept_bytes(rows, 50)
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_windows_match_brute_force(spark, seed):
     rows = corpus(seed)

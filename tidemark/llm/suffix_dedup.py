@@ -17,6 +17,10 @@ suffixes are sampled and split by content:
    texts are fetched, their suffixes sorted, and the longest previous factor
    of each position is read off the nearest entries of smaller documents
    before and after it.  These are the edges of repeated passages.
+4. The edge of a frequent passage differs in nearly every document that has it.
+   Factors of such an anchor are split into their windows, which meet by
+   content; repeats seen on the way are settled at once, so
+   that no task gets the edges of all documents.
 
 Documents are ordered by ``doc_id``; rows without one are left out.  Rows that
 repeat a ``doc_id`` are not earlier than each other.  A null text is empty.
@@ -26,6 +30,8 @@ Columns other than ``doc_id`` and ``text`` are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +43,16 @@ from tidemark.session import scratch_path, ship_package
 ANCHOR = 20
 #: Windows looked at in one go; a longer text is cut, and its parts overlap.
 TILE = 1 << 20
+#: Differing factors of one anchor that are compared in one group.
+TOGETHER = 1000
 
 _FIELDS = {"anchor": (np.uint32, None), "factor": (np.uint64, 6),
            "start": (np.uint32, None), "count": (np.uint32, None)}
 _PACKED = f"bucket int, anchor binary, factor binary, count binary, {packed.SPANS}"
 #: Spans to remove, and (with a bucket) parts of texts to compare there.
 _MARKS = f"bucket int, {packed.SPANS}"
-_PARTS = "bucket int, doc_id long, tag int, start long, part binary"
+#: Parts of texts in lists, one row for each bucket; a part that is known to repeat has no text.
+_PARTS = "bucket int, doc_id array<long>, tag array<int>, start array<long>, part array<binary>"
 _BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.int64).view(np.uint64)
 
 
@@ -144,8 +153,12 @@ def _split_factors(length: int, buckets: int):
     return run
 
 
-def _order_factors(length: int, buckets: int):
-    """Repeated factors of one bucket, and those whose texts must be compared."""
+def _order_factors(length: int, buckets: int, together: int):
+    """Repeated factors of one bucket, and those whose texts must be compared.
+
+    The latter are for the same bucket, or for number ``buckets`` if an anchor
+    has more than ``together`` of them: these are to be split by content.
+    """
     def run(table: pa.Table) -> pa.Table:
         schema = packed.arrow_schema(_MARKS)
         bucket = table["bucket"][0]
@@ -166,11 +179,14 @@ def _order_factors(length: int, buckets: int):
             kinds = np.diff(np.append(np.searchsorted(same, group), len(same)))
             mixed = (kinds > 1) & (np.minimum.reduceat(doc, group)
                                    != np.maximum.reduceat(doc, group))
-            open_ = np.repeat(mixed, np.diff(np.append(group, len(doc)))) & ~later
-            if open_.any():
-                wanted = packed.pack_spans(doc[open_], tag[open_], start[open_], end[open_], buckets)
-                out.append(packed.filled(wanted.append_column(
-                    "bucket", pa.repeat(bucket, len(wanted))), schema))
+            members = np.diff(np.append(group, len(doc)))
+            open_ = np.repeat(mixed, members) & ~later
+            many = np.repeat(np.add.reduceat(open_.astype(np.int64), group) > together, members)
+            for chosen, target in ((open_ & ~many, bucket), (open_ & many, pa.scalar(buckets, pa.int32()))):
+                if chosen.any():
+                    wanted = packed.pack_spans(doc[chosen], tag[chosen], start[chosen], end[chosen], buckets)
+                    out.append(packed.filled(wanted.append_column(
+                        "bucket", pa.repeat(target, len(wanted))), schema))
         return pa.Table.from_batches(out, schema)
     return run
 
@@ -192,19 +208,45 @@ def _wanted_parts(table: pa.Table) -> pa.Table:
         "wanted": pa.array([triples[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])], pa.binary())})
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted parts of each text, one row for each."""
-    schema = packed.arrow_schema(_PARTS)
-    for batch in batches:
-        rows = []
-        for doc, tag, text, wanted in zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist(),
-                                          batch["text"].cast(pa.binary()), batch["wanted"]):
-            text = text.as_py()
-            for bucket, a, b in np.frombuffer(wanted.as_py(), np.uint32).reshape(-1, 3).tolist():
-                rows.append((bucket, doc, tag, a, text[a:b]))
-        for i in range(0, len(rows), 10_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + 10_000]), schema)], schema=schema)
+def _split_windows(parts: list[tuple], length: int, buckets: int) -> Iterator[tuple]:
+    """Single windows of the parts, dealt out by content; later ones of equal windows come without text."""
+    windows = [(doc, tag, start + i, part[i: i + length])
+               for doc, tag, start, part in parts for i in range(len(part) - length + 1)]
+    least: dict[bytes, int] = {}
+    for doc, _, _, window in windows:
+        least[window] = min(doc, least.get(window, doc))
+    for doc, tag, start, window in windows:
+        if least[window] < doc:
+            yield doc % buckets, doc, tag, start, None
+        else:
+            yield crc32(window) % buckets, doc, tag, start, window
+
+
+def _cut_texts(length: int, buckets: int):
+    """The wanted parts of each text, gathered by bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, split = [], []
+            for doc, tag, text, wanted in zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist(),
+                                              batch["text"].cast(pa.binary()), batch["wanted"]):
+                text = text.as_py()
+                for bucket, a, b in np.frombuffer(wanted.as_py(), np.uint32).reshape(-1, 3).tolist():
+                    if bucket == buckets:
+                        split.append((doc, tag, a, text[a:b]))
+                    else:
+                        rows.append((bucket, doc, tag, a, text[a:b]))
+            rows += _split_windows(split, length, buckets)
+            rows.sort(key=itemgetter(0))
+            for i in range(0, len(rows), 100_000):
+                bucket, *columns = zip(*rows[i: i + 100_000])
+                bucket = np.array(bucket, np.int32)
+                first = packed.runs_of(bucket)
+                ends = pa.array(np.append(first, len(bucket)), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[first]), *(
+                    pa.ListArray.from_arrays(ends, pa.array(c, t))
+                    for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.binary())))],
+                    names=["bucket", "doc_id", "tag", "start", "part"])
+    return run
 
 
 def suffix_array(data: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -292,23 +334,29 @@ def longest_previous_factors(data: np.ndarray, owner: np.ndarray, most: int, lea
 def _compare_texts(length: int, buckets: int):
     """Windows of the parts in one bucket that start in an earlier document's part."""
     def run(table: pa.Table) -> pa.Table:
-        doc = np.array(table["doc_id"].to_pylist(), np.int64)
-        tag = np.array(table["tag"].to_pylist(), np.int32)
-        start = np.array(table["start"].to_pylist(), np.int64)
-        parts = table["part"].to_pylist()
-        sizes = np.array([len(p) for p in parts])
-        # A zero after each part, above which the bytes count from one.
-        data = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8).astype(np.int16) + 1
-        ends = np.cumsum(sizes + 1) - 1
-        data[ends] = 0
-        part = np.repeat(np.arange(len(parts)), sizes + 1)
-        match = longest_previous_factors(data, doc[part], length, length)
-        place = np.arange(len(data))
-        hit = np.flatnonzero((match >= length) & (place + length <= ends[part]))
-        at = (start - (ends - sizes))[part[hit]] + hit
+        doc, tag, start, parts = (pa.concat_arrays([c.flatten() for c in table[name].chunks])
+                                  for name in ("doc_id", "tag", "start", "part"))
+        doc, tag, start = doc.to_numpy(), tag.to_numpy(), start.to_numpy()
+        known = parts.is_null().to_numpy(zero_copy_only=False)
+        docs, tags, places = [doc[known]], [tag[known]], [start[known]]
+        if not known.all():
+            doc, tag, start, parts = doc[~known], tag[~known], start[~known], parts.drop_null().to_pylist()
+            sizes = np.array([len(p) for p in parts])
+            # A zero after each part, above which the bytes count from one.
+            data = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8).astype(np.int16) + 1
+            ends = np.cumsum(sizes + 1) - 1
+            data[ends] = 0
+            part = np.repeat(np.arange(len(parts)), sizes + 1)
+            match = longest_previous_factors(data, doc[part], length, length)
+            place = np.arange(len(data))
+            hit = np.flatnonzero((match >= length) & (place + length <= ends[part]))
+            docs.append(doc[part[hit]])
+            tags.append(tag[part[hit]])
+            places.append((start - (ends - sizes))[part[hit]] + hit)
+        doc, tag, at = (np.concatenate(x) for x in (docs, tags, places))
         schema = packed.arrow_schema(packed.SPANS)
         return pa.Table.from_batches([packed.filled(packed.pack_spans(
-            doc[part[hit]], tag[part[hit]], at, at + length, buckets), schema)] if len(hit) else [], schema)
+            doc, tag, at, at + length, buckets), schema)] if len(doc) else [], schema)
     return run
 
 
@@ -341,13 +389,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = packed.bucket_count(texts)
     folder = scratch_path(spark, "repeated-passages")
     (texts.mapInArrow(_split_factors(length, buckets), _PACKED)
-     .groupBy("bucket").applyInArrow(_order_factors(length, buckets), _MARKS)
+     .groupBy("bucket").applyInArrow(_order_factors(length, buckets, TOGETHER), _MARKS)
      .write.parquet(folder))
     marks = spark.read.parquet(folder)
     wanted = marks.where("bucket IS NOT NULL").groupBy("group").applyInArrow(
         _wanted_parts, "doc_id long, tag int, wanted binary")
     edges = (texts.join(wanted, ["doc_id", "tag"])
-             .mapInArrow(_cut_texts, _PARTS)
+             .mapInArrow(_cut_texts(length, buckets), _PARTS)
              .groupBy("bucket").applyInArrow(_compare_texts(length, buckets), packed.SPANS))
     spans = marks.where("bucket IS NULL").drop("bucket")
     return packed.with_spans(texts, spans.unionByName(edges)).mapInArrow(
