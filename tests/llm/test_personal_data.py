@@ -65,6 +65,20 @@ def test_words_that_disclose_a_value_go_too(spark):
     assert pii.remove_personal_data(df.limit(0)).collect() == []
 
 
+def test_disclosing_words_go_everywhere(spark):
+    # Made-up people and numbers.
+    rng = random.Random(8)
+    filler = [f"common{chr(97 + i)}" for i in range(20)]
+    say = lambda n=12: " ".join(rng.choices(filler, k=n))
+    rows = [(i, f"{say()} Zebulon +1 555 010 0199 {say(40)} ZEBULON, {say()}" if i < 6 else say(), None, "x")
+            for i in range(200)]
+    rows += [(300, f"{say()} zebulon. {say()} Zebulons", None, "x")]
+    clean = {r.doc_id: r.text for r in pii.remove_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(clean[i].count("[term]") == 2 and "zebulon" not in clean[i].lower() for i in range(6))
+    assert clean[300] == rows[-1][1].replace("zebulon.", "[term].")
+    assert all(clean[r[0]] == r[1] for r in rows[6:200])
+
+
 def test_overlapping_spans(spark):
     df = spark.createDataFrame([("ab+12345cd",)], "text string").select(pii.without_spans(F.col("text"), F.expr(
         "array(named_struct('start', 2, 'end', 6, 'kind', 'a'), named_struct('start', 3, 'end', 5, 'kind', 'b'),"

@@ -2,10 +2,10 @@
 
 Contact and payment data are found by their form.  Words near them can disclose
 them as well: a name that stands by one phone number in several texts, and
-nowhere else, is as good as the number.  How much a word tells about a value is
+nowhere else, is as good as the number, wherever it stands.  How much a word tells about a value is
 measured over the corpus: the information that they share (pointwise mutual
 information) as a fraction of all the information in the value.  Words at or
-above a threshold are marked too.
+above a threshold are marked too, in all their places.
 
 Everything runs as DataFrame operations.  Offsets count code points, end exclusive.
 """
@@ -81,18 +81,13 @@ def _near_words(personal: DataFrame) -> DataFrame:
                       lambda m: (m.start > 0) | (F.col("start") <= NEAR))
     after = F.filter(match_spans(F.col("after"), F.lit(WORD)), lambda m: m.end < NEAR)
     before = F.slice(F.reverse(before), 1, NEAR_WORDS)
-    place = lambda base: lambda m: F.struct(
-        (base + m.start).alias("start"), (base + m.end).alias("end"), F.lower(m.value).alias("term"))
     return value.select(
-        "doc_id", "tag", "value", F.xxhash64("before", "after").alias("around"),
-        F.explode(F.concat(
-            F.transform(before, place(F.greatest(F.col("start") - NEAR, F.lit(0)))),
-            F.transform(F.slice(after, 1, NEAR_WORDS), place(F.col("end"))))).alias("word")
-    ).select("doc_id", "tag", "value", "around", "word.*")
+        "doc_id", "value", F.xxhash64("before", "after").alias("around"),
+        F.explode(F.transform(F.concat(before, F.slice(after, 1, NEAR_WORDS)), lambda m: F.lower(m.value))).alias("term"))
 
 
 def disclosing_words(texts: DataFrame, personal: DataFrame, threshold: float) -> DataFrame:
-    """Places of words that disclose a value near them.
+    """All places of words that disclose a value, also where the value itself is missing.
 
     A word counts only if it stands by the value in two or more different
     surroundings, so copies of one text are no evidence.
@@ -103,16 +98,23 @@ def disclosing_words(texts: DataFrame, personal: DataFrame, threshold: float) ->
     ).where("settings > 1")
     values = (personal.select("doc_id", F.explode("spans.value").alias("value"))
               .groupBy("value").agg(F.countDistinct("doc_id").alias("with_value")))
-    terms = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
+    words = texts.select("doc_id", "tag", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("with_term")))
+    terms = words.groupBy("term").agg(F.count("*").alias("with_term"))
     docs = personal.count()
     # Information shared by word and value, over the information in the value.
     shared = F.log(F.col("together") * F.lit(float(docs)) / (F.col("with_value") * F.col("with_term")))
     telling = (pairs.join(values, "value").join(terms, "term").where(F.col("with_value") < docs)
                .where(shared >= threshold * F.log(F.lit(float(docs)) / F.col("with_value")))
-               .select("value", "term"))
-    return near.join(telling, ["value", "term"]).select("doc_id", "tag", "start", "end").distinct()
+               .select("term").distinct())
+    # These terms are few beside all words, which therefore stay where they are.
+    found = words.join(F.broadcast(telling), "term").groupBy("doc_id", "tag").agg(
+        F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
+    letter = r"[\p{L}\p{M}]"
+    pattern = F.concat(F.lit(rf"(?iu)(?<!{letter})(?:"), F.col("terms"), F.lit(rf")(?!{letter})"))
+    return (texts.join(found, ["doc_id", "tag"])
+            .select("doc_id", "tag", F.explode(match_spans(F.col("text"), pattern)).alias("m"))
+            .select("doc_id", "tag", "m.start", "m.end").distinct())
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
