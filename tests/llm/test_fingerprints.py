@@ -23,6 +23,14 @@ def test_anchors_do_not_depend_on_context(spark):
     assert max(b - a for a, b in zip(at, at[1:])) <= fp.SIZE
 
 
+def test_short_texts_have_an_anchor(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(i % 7)), None, None) for i in range(140)]
+    found = fp.fingerprints(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(bool(r.sketch) == (r.doc_id % 7 > 0) for r in found)
+    own = [tuple(r.sketch) for r in found if r.sketch]
+    assert len(set(own)) == len(own)
+
+
 def test_likeness_follows_shared_text(spark):
     rng = random.Random(3)
     words = [f"w{rng.randrange(10_000)}" for _ in range(800)]

@@ -19,6 +19,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.matches import let
 from tidemark.llm.packed import keyed_texts
 
 SIZE = 4
@@ -36,7 +37,8 @@ def word_hashes(text: Column) -> Column:
 def anchors(hashes: Column) -> Column:
     """Anchors of a text, given its word hashes: structs (position, hash).
 
-    A text with fewer words than an anchor has one, made of all its words.
+    A text of some words in which no run is an anchor, or that is shorter than
+    one, has a single anchor made of all its words.
     """
     run = lambda i: [F.get(hashes, i + k) for k in range(SIZE)]
     below = lambda x, inner: reduce(and_, (x <= y for y in inner))
@@ -44,8 +46,9 @@ def anchors(hashes: Column) -> Column:
         below(run(i)[0], run(i)[1:-1]) | below(run(i)[-1], run(i)[1:-1])))
     found = F.transform(chosen, lambda i: F.struct(i.alias("position"), F.xxhash64(*run(i)).alias("hash")))
     short = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(hashes).alias("hash")))
-    return F.when(F.size(hashes) >= SIZE, found).when(
-        F.size(hashes) > 0, short).otherwise(F.filter(short, lambda a: F.lit(False)))
+    none = F.filter(short, lambda a: F.lit(False))
+    return let(F.when(F.size(hashes) >= SIZE, found).otherwise(none), lambda own: F.when(
+        (F.size(own) > 0) | (F.size(hashes) == 0), own).otherwise(short))
 
 
 def sketch(found: Column) -> Column:
