@@ -43,6 +43,9 @@ def test_statements(spark):
         "License: BSD-3-Clause. Also see the zlib license.": ["bsd-3-clause", "zlib"],
         "Creative Commons Attribution-ShareAlike 4.0 license": ["cc-by-sa-4.0"],
         "Licensed under the cddl v1.1": ["cddl-1.1"],
+        "Released under the GNU GPL v2": ["gpl-2.0"],
+        "distributed under the GNU General\n  Public License, version 3": ["gpl-3.0"],
+        "Available under Creative\nCommons Attribution 4.0": ["cc-by-4.0"],
         "He submits a license to permit apaches.": [],
         "": [],
     }

@@ -1,7 +1,7 @@
 """Licence statements in texts, found by ordered signature rules.
 
 A rule is a regular expression for one form in which one licence is named.  A
-rule is tried only on texts that contain its keyword.  More specific forms come
+rule is tried only on texts that contain single words which all its matches have.  More specific forms come
 first: a detection that lies inside another one of equal or higher priority is
 dropped, so "GNU Lesser General Public License" is no statement of the GPL.
 
@@ -27,22 +27,22 @@ LICENSES = [
     ("bsd-3-clause", "bsd", r"(?:bsd[\s-]+3[\s-]+clause|3[\s-]+clause\s+bsd|(?:new|modified|revised)\s+bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd[\s-]+4[\s-]+clause|4[\s-]+clause\s+bsd|original\s+bsd)"),
     ("0bsd", "bsd", r"(?:0bsd|bsd\s+zero[\s-]+clause|zero[\s-]+clause\s+bsd)"),
-    ("gpl-1.0", "general public|gpl", rf"(?:gnu\s+)?(?:general\s+public\s+licen[sc]e|gpl){_V}1(?:\.0)?"),
-    ("gpl-2.0", "general public|gpl", rf"(?:gnu\s+)?(?:general\s+public\s+licen[sc]e|gpl){_V}2(?:\.0)?"),
-    ("gpl-3.0", "general public|gpl", rf"(?:gnu\s+)?(?:general\s+public\s+licen[sc]e|gpl){_V}3(?:\.0)?"),
-    ("lgpl-2.0", "general public|lgpl", rf"(?:gnu\s+)?(?:library\s+general\s+public\s+licen[sc]e|lgpl){_V}2(?:\.0)?"),
-    ("lgpl-2.1", "general public|lgpl", rf"(?:gnu\s+)?(?:lesser\s+general\s+public\s+licen[sc]e|lgpl){_V}2\.1"),
-    ("lgpl-3.0", "general public|lgpl", rf"(?:gnu\s+)?(?:lesser\s+general\s+public\s+licen[sc]e|lgpl){_V}3(?:\.0)?"),
+    ("gpl-1.0", "general|gpl", rf"(?:gnu\s+)?(?:general\s+public\s+licen[sc]e|gpl){_V}1(?:\.0)?"),
+    ("gpl-2.0", "general|gpl", rf"(?:gnu\s+)?(?:general\s+public\s+licen[sc]e|gpl){_V}2(?:\.0)?"),
+    ("gpl-3.0", "general|gpl", rf"(?:gnu\s+)?(?:general\s+public\s+licen[sc]e|gpl){_V}3(?:\.0)?"),
+    ("lgpl-2.0", "library|lgpl", rf"(?:gnu\s+)?(?:library\s+general\s+public\s+licen[sc]e|lgpl){_V}2(?:\.0)?"),
+    ("lgpl-2.1", "lesser|lgpl", rf"(?:gnu\s+)?(?:lesser\s+general\s+public\s+licen[sc]e|lgpl){_V}2\.1"),
+    ("lgpl-3.0", "lesser|lgpl", rf"(?:gnu\s+)?(?:lesser\s+general\s+public\s+licen[sc]e|lgpl){_V}3(?:\.0)?"),
     ("agpl-3.0", "affero|agpl", rf"(?:gnu\s+)?(?:affero\s+general\s+public\s+licen[sc]e|agpl){_V}3(?:\.0)?"),
-    ("gfdl-1.2", "free documentation|gfdl", rf"(?:gnu\s+free\s+documentation\s+licen[sc]e|gfdl){_V}1\.2"),
-    ("gfdl-1.3", "free documentation|gfdl", rf"(?:gnu\s+free\s+documentation\s+licen[sc]e|gfdl){_V}1\.3"),
+    ("gfdl-1.2", "documentation|gfdl", rf"(?:gnu\s+free\s+documentation\s+licen[sc]e|gfdl){_V}1\.2"),
+    ("gfdl-1.3", "documentation|gfdl", rf"(?:gnu\s+free\s+documentation\s+licen[sc]e|gfdl){_V}1\.3"),
     ("mpl-1.1", "mozilla|mpl", rf"(?:mozilla\s+public\s+licen[sc]e|mpl){_V}1\.1"),
     ("mpl-2.0", "mozilla|mpl", rf"(?:mozilla\s+public\s+licen[sc]e|mpl){_V}2(?:\.0)?"),
     ("epl-1.0", "eclipse|epl", rf"(?:eclipse\s+public\s+licen[sc]e|epl){_V}1(?:\.0)?"),
     ("epl-2.0", "eclipse|epl", rf"(?:eclipse\s+public\s+licen[sc]e|epl){_V}2(?:\.0)?"),
     ("eupl-1.2", "european|eupl", rf"(?:european\s+union\s+public\s+licen[sc]e|eupl){_V}1\.2"),
-    ("cddl-1.0", "common development|cddl", rf"(?:common\s+development\s+and\s+distribution\s+licen[sc]e|cddl){_V}1(?:\.0)?"),
-    ("cddl-1.1", "common development|cddl", rf"(?:common\s+development\s+and\s+distribution\s+licen[sc]e|cddl){_V}1\.1"),
+    ("cddl-1.0", "development|cddl", rf"(?:common\s+development\s+and\s+distribution\s+licen[sc]e|cddl){_V}1(?:\.0)?"),
+    ("cddl-1.1", "development|cddl", rf"(?:common\s+development\s+and\s+distribution\s+licen[sc]e|cddl){_V}1\.1"),
     ("cpl-1.0", "common", rf"common\s+public\s+licen[sc]e{_V}1(?:\.0)?"),
     ("isc", "isc", r"isc"),
     ("zlib", "zlib", r"zlib(?:\s*/\s*libpng)?"),
@@ -53,26 +53,29 @@ LICENSES = [
     ("artistic-2.0", "artistic", rf"artistic\s+licen[sc]e{_V}2(?:\.0)?"),
     ("python-2.0", "python", rf"(?:python\s+software\s+foundation|psf)\s+licen[sc]e(?:{_V}2(?:\.0)?)?"),
     ("php-3.01", "php", rf"php\s+licen[sc]e{_V}3\.01"),
-    ("ofl-1.1", "open font|ofl", rf"(?:sil\s+open\s+font\s+licen[sc]e|ofl){_V}1\.1"),
-    ("ms-pl", "microsoft public|ms-pl", r"(?:microsoft\s+public\s+licen[sc]e|ms-pl)"),
-    ("odbl-1.0", "open data|odbl", rf"(?:open\s+data(?:base)?\s+(?:commons\s+open\s+database\s+)?licen[sc]e|odbl)(?:{_V}1(?:\.0)?)?"),
+    ("ofl-1.1", "font|ofl", rf"(?:sil\s+open\s+font\s+licen[sc]e|ofl){_V}1\.1"),
+    ("ms-pl", "microsoft|ms-pl", r"(?:microsoft\s+public\s+licen[sc]e|ms-pl)"),
+    ("odbl-1.0", "data|odbl", rf"(?:open\s+data(?:base)?\s+(?:commons\s+open\s+database\s+)?licen[sc]e|odbl)(?:{_V}1(?:\.0)?)?"),
     ("cc0-1.0", "cc0", r"cc0(?:[\s-]+1\.0)?(?:\s+universal)?"),
 ]
 #: Creative Commons licences: the elements and the words that stand for them.
 _CC = {"by": r"attribution", "by-sa": r"attribution[\s-]+sharealike", "by-nd": r"attribution[\s-]+noderiv(?:ative)?s",
        "by-nc": r"attribution[\s-]+noncommercial", "by-nc-sa": r"attribution[\s-]+noncommercial[\s-]+sharealike",
        "by-nc-nd": r"attribution[\s-]+noncommercial[\s-]+noderiv(?:ative)?s"}
-LICENSES += [(f"cc-{kind}-{v}", "cc |cc-|creative commons", rf"(?:cc[\s-]+{kind}|creative\s+commons\s+{words})[\s-]+{v}".replace(".", r"\."))
+LICENSES += [(f"cc-{kind}-{v}", "cc|creative", rf"(?:cc[\s-]+{kind}|creative\s+commons\s+{words})[\s-]+{v}".replace(".", r"\."))
              for kind, words in _CC.items() for v in ("3.0", "4.0")]
 
-#: Forms of a statement, the most specific first: how it reads around a name, and its weight as evidence.
+#: Forms of a statement, the most specific first: how it reads around a name,
+#: its weight as evidence, and words in lower case (one of them must occur).
 FORMS = [
-    (r"spdx-licen[sc]e-identifier:\s*{name}(?:-or-later|-only|\+)?", 1.0),
+    (r"spdx-licen[sc]e-identifier:\s*{name}(?:-or-later|-only|\+)?", 1.0, "spdx"),
     (r"(?:licen[sc]ed|released|distributed|published|available|redistribut\w+)\s+(?:\w+\s+){{0,4}}?under\s+"
-     r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+)?{name}(?:\s+licen[sc]e)?", 0.95),
-    (r"(?:subject\s+to|governed\s+by|covered\s+by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{name}(?:\s+licen[sc]e)?", 0.9),
-    (r"licen[sc]e\s*[:=]\s*[\"']?{name}", 0.85),
-    (r"{name}\s+licen[sc]e(?:\s+agreement)?", 0.8),
+     r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+)?{name}(?:\s+licen[sc]e)?", 0.95,
+     "licensed|licenced|released|distributed|published|available|redistribut"),
+    (r"(?:subject\s+to|governed\s+by|covered\s+by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?{name}(?:\s+licen[sc]e)?", 0.9,
+     "subject|governed|covered"),
+    (r"licen[sc]e\s*[:=]\s*[\"']?{name}", 0.85, "license|licence"),
+    (r"{name}\s+licen[sc]e(?:\s+agreement)?", 0.8, "license|licence"),
 ]
 #: Phrases that count wherever their words stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -83,32 +86,34 @@ _OUT = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = _IN + "++"
 
 
-def rules() -> list[tuple[str, list[str], list[tuple[str, int, float]]]]:
-    """Rules by licence: label, keywords, and (pattern, priority, weight) for each form; 0 is the highest priority."""
+def rules() -> list[tuple[str, list[str], list[tuple[str, int, float, list[str]]]]]:
+    """Rules by licence: label, keywords, and (pattern, priority, weight, words) for each form; 0 is the highest priority."""
     return [(label, keywords.split("|"), [
-        (rf"(?i)(?<!{_IN}){form.format(name=name)}(?!{_IN}|\.[0-9])", priority, weight)
-        for priority, (form, weight) in enumerate(FORMS)]) for label, keywords, name in LICENSES]
+        (rf"(?i)(?<!{_IN}){form.format(name=name)}(?!{_IN}|\.[0-9])", priority, weight, words.split("|"))
+        for priority, (form, weight, words) in enumerate(FORMS)]) for label, keywords, name in LICENSES]
 
 
 def statements(text: Column) -> Column:
     """Licence statements in a text: structs (start, end, label, priority, weight) in order.
 
-    The rules of a licence are tried only if one of its keywords occurs.
+    A rule is tried only if a keyword of the licence and a word of the form occur.
     """
     table = F.array(*(F.struct(
         F.lit(label).alias("label"), F.lit(keywords).alias("keywords"),
-        F.array(*(F.struct(F.lit(p).alias("pattern"), F.lit(n).alias("priority"), F.lit(w).alias("weight"))
-                  for p, n, w in forms)).alias("forms")) for label, keywords, forms in rules()))
+        F.array(*(F.struct(F.lit(p).alias("pattern"), F.lit(n).alias("priority"), F.lit(w).alias("weight"),
+                             F.lit(words).alias("words")) for p, n, w, words in forms)).alias("forms")) for label, keywords, forms in rules()))
     covers = lambda o, m: (o.start <= m.start) & (o.end >= m.end) & (o.priority <= m.priority) & (
         (o.end - o.start > m.end - m.start) | (o.priority < m.priority))
-    detect = lambda whole: lambda r: F.flatten(F.transform(r.forms, lambda f: F.transform(
+    occurs = lambda small, words: F.exists(words, lambda k: F.contains(small, k))
+    detect = lambda whole, small: lambda r: F.flatten(F.transform(F.filter(
+        r.forms, lambda f: occurs(small, f.words)), lambda f: F.transform(
         match_spans(whole, f.pattern), lambda m: F.struct(
             m.start.alias("start"), m.end.alias("end"), r.label.alias("label"),
             f.priority.alias("priority"), f.weight.alias("weight")))))
-    tried = lambda small: F.filter(table, lambda r: F.exists(r.keywords, lambda k: F.contains(small, k)))
+    tried = lambda small: F.filter(table, lambda r: occurs(small, r.keywords))
     kept = lambda found: F.sort_array(F.filter(found, lambda m: ~F.exists(found, lambda o: covers(o, m))))
-    return let(text, lambda whole: let(
-        F.flatten(F.transform(let(F.lower(whole), tried), detect(whole))), kept))
+    return let(text, lambda whole: let(let(F.lower(whole), lambda small: F.flatten(
+        F.transform(tried(small), detect(whole, small)))), kept))
 
 
 def phrase_places(text: Column, phrase: str) -> Column:
@@ -131,12 +136,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id"), text.alias("text"))
-    none = F.array().cast("array<struct<start:int,end:int,label:string,priority:int,weight:double>>")
     rows = rows.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
                        F.col("text").rlike("(?i)licen[sc]").alias("licensed"), "text")
     rows = rows.select("doc_id", "n_words", *(
         F.when(F.col("licensed"), phrase_places(F.col("text"), p)).alias(label) for p, label in PHRASES.items()),
-        F.when(F.col("licensed"), statements(F.col("text"))).otherwise(none).alias("statements"))
+        statements(F.col("text")).alias("statements"))
     places = {label: F.coalesce(F.size(F.col(label)) - 1, F.lit(0)) for label in PHRASES.values()}
     first = [F.when(places[label] > 0, F.element_at(label, 1)) for label in PHRASES.values()]
     last = [F.when(places[label] > 0, F.col("n_words") - F.element_at(label, -1) - len(phrase.split()))
