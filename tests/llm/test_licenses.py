@@ -5,6 +5,7 @@ import re
 
 from tidemark.llm import licenses
 
+BSD = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
 SCHEMA = "doc_id long, text string, mit string, score string"
 
 
@@ -46,6 +47,11 @@ def test_statements(spark):
         "Released under the GNU GPL v2": ["gpl-2.0"],
         "distributed under the GNU General\n  Public License, version 3": ["gpl-3.0"],
         "Available under Creative\nCommons Attribution 4.0": ["cc-by-4.0"],
+        "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and": ["mit"],
+        BSD: ["bsd-2-clause"],
+        f"{BSD}\n3. The name may not be used to endorse or promote products": ["bsd-3-clause"],
+        f"{BSD}\n3. All advertising materials must say so. 4. Not to endorse or promote products": ["bsd-4-clause"],
+        "Altered source versions must be plainly marked as such, and must not be\n misrepresented as being the original software.": ["zlib"],
         "He submits a license to permit apaches.": [],
         "": [],
     }

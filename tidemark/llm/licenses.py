@@ -1,6 +1,7 @@
 """Licence statements in texts, found by ordered signature rules.
 
-A rule is a regular expression for one form in which one licence is named.  A
+A rule is a regular expression for one form in which one licence is named, or for
+a sentence of the licence itself.  A
 rule is tried only on texts that contain single words which all its matches have.  More specific forms come
 first: a detection that lies inside another one of equal or higher priority is
 dropped, so "GNU Lesser General Public License" is no statement of the GPL.
@@ -77,6 +78,37 @@ FORMS = [
     (r"licen[sc]e\s*[:=]\s*[\"']?{name}", 0.85, "license|licence"),
     (r"{name}\s+licen[sc]e(?:\s+agreement)?", 0.8, "license|licence"),
 ]
+#: Sentences of the licences themselves: label, a keyword, the words in a row, and what must follow or not.
+_BSD = "redistribution and use in source and binary forms"
+_ENDORSE, _ADVERTISE, _SECONDARY = (rf"(?s:.{{0,4000}}?{words})" for words in (
+    r"endorse\s+or\s+promote", r"advertising\s+materials", r"secondary\s+licen[sc]e"))
+_ISC = r"permission to use copy modify and(?:\W+or)? distribute this software for any purpose with or without fee is hereby granted"
+_EPL = "the accompanying program is provided under the terms of this eclipse public license"
+SIGNATURES = [
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software", ""),
+    ("mit-0", "furnished", "to whom the software is furnished to do so the software is provided as is", ""),
+    ("bsd-2-clause", "redistribution", _BSD, f"(?!{_ENDORSE})(?!{_ADVERTISE})"),
+    ("bsd-3-clause", "redistribution", _BSD, f"(?={_ENDORSE})(?!{_ADVERTISE})"),
+    ("bsd-4-clause", "redistribution", _BSD, f"(?={_ADVERTISE})"),
+    ("isc", "hereby", _ISC, r"(?=\W+provided)"),
+    ("0bsd", "hereby", _ISC, r"(?!\W+provided)"),
+    ("apache-2.0", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable", ""),
+    ("gpl-2.0", "guarantee", "the gnu general public license is intended to guarantee your freedom to share and change free software", ""),
+    ("gpl-3.0", "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works", ""),
+    ("agpl-3.0", "copyleft", "the gnu affero general public license is a free copyleft license for software and other kinds of works", ""),
+    ("lgpl-2.1", "designated", "the lesser general public license applies to some specially designated software packages", ""),
+    ("lgpl-3.0", "incorporates", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3", ""),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0", ""),
+    ("epl-1.0", "accompanying", _EPL, f"(?!{_SECONDARY})"),
+    ("epl-2.0", "accompanying", _EPL, f"(?={_SECONDARY})"),
+    ("zlib", "altered", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software", ""),
+    ("boost-1.0", "accompanying", "obtaining a copy of the software and accompanying documentation covered by this license", ""),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", ""),
+    ("wtfpl", "fuck", "you just do what the fuck you want to", ""),
+    ("artistic-2.0", "establishes", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed", ""),
+    ("ofl-1.1", "stimulate", "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects", ""),
+    ("cc0-1.0", "jurisdictions", "the laws of most jurisdictions throughout the world automatically confer exclusive copyright and related rights", ""),
+]
 #: Phrases that count wherever their words stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -90,7 +122,9 @@ def rules() -> list[tuple[str, list[str], list[tuple[str, int, float, list[str]]
     """Rules by licence: label, keywords, and (pattern, priority, weight, words) for each form; 0 is the highest priority."""
     return [(label, keywords.split("|"), [
         (rf"(?i)(?<!{_IN}){form.format(name=name)}(?!{_IN}|\.[0-9])", priority, weight, words.split("|"))
-        for priority, (form, weight, words) in enumerate(FORMS)]) for label, keywords, name in LICENSES]
+        for priority, (form, weight, words) in enumerate(FORMS)]) for label, keywords, name in LICENSES] + [
+        (label, [keyword], [(rf"(?i)(?<!{_IN}){(_OUT + '++').join(words.split())}(?!{_IN}){then}", 0, 0.95, [keyword])])
+        for label, keyword, words, then in SIGNATURES]
 
 
 def statements(text: Column) -> Column:
