@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, licenses, mixing, packing, pii, topk
+from tidemark.llm.hard_negatives import hard_negatives
+from tidemark.llm.line_dedup import remove_common_lines
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.suffix_dedup import remove_repeated_passages
 from tidemark.llm.toxicity import score_toxicity
@@ -64,13 +66,17 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
 
 
+def _in_steps(vector: str, steps: int) -> Column:
+    """A vector's components in whole steps; what isn't finite stays as it is."""
+    return F.transform(vector, lambda x: F.when(
+        F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(
+        F.floor(x.cast("double") * steps).cast("double")))
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others, in steps of 1/64."""
     table = spark.read.parquet(f"{base_dir}/embeddings.parquet")
-    steps = F.transform("embedding", lambda x: F.when(
-        F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(
-        F.floor(x.cast("double") * 64).cast("double")))
-    vectors = table.select("vec_id", steps.alias("vector"))
+    vectors = table.select("vec_id", _in_steps("embedding", 64).alias("vector"))
     return topk.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
 
 
@@ -117,3 +123,34 @@ def repeated_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without the runs of 20 words that start earlier: sizes and a digest of the rest."""
     found = remove_repeated_windows(_documents(spark, base_dir), 20)
     return found.select("doc_id", "n_words", _removed().alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector, in steps of 1/256."""
+    vectors = embeddings.select("vec_id", "label", _in_steps("embedding", 256).alias("vector"))
+    return hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+COMMON_LINES_SQL = """
+WITH parts AS (
+  SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), every AS (
+  SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM parts
+), keyed AS (
+  SELECT *, translate(trim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key FROM every
+), common AS (
+  SELECT key, max(doc_id) AS last_doc FROM keyed WHERE length(key) >= 40
+  GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (WHERE doc_id < last_doc) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE last_doc IS NULL OR doc_id >= last_doc), '')) AS kept_sha256
+FROM keyed LEFT JOIN common USING (key) GROUP BY doc_id
+"""
+
+
+def common_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the lines that five or more share, but for the last: sizes and a digest of the rest."""
+    found = remove_common_lines(_documents(spark, base_dir), 40, 5)
+    return found.select("doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"),
+                        F.sha2("text", 256).alias("kept_sha256"))
