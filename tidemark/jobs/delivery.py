@@ -19,6 +19,7 @@ from ..session import scratch_path, ship_package
 from ..sinks import writers
 from ..sources.tables import SENSOR_DDL, read_table, read_table_stream
 from ..streaming import jobs as streams
+from ..streaming import timers
 
 # ---------------------------------------------------------------- catalog
 
@@ -117,6 +118,31 @@ def sensor_event_windows_job(spark: SparkSession, base_dir: str, output: str | N
     return streams.event_windows_with_lateness(spark, lines, output)
 
 
+def keyed_process_stream(spark: SparkSession, base_dir: str, output: str | None = None,
+                         finish: bool = True) -> DataFrame:
+    """Per-key logic with state and timers on the stream of readings: each
+    sensor that falls silent for 5 seconds of arrival time, and what it sent
+    since the last report.  ``finish=False`` leaves open reports to a later
+    run with the same ``output``."""
+    output = output or scratch_path(spark, "silent_sensors")
+    readings = read_table_stream(spark, base_dir, "sensor_readings")
+    return timers.run_to_end(readings, "arrival_time", "1 second",
+                             lambda rows: timers.silent_keys(rows, "id", "arrival_time"), output, finish)
+
+
+KEYED_PROCESS_STREAM_SQL = """
+WITH gaps AS (
+  SELECT *, coalesce(arrival_time - lag(arrival_time) OVER (PARTITION BY id ORDER BY seq)
+                     >= INTERVAL 5 SECOND, true) AS first FROM sensor_readings
+), bursts AS (
+  SELECT *, sum(first::INT) OVER (PARTITION BY id ORDER BY seq) AS burst FROM gaps
+)
+SELECT id, max(arrival_time) + INTERVAL 5 SECOND AS fire_time, count(*) AS cnt,
+       coalesce(list_sort(list(vc) FILTER (WHERE vc IS NOT NULL), 'DESC')[1:3], []) AS top3,
+       count(DISTINCT vc) AS levels
+FROM bursts GROUP BY id, burst
+"""
+
 # ---------------------------------------------------------------- sinks
 
 

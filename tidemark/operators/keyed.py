@@ -1,43 +1,48 @@
 """General per-key processing with state and timers, on tables and streams.
 
-A :class:`KeyedProcess` receives one key's rows in arrival order together
-with that key's state - a value, a list and a map - and a timer service.  A
-timer due at ``t`` fires before the first row whose time is ``t`` or later;
-on a table, timers still armed after the key's last row fire at the end of
-the input.
-
-* :func:`run_keyed` runs a process over a table: rows are hash-partitioned by
-  key and sorted by ``seq`` inside each partition, then one Arrow-batched
-  pass walks the keys.  User logic is sequential per key, so each key's rows
-  are handled by one task; the operators in this package that have a
-  parallel formulation (running aggregates, neighbours, sessions) use it
-  instead.
-* :func:`run_keyed_stream` runs the same process on a stream with
-  ``applyInPandasWithState``; the state (including armed timers) is kept as
-  JSON in Spark's state store, so it survives restarts through the
-  checkpoint, and event-time timeouts fire timers as the watermark passes.
+A :class:`KeyedProcess` gets one key's rows in arrival order, with that key's
+state - a value, a list and a map - and timers that it can set, move and
+delete.  A timer due at ``t`` fires before the first row whose time is ``t`` or
+later, so results don't depend on how a stream is cut into batches.
+
+:func:`run_keyed` runs a process over a table or a stream with Spark's
+``transformWithState``.  State is typed and lives in the state store, where it
+survives a restart from the checkpoint.  Between rows of one batch, timers fire
+as the rows' own times pass them; a key that gets no more rows is woken by Spark
+once the watermark passes its next timer.  On a table, timers still set after a
+key's last row fire at the end.
+
+State is read once for each key and batch and only what changed is written back.
+One key's rows are handled by one task, as its logic may depend on all earlier
+ones; they pass through in order and are never held together on a table.  The operators of
+this package that have a parallel formulation use it instead.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
+
+from ..session import ship_package
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class KeyState:
-    """Value, list and map state of one key, plus its armed timers."""
+    """Value, list and map state of one key, plus its timers (microseconds).
 
-    def __init__(self, data: dict | None = None):
-        data = data or {}
-        self.value = data.get("value")
-        self.items: list = data.get("items", [])
-        self.mapping: dict = data.get("mapping", {})
-        self.timers: list[int] = data.get("timers", [])
+    ``value``, ``items`` and ``mapping`` may be changed in place or replaced.
+    ``watermark`` is the time before which no further rows come, or ``None``.
+    """
+
+    def __init__(self, value=None, items=(), mapping=None, timers=(), watermark: int | None = None):
+        self.value, self.items, self.mapping = value, list(items), dict(mapping or {})
+        self.timers: list[int] = sorted(timers)
+        self.watermark = watermark
 
     def register_timer(self, due: int) -> None:
         if due not in self.timers:
@@ -48,115 +53,126 @@ class KeyState:
         if due in self.timers:
             self.timers.remove(due)
 
-    def to_json(self) -> str:
-        return json.dumps({"value": self.value, "items": self.items,
-                           "mapping": self.mapping, "timers": self.timers})
-
 
 class KeyedProcess:
-    """Override ``process`` and optionally ``on_timer``; both return output rows."""
+    """Override ``process`` and optionally ``on_timer``; both return output rows.
 
-    def process(self, key, row: dict, state: KeyState) -> list[tuple]:
+    The types of the value, of the list's items and of the map's keys and
+    values are written as in ``CREATE TABLE``.
+    """
+
+    value_type = "BIGINT"
+    item_type = "BIGINT"
+    mapping_types = ("BIGINT", "BIGINT")
+
+    def process(self, key, row: Row, state: KeyState) -> list[tuple]:
         raise NotImplementedError
 
     def on_timer(self, key, due: int, state: KeyState) -> list[tuple]:
         return []
 
 
-def _drive(proc: KeyedProcess, key, rows: list[dict], state: KeyState, time_field: str,
-           flush: bool) -> list[tuple]:
-    out: list[tuple] = []
-    for row in rows:
-        t = row[time_field]
-        while state.timers and state.timers[0] <= t:
-            due = state.timers.pop(0)
-            out.extend(proc.on_timer(key, due, state))
-        out.extend(proc.process(key, row, state))
-    while flush and state.timers:
-        due = state.timers.pop(0)
-        out.extend(proc.on_timer(key, due, state))
-    return out
+def _wake_ups(timers: list[int]) -> set[int]:
+    """Spark's timers are in milliseconds; none may come before its due time."""
+    return {-(-due // 1000) for due in timers}
+
+
+class _Runner(StatefulProcessor):
+    """Drives a :class:`KeyedProcess` from Spark's calls."""
+
+    def __init__(self, proc: KeyedProcess, time_field: str, columns: list[str], streaming: bool):
+        self.proc, self.time_field, self.streaming = proc, time_field, streaming
+        self.columns = columns
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.value = handle.getValueState("value", f"v {self.proc.value_type}")
+        self.items = handle.getListState("items", f"v {self.proc.item_type}")
+        self.mapping = handle.getMapState("mapping", *(f"v {t}" for t in self.proc.mapping_types))
+        self.timers = handle.getListState("timers", "v BIGINT")
+
+    def _load(self, times) -> KeyState:
+        value = self.value.get()
+        watermark = times.getCurrentWatermarkInMs() * 1000 if self.streaming else None
+        state = KeyState(value[0] if value else None, (x[0] for x in self.items.get()),
+                         {k[0]: v[0] for k, v in self.mapping.iterator()}, (x[0] for x in self.timers.get()), watermark)
+        self.before = KeyState(state.value, state.items, state.mapping, state.timers)
+        return state
+
+    def _save(self, state: KeyState) -> None:
+        before = self.before
+        if state.value is None:
+            self.value.clear()
+        elif state.value != before.value:
+            self.value.update((state.value,))
+        for store, now, then in ((self.items, state.items, before.items), (self.timers, state.timers, before.timers)):
+            if not now:
+                store.clear()
+            elif now != then:
+                store.put([(x,) for x in now])
+        for k in before.mapping.keys() - state.mapping.keys():
+            self.mapping.removeKey((k,))
+        for k, v in state.mapping.items():
+            if k not in before.mapping or before.mapping[k] != v:
+                self.mapping.updateValue((k,), (v,))
+        if self.streaming:
+            now, then = _wake_ups(state.timers), _wake_ups(before.timers)
+            for due in now - then:
+                self.handle.registerTimer(due)
+            # Those that have passed are Spark's to end.
+            for due in then - now:
+                if due * 1000 > state.watermark:
+                    self.handle.deleteTimer(due)
+
+    def _fire(self, key, state: KeyState, until: float) -> Iterator[Row]:
+        while state.timers and state.timers[0] <= until:
+            yield from map(self._row, self.proc.on_timer(key, state.timers.pop(0), state))
+
+    def _row(self, values: tuple) -> Row:
+        return Row(**dict(zip(self.columns, values)))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        key, state = key[0], self._load(timerValues)
+        for row in sorted(rows, key=lambda r: r.seq) if self.streaming else rows:
+            yield from self._fire(key, state, row[self.time_field])
+            yield from map(self._row, self.proc.process(key, row, state))
+        if not self.streaming:
+            yield from self._fire(key, state, float("inf"))
+        self._save(state)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        state = self._load(timerValues)
+        yield from self._fire(key[0], state, state.watermark)
+        self._save(state)
+
+    def close(self) -> None:
+        pass
+
+
+def use_typed_state(spark: SparkSession) -> None:
+    """Let the session keep typed state and timers, which only this state store can."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.streams.active  # starts what tables need too to reach their state
 
 
 def run_keyed(df: DataFrame, key: str, proc: KeyedProcess, time_field: str,
               schema: T.StructType | str, fields: list[str]) -> DataFrame:
-    """Run ``proc`` over a table, per ``key`` in ``seq`` order.
+    """Run ``proc`` over a table or a stream, per ``key`` in order of ``seq``.
 
     ``fields`` are the columns handed to the process (``seq`` and
-    ``time_field`` included, ``time_field`` an integer).
+    ``time_field`` included, the latter in whole microseconds).  A stream
+    must carry a watermark on one of them that is the same instant.
     """
-    from ..session import ship_package
-
-    cols = [key, *[f for f in fields if f != key]]
-    ordered = df.select(*cols).repartition(key).sortWithinPartitions(key, "seq")
-    out_names = (schema.fieldNames() if isinstance(schema, T.StructType)
-                 else [p.strip().split(" ")[0] for p in schema.split(",")])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, pending = None, None, []
-
-        def finish():
-            return _drive(proc, current, pending, state, time_field, flush=True)
-
-        for pdf in batches:
-            out: list[tuple] = []
-            for rec in pdf.to_dict("records"):
-                k = rec[key]
-                if k != current:
-                    if pending:
-                        out.extend(finish())
-                    current, state, pending = k, KeyState(), []
-                pending.append(rec)
-                if len(pending) >= 10_000:
-                    out.extend(_drive(proc, current, pending, state, time_field, flush=False))
-                    pending = []
-            if out:
-                yield pd.DataFrame(out, columns=out_names)
-        if current is not None:
-            out = finish()
-            if out:
-                yield pd.DataFrame(out, columns=out_names)
-
-    ship_package(df.sparkSession)
-    return ordered.mapInPandas(run, schema)
-
-
-def run_keyed_stream(df: DataFrame, key: str, proc: KeyedProcess, time_field: str,
-                     schema: T.StructType | str, fields: list[str]) -> DataFrame:
-    """Run ``proc`` on a stream with state kept in the state store.
-
-    ``df`` must carry a watermark on an event-time column; ``time_field`` is
-    the same instant as epoch microseconds.  Timers fire when later rows of
-    the key arrive or when the watermark passes them.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from ..session import ship_package
-
-    out_names = (schema.fieldNames() if isinstance(schema, T.StructType)
-                 else [p.strip().split(" ")[0] for p in schema.split(",")])
-
-    def step(k, pdfs, group_state):
-        state = KeyState(json.loads(group_state.get[0]) if group_state.exists else None)
-        out: list[tuple] = []
-        if group_state.hasTimedOut:
-            wm = group_state.getCurrentWatermarkMs() * 1000
-            while state.timers and state.timers[0] <= wm:
-                due = state.timers.pop(0)
-                out.extend(proc.on_timer(k[0], due, state))
-        else:
-            rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-            out.extend(_drive(proc, k[0], rows.to_dict("records"), state, time_field,
-                              flush=False))
-        group_state.update((state.to_json(),))
-        if state.timers:
-            group_state.setTimeoutTimestamp(max(state.timers[0] // 1000,
-                                                group_state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=out_names)
-
-    ship_package(df.sparkSession)
-    return df.select(key, *[f for f in fields if f != key]).groupBy(key).applyInPandasWithState(
-        step, schema, "state STRING", "append", GroupStateTimeout.EventTimeTimeout)
+    spark = df.sparkSession
+    ship_package(spark)
+    use_typed_state(spark)
+    rows = df.select(key, *[f for f in fields if f != key])
+    if not df.isStreaming:
+        rows = rows.repartition(key).sortWithinPartitions(key, "seq")
+    columns = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fieldNames()
+    return rows.groupBy(key).transformWithState(
+        _Runner(proc, time_field, columns, df.isStreaming), schema, "append",
+        "eventTime" if df.isStreaming else "none")
 
 
 class RisingLevelAlert(KeyedProcess):
@@ -168,25 +184,50 @@ class RisingLevelAlert(KeyedProcess):
         self.duration_us = duration_us
 
     def process(self, key, row, state):
-        vc = row["vc"]
-        if vc is None or vc != vc:
+        if row.vc is None:
             return []
-        vc = int(vc)
-        rising = state.value is None or vc > state.value
+        rising = state.value is None or row.vc > state.value
         if rising and not state.timers:
-            state.register_timer(int(row["t_us"]) + self.duration_us)
+            state.register_timer(row.t_us + self.duration_us)
         elif not rising:
             for due in list(state.timers):
                 state.delete_timer(due)
-        state.value = vc
-        state.items = (state.items + [vc])[-3:]
-        state.mapping[str(vc)] = state.mapping.get(str(vc), 0) + 1
+        state.value = row.vc
+        state.items = (state.items + [row.vc])[-3:]
+        state.mapping[row.vc] = state.mapping.get(row.vc, 0) + 1
         return []
 
     def on_timer(self, key, due, state):
         return [(key, due)]
 
 
+class SilentKeys(KeyedProcess):
+    """Reports a key once no row has come for ``silence_us``.
+
+    Each row moves the key's only timer.  The report covers the rows since the
+    last one: their number (value state), the ``top`` greatest levels (list
+    state) and how many different levels there were (map state).
+    """
+
+    def __init__(self, silence_us: int = 5_000_000, top: int = 3):
+        self.silence_us, self.top = silence_us, top
+
+    def process(self, key, row, state):
+        for due in list(state.timers):
+            state.delete_timer(due)
+        state.register_timer(row.t_us + self.silence_us)
+        state.value = (state.value or 0) + 1
+        if row.vc is not None:
+            state.items = sorted([*state.items, row.vc], reverse=True)[:self.top]
+            state.mapping[row.vc] = state.mapping.get(row.vc, 0) + 1
+        return []
+
+    def on_timer(self, key, due, state):
+        report = (key, due, state.value, state.items, len(state.mapping))
+        state.value, state.items, state.mapping = None, [], {}
+        return [report]
+
+
 def with_time_us(df: DataFrame, time: str) -> DataFrame:
     """Add ``t_us``, a timestamp column as epoch microseconds."""
     return df.withColumn("t_us", F.unix_micros(F.col(time)))
