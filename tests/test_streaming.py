@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs.text import word_counts
 from tidemark.operators import lateness
 from tidemark.sources.ingest import parse_sensor_lines
+from tidemark.streaming import firings
 from tidemark.streaming import jobs as streams
 from tidemark.sources.tables import SCHEMAS, read_stream_dir
 
@@ -70,7 +71,7 @@ def test_late_data_job_independent_of_batches(spark, tmp_path):
         land = str(tmp_path / f"land{len(cuts)}")
         out = str(tmp_path / f"out{len(cuts)}")
         _land(land, "sensor_lines", lines, cuts)
-        got = streams.event_windows_with_lateness(
+        got = firings.event_windows_with_lateness(
             spark, read_stream_dir(spark, land, "sensor_lines", max_files_per_trigger=1), out)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
         late = spark.read.parquet(os.path.join(out, "late")).select("ts")
@@ -130,7 +131,7 @@ def test_closed_windows_emitted_once(spark, tmp_path):
     for cuts in ([30], [5, 17, 40, 55]):
         land, out = str(tmp_path / f"l{len(cuts)}"), str(tmp_path / f"o{len(cuts)}")
         _land_readings(land, rows, cuts)
-        got = streams.closed_window_counts(
+        got = firings.closed_window_counts(
             spark, read_stream_dir(spark, land, "sensor_readings", max_files_per_trigger=1), out)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -19,7 +19,7 @@ from ..session import scratch_path, ship_package
 from ..sinks import writers
 from ..sources.tables import SENSOR_DDL, read_table, read_table_stream
 from ..streaming import jobs as streams
-from ..streaming import timers
+from ..streaming import firings, timers
 
 # ---------------------------------------------------------------- catalog
 
@@ -115,7 +115,38 @@ def sensor_event_windows_job(spark: SparkSession, base_dir: str, output: str | N
     5 s windows with 3 s disorder and 4 s lateness, too-late rows aside."""
     output = output or scratch_path(spark, "sensor_event_windows")
     lines = read_table_stream(spark, base_dir, "sensor_lines")
-    return streams.event_windows_with_lateness(spark, lines, output)
+    return firings.event_windows_with_lateness(spark, lines, output)
+
+
+def traffic_hourly_topic(spark: SparkSession, base_dir: str, output: str | None = None,
+                         finish: bool = True) -> DataFrame:
+    """Page views and unique visitors of each hour, published when the hour
+    closes and again for each page view up to an hour late; later ones go to
+    a side output.  Every kind of behaviour moves the clock on."""
+    output = output or scratch_path(spark, "traffic")
+    rows = read_table_stream(spark, base_dir, "user_behavior").select("seq", "user_id", "behavior", "ts")
+    messages = firings.window_firings_stream(rows, output, [], 3600, 3, 3600, F.col("behavior") == "pv", "user_id", finish)
+    return messages.select("window_start", "window_end", "firing", F.col("cnt").alias("pv"), F.col("uniques").alias("uv"))
+
+
+TRAFFIC_HOURLY_TOPIC_SQL = """
+WITH clock AS (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS m,
+         ts - (ts % 3600 + 3600) % 3600 AS window_start FROM user_behavior
+), views AS (
+  SELECT *, m IS NULL OR m < window_start + 3600 AS on_time FROM clock
+  WHERE behavior = 'pv' AND (m IS NULL OR m < window_start + 7200)
+), firsts AS (
+  SELECT *, (row_number() OVER (PARTITION BY window_start, user_id ORDER BY seq) = 1)::INT AS is_new FROM views
+), counts AS (
+  SELECT *, count(*) OVER w AS pv, sum(is_new) OVER w AS uv,
+         lead(on_time) OVER (PARTITION BY window_start ORDER BY seq) AS next_on_time
+  FROM firsts WINDOW w AS (PARTITION BY window_start ORDER BY seq)
+)
+SELECT window_start, window_start + 3600 AS window_end,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY seq) AS INT) AS firing, pv, CAST(uv AS BIGINT) AS uv
+FROM counts WHERE NOT on_time OR next_on_time IS NOT TRUE
+"""
 
 
 def keyed_process_stream(spark: SparkSession, base_dir: str, output: str | None = None,
