@@ -160,3 +160,25 @@ def test_running_top3_model(spark, monkeypatch):
         _with_buckets(monkeypatch, n)
         got = {r.seq: list(r.top3) for r in aggregates.running_top_n(df, ["id"], n=3).collect()}
         assert got == want
+
+
+def test_session_model(spark, monkeypatch):
+    """Sessions that cross the edges of ranges, with fixed gaps and with one for each row."""
+    rnd = random.Random(12)
+    rows = [(i, rnd.choice(["a", "a", None]), rnd.randint(-50, 250), rnd.choice([0, 1, 2, 3, 30])) for i in range(260)]
+    df = spark.createDataFrame(rows, "seq BIGINT, id STRING, ts BIGINT, gap BIGINT")
+    for gap in (2, "gap"):
+        want = []
+        for key in ("a", None):
+            found = []
+            for _, _, t, own in sorted((r for r in rows if r[1] == key), key=lambda r: r[2]):
+                end = t + (own if gap == "gap" else gap)
+                if found and t <= found[-1][1]:
+                    found[-1][1:] = [max(found[-1][1], end), found[-1][2] + 1]
+                else:
+                    found.append([t, end, 1])
+            want += [(key, *session) for session in found]
+        for n in (1, 7, 100):
+            _with_buckets(monkeypatch, n)
+            got = windows.sessions(df, ["id"], "ts", gap, [F.count(F.lit(1)).alias("cnt")])
+            assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs import behavior, logins, payments, sensors, text
+from tidemark.operators import alerts
+from tidemark.sources.tables import read_table
 
 from .conftest import data_root
 
@@ -44,7 +46,8 @@ def test_filter_and_columns_reach_scan(spark, base, job, pushed, schema):
     sensors.running_sum, sensors.jump_alert, sensors.sequence_strict, sensors.session_event,
     sensors.watermark_audit, sensors.tumble_event, behavior.unique_visitor_running,
     logins.login_fail_bursts, payments.order_receipt_reconcile, text.lateral_join,
-    text.running_word_count])
+    text.running_word_count, lambda spark, base: alerts.rising_alert(
+        read_table(spark, base, "sensor_readings"), "id", "arrival_time")])
 def test_native_operators_have_no_python(spark, base, job):
     plan = _plan(job(spark, base))
     assert not [n for n in PYTHON_NODES if n in plan]
@@ -68,3 +71,9 @@ def test_rebalance_spreads_evenly(spark, base):
                                  payments.order_receipt_reconcile_retained])
 def test_reconciliation_shuffles_once(spark, base, job):
     assert _plan(job(spark, base)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [sensors.session_event, sensors.session_dynamic_gap, sensors.sql_session])
+def test_sessions_shuffle_rows_once_before_grouping(spark, base, job):
+    """Two exchanges carry rows, the others the summaries of ranges."""
+    assert _plan(job(spark, base)).count("Exchange hashpartitioning") <= 5

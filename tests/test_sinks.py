@@ -1,13 +1,19 @@
-"""Delivery semantics: replays add no copies, writers open and close per task."""
+"""Delivery semantics: replays add no copies, failed tasks leave nothing, one connection per task."""
 
-import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.jobs import delivery
 from tidemark.sinks import writers
 from tidemark.sources.tables import SENSOR_DDL
 
+from .compare import assert_same, duck
+from .conftest import data_root
+
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
 
 @pytest.fixture
 def readings(spark):
@@ -17,70 +23,86 @@ def readings(spark):
 
 def test_jdbc_replay_adds_no_copies(spark, tmp_path, readings):
     url = f"jdbc:derby:{tmp_path / 'db'};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    writers.ensure_jdbc_table(spark, url, "T", "id VARCHAR(64), ts BIGINT, vc INT, "
-                              "batch_id BIGINT", props)
-    writers.ensure_jdbc_table(spark, url, "T", "id VARCHAR(64), ts BIGINT, vc INT, "
-                              "batch_id BIGINT", props)
+    for _ in range(2):
+        writers.ensure_jdbc_table(spark, url, "T", "id VARCHAR(64), ts BIGINT, vc INT", DERBY)
     for batch_id in (0, 0, 1):  # batch 0 is replayed
-        writers.append_jdbc(readings, url, "T", batch_id, batch_size=2, props=props)
-    stored = spark.read.jdbc(url, "T", properties=props)
-    assert stored.count() == 8
-    assert stored.where("BATCH_ID = 0").count() == 4
+        writers.append_jdbc(readings, url, "T", batch_id, batch_size=2, props=DERBY)
+    stored = writers.read_jdbc(spark, url, "T", "TS", 3, DERBY)
+    assert stored.count() == 8 and stored.rdd.getNumPartitions() == 3
 
 
-class Recorder:
-    """A writer that records its life cycle in files next to its output."""
+def test_jdbc_failure_while_publishing_loses_and_doubles_nothing(spark, tmp_path, readings, monkeypatch):
+    url = f"jdbc:derby:{tmp_path / 'db'};create=true"
+    writers.ensure_jdbc_table(spark, url, "T", "id VARCHAR(64), ts BIGINT, vc INT", DERBY)
+    writers.append_jdbc(readings, url, "T", 0, props=DERBY)
+    execute = writers._execute
+    monkeypatch.setattr(writers, "_execute", lambda spark, url, statements, props: execute(
+        spark, url, [*statements, "SELECT broken FROM nowhere"] if len(statements) == 3 else statements, props))
+    with pytest.raises(Exception, match="(?i)nowhere"):
+        writers.append_jdbc(readings, url, "T", 1, props=DERBY)
+    assert spark.read.jdbc(url, "T", properties=DERBY).count() == 4
+    monkeypatch.undo()
+    writers.append_jdbc(readings, url, "T", 1, props=DERBY)
+    assert spark.read.jdbc(url, "T", properties=DERBY).count() == 8
+
+
+class Watched(writers.JsonLinesFolder):
+    """A folder that also notes when its connections open and close."""
 
     def __init__(self, folder, marks):
-        self.inner = writers.JsonLinesFolderWriter(folder)
-        self.folder = marks
+        super().__init__(folder)
+        self.marks = marks
 
-    def open(self, partition_id, attempt):
-        self.inner.open(partition_id, attempt)
-        self.pid = partition_id
-        with open(os.path.join(self.folder, f"open-{partition_id}"), "a") as fh:
-            fh.write("o")
+    def connect(self):
+        connection = super().connect()
+        mark, close = os.path.join(self.marks, connection.name), connection.close
 
-    def write(self, row):
-        self.inner.write(row)
+        def note(what):
+            with open(mark, "a") as out:
+                out.write(what)
 
-    def close(self, error):
-        self.inner.close(error)
-        with open(os.path.join(self.folder, f"close-{self.pid}"), "a") as fh:
-            fh.write("c")
+        connection.close = lambda error: (note("closed"), close(error))[1]
+        note("open ")
+        return connection
 
 
-def test_writer_once_per_task(spark, tmp_path, readings):
-    folder, marks = str(tmp_path / "out"), str(tmp_path / "marks")
+def _marks(folder):
+    return [open(os.path.join(folder, name)).read() for name in os.listdir(folder)]
+
+
+def test_one_connection_per_task(spark, tmp_path, readings):
+    folder, marks = (tmp_path / "out").as_uri(), str(tmp_path / "marks")
     os.makedirs(marks)
-    writers.deliver(readings, lambda: Recorder(folder, marks))
-    opened = sorted(f for f in os.listdir(marks) if f.startswith("open-"))
-    assert len(opened) == readings.rdd.getNumPartitions()
-    for f in opened:
-        assert open(os.path.join(marks, f)).read() == "o"
-        assert open(os.path.join(marks, f.replace("open", "close"))).read() == "c"
+    writers.deliver(readings, Watched(folder, marks))
+    assert _marks(marks) == ["open closed"] * 2
+    writers.deliver(readings, writers.JsonLinesFolder(folder))
     got = spark.read.schema(SENSOR_DDL).json(folder)
-    assert got.count() == 4
-
-
-def test_writer_discards_failed_attempt(tmp_path):
-    w = writers.JsonLinesFolderWriter(str(tmp_path))
-    w.open(0, 0)
-    w.write({"id": "s"})
-    w.close(RuntimeError("task failed"))
-    assert os.listdir(tmp_path) == []
-
-
-def test_hash_and_index_overwrite(spark, tmp_path):
-    client = writers.FolderHashClient(str(tmp_path / "kv"))
-    client.hset_many("h", {"s1": json.dumps({"ts": 1})})
-    client.hset_many("h", {"s1": json.dumps({"ts": 2}), "s2": json.dumps({"ts": 3})})
-    stored = {r.field: r.value for r in writers.read_folder_hash(
-        spark, str(tmp_path / "kv"), "h").collect()}
-    assert stored == {"s1": '{"ts": 2}', "s2": '{"ts": 3}'}
-    idx = writers.FolderIndexClient(str(tmp_path / "ix"))
-    idx.bulk("i", [("a", '{"v": 1}')])
-    idx.bulk("i", [("a", '{"v": 2}')])
-    docs = writers.read_folder_index(spark, str(tmp_path / "ix"), "i", "v: INT").collect()
-    assert [(d["_id"], d["v"]) for d in docs] == [("a", 2)]
+    assert got.exceptAll(readings.unionAll(readings)).count() == 0 and got.count() == 8
+
+
+def test_failed_delivery_leaves_nothing(spark, tmp_path, readings):
+    folder, marks = str(tmp_path / "out"), str(tmp_path / "marks")
+    os.makedirs(marks)
+    broken = readings.withColumn("vc", F.when(F.col("id") == "s3", F.raise_error("no level")).otherwise(F.col("vc")))
+    with pytest.raises(Exception, match="no level"):
+        writers.deliver(broken, Watched(folder, marks))
+    assert all(mark == "open closed" for mark in _marks(marks))
+    assert spark.read.schema(SENSOR_DDL).json(folder).count() == 0
+
+
+def test_bulk_requests_are_bounded(spark, tmp_path, readings):
+    docs = spark.range(25).select(F.concat(F.lit("d\n"), "id").alias("doc_id"), "id")
+    for _ in range(2):
+        writers.write_bulk_requests(docs.coalesce(1), "doc_id", "i", str(tmp_path), batch_size=10)
+    files = [f for f in os.listdir(tmp_path / "i") if f.startswith("part")]
+    assert len(files) == 3
+    assert writers.read_bulk_requests(spark, str(tmp_path), "i", "doc_id STRING, id BIGINT").exceptAll(docs).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (delivery.custom_sink, delivery.CUSTOM_SINK_SQL), (delivery.sensor_latest_kv, delivery.SENSOR_LATEST_KV_SQL),
+    (delivery.sensor_document_index, delivery.SENSOR_DOCUMENT_INDEX_SQL),
+    (delivery.sensor_jdbc_append, delivery.CUSTOM_SINK_SQL)])
+def test_jobs_write_to_addresses(spark, tmp_path, job, sql):
+    folder = os.path.join(data_root(), "sf0.001")
+    assert_same(job(spark, folder, output=(tmp_path / "out").as_uri()), duck(folder), sql)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import processing_time
 from ..operators.aggregates import latest_per_group
-from ..session import scratch_path, ship_package
+from ..session import default_parallelism, scratch_path, ship_package
 from ..sinks import writers
 from ..sources.tables import SENSOR_DDL, read_table, read_table_stream
 from ..streaming import jobs as streams
@@ -181,16 +182,8 @@ def custom_sink(spark: SparkSession, base_dir: str, output: str | None = None) -
     """Deliver every reading through a user writer holding one connection per
     task; returns what the target received."""
     output = output or scratch_path(spark, "custom_sink")
-    ship_package(spark)
-    target = output
-
-    def factory():
-        from tidemark.sinks.writers import JsonLinesFolderWriter
-
-        return JsonLinesFolderWriter(target)
-
     readings = read_table(spark, base_dir, "sensor_readings").select("id", "ts", "vc")
-    writers.deliver(readings, factory)
+    writers.deliver(readings, writers.JsonLinesFolder(output))
     return spark.read.schema(SENSOR_DDL).json(output)
 
 
@@ -212,42 +205,26 @@ FROM sensor_readings GROUP BY id
 def sensor_latest_kv(spark: SparkSession, base_dir: str, output: str | None = None,
                      hash_name: str = "sensor") -> DataFrame:
     """Keep each sensor's latest reading as JSON (id, ts, vc; a null level is
-    left out) in one field of a key-value hash; returns the latest rows."""
+    left out) under the sensor's name in a key-value hash, with its arrival
+    position as version; returns what the hash holds."""
     output = output or scratch_path(spark, "sensor_kv")
-    ship_package(spark)
-    latest = latest_readings(spark, base_dir)
-    payload = latest.select("id", F.to_json(F.struct("id", "ts", "vc")).alias("json"))
-    folder = output
+    latest = latest_readings(spark, base_dir).withColumn("json", F.to_json(F.struct("id", "ts", "vc")))
+    stored = writers.write_hash(latest, "id", "json", "seq", hash_name, output)
+    return stored.select(F.col("version").alias("seq"), F.from_json("value", SENSOR_DDL).alias("v")).select(
+        "v.id", "seq", "v.ts", "v.vc")
 
-    def factory():
-        from tidemark.sinks.writers import FolderHashClient
 
-        return FolderHashClient(folder)
-
-    writers.write_hash(payload, "id", "json", hash_name, factory)
-    stored = writers.read_folder_hash(spark, output, hash_name)
-    decoded = stored.select(F.from_json("value", SENSOR_DDL).alias("v"))
-    return decoded.select("v.id").join(latest, "id").select("id", "seq", "ts", "vc")
+SENSOR_LATEST_KV_SQL = LATEST_READINGS_SQL
 
 
 def sensor_document_index(spark: SparkSession, base_dir: str, output: str | None = None,
                           index: str = "sensor", batch_size: int = 500) -> DataFrame:
-    """Bulk-index each sensor's latest reading as a document keyed by the
-    sensor name; returns the indexed documents."""
+    """Each sensor's latest reading as a search document whose id is the
+    sensor's name, in bulk requests of bounded size; returns the documents."""
     output = output or scratch_path(spark, "sensor_index")
-    ship_package(spark)
-    docs = latest_readings(spark, base_dir).select(F.col("id").alias("doc_id"), "seq", "ts", "vc")
-    folder = output
-
-    def factory():
-        from tidemark.sinks.writers import FolderIndexClient
-
-        return FolderIndexClient(folder)
-
-    writers.index_documents(docs, "doc_id", index, factory, batch_size=batch_size)
-    stored = writers.read_folder_index(spark, output, index,
-                                       "doc_id: STRING, seq: BIGINT, ts: BIGINT, vc: INT")
-    return stored.select("doc_id", "seq", "ts", "vc")
+    docs = latest_readings(spark, base_dir).withColumnRenamed("id", "doc_id")
+    writers.write_bulk_requests(docs, "doc_id", index, output, batch_size)
+    return writers.read_bulk_requests(spark, output, index, "doc_id STRING, seq BIGINT, ts BIGINT, vc INT")
 
 
 SENSOR_DOCUMENT_INDEX_SQL = """
@@ -260,28 +237,27 @@ def sensor_jdbc_append(spark: SparkSession, base_dir: str, url: str | None = Non
                        table: str = "SENSOR_READINGS", output: str | None = None) -> DataFrame:
     """Append every reading of the stream to a relational table in batches.
 
-    Each micro-batch is inserted with its batch id; a replayed batch first
-    removes the rows it wrote before, so a replay adds no copies.  Without a
-    ``url`` an embedded, in-process Derby database under the shared folder is
-    used.  Returns the table's rows.
+    A replayed batch adds no copies.  Without a ``url``, a local session uses an
+    embedded Derby database in the output folder, which only its own process
+    can see; a cluster needs the address of a database that all machines reach.
+    Returns the table's rows.
     """
     output = output or scratch_path(spark, "sensor_jdbc")
-    url = url or f"jdbc:derby:{os.path.join(output, 'db')};create=true"
+    if not url:
+        folder = urlparse(output)
+        if folder.scheme not in ("", "file") or not spark.sparkContext.master.startswith("local["):
+            raise ValueError("sensor_jdbc_append needs the url of a database on a cluster")
+        url = f"jdbc:derby:{os.path.join(folder.path, 'db')};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if "derby" in url else {}
-    writers.ensure_jdbc_table(spark, url, table,
-                              "id VARCHAR(256), ts BIGINT, vc INT, batch_id BIGINT", props)
+    writers.ensure_jdbc_table(spark, url, table, "id VARCHAR(256), ts BIGINT, vc INT", props)
     readings = read_table_stream(spark, base_dir, "sensor_readings").select("id", "ts", "vc")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         writers.append_jdbc(batch, url, table, batch_id, batch_size=1000, props=props)
 
-    query = (readings.writeStream.foreachBatch(append)
-             .option("checkpointLocation", os.path.join(output, streams.CHECKPOINT))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    stored = spark.read.jdbc(url, table, properties=props)
+    streams._run(readings.writeStream.foreachBatch(append).option(
+        "checkpointLocation", os.path.join(output, streams.CHECKPOINT)), None)
+    stored = writers.read_jdbc(spark, url, table, "TS", default_parallelism(spark), props)
     return stored.select(F.col("ID").alias("id"), F.col("TS").alias("ts"),
                          F.col("VC").alias("vc"))
 

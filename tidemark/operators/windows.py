@@ -2,10 +2,9 @@
 
 Event time here is an epoch-seconds column; windows are ``[start, end)`` and
 aligned to the epoch.  Tumbling and sliding windows are grouping columns, so
-each is one ``groupBy`` with partial aggregation.  Sessions need the gap to
-the previous row of the same key, which comes from the bucketed neighbour
-plan, and a running count of session breaks; a hot key therefore never sits
-in one task.  Processing-time forms take a timestamp column (a stored arrival
+each is one ``groupBy`` with partial aggregation.  Sessions are built in each
+range of a key's times by itself; a small summary of the ranges then joins
+those that cross an edge, so a hot key never sits in one task.  Processing-time forms take a timestamp column (a stored arrival
 time in batch, ``current_timestamp()`` in live streams).
 """
 
@@ -14,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import floor_window_start
-from ..plans.ordered import plan_buckets, running, with_neighbors
+from ..plans.ordered import BUCKET, _key_columns, plan_buckets
 from ..session import ship_package
 
 
@@ -83,26 +82,25 @@ def sessions(df: DataFrame, keys: list[str], time: str, gap: int | str,
     """
     gap_col = F.col(gap) if isinstance(gap, str) else F.lit(gap)
     spans = df.withColumn("_end", F.col(time) + gap_col)
-    order = [time, "seq"]
-    bucketing = plan_buckets(spans, time)
-    if isinstance(gap, str):
-        # the reach of all earlier rows is a running maximum of span ends
-        reach = running(spans, keys, order, {"_reach": ("max", F.col("_end"))},
-                        inclusive=False, bucketing=bucketing)
-        marked = reach.withColumn(
-            "_new", F.when(F.col("_reach").isNull() | (F.col(time) > F.col("_reach")), 1)
-            .otherwise(0))
-    else:
-        near = with_neighbors(spans, keys, order, [time], before=1, bucketing=bucketing)
-        prev = F.col("prev_1")[time]
-        marked = near.withColumn(
-            "_new", F.when(prev.isNull() | (F.col(time) - prev > gap_col), 1).otherwise(0)
-        ).drop("prev_1")
-    numbered = running(marked, keys, order, {"_session": ("sum", F.col("_new"))},
-                       bucketing=bucketing)
-    return (numbered.groupBy(*keys, "_session")
-            .agg(F.min(time).alias("session_start"), F.max("_end").alias("session_end"), *aggs)
-            .drop("_session"))
+    rows, kcols = _key_columns(plan_buckets(spans, time).assign(spans), keys)
+
+    # Sessions of each range by itself, known by their first time.
+    order = Window.partitionBy(*kcols, BUCKET).orderBy(time, "seq")
+    before, so_far = (order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    reach = F.max("_end").over(before)
+    rows = rows.withColumn("_breaks", reach.isNull() | (F.col(time) > reach)).withColumn(
+        "_start", F.max(F.when(F.col("_breaks"), F.col(time))).over(so_far))
+
+    # How far earlier ranges reach, and the session that is open there.
+    earlier = Window.partitionBy(*kcols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    edges = (rows.groupBy(*kcols, BUCKET).agg(F.max("_end").alias("_far"), F.max("_start").alias("_last"))
+             .withColumn("_reached", F.max("_far").over(earlier))
+             .withColumn("_open", F.max(F.when(
+                 F.col("_reached").isNull() | (F.col("_last") > F.col("_reached")), F.col("_last"))).over(earlier))
+             .drop("_far", "_last"))
+    start = F.when(F.col("_start") <= F.col("_reached"), F.col("_open")).otherwise(F.col("_start"))
+    return (rows.join(edges, [*kcols, BUCKET]).groupBy(*keys, start.alias("session_start"))
+            .agg(F.max("_end").alias("session_end"), *aggs))
 
 
 def time_sessions(df: DataFrame, keys: list[str], time: str, gap_seconds: int | str,

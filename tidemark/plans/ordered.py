@@ -81,25 +81,29 @@ def plan_buckets(df: DataFrame, column: str, num_buckets: int | None = None) ->
     if fixed:
         return Bucketing(column, int(conf.get(f"tidemark.bucket.{column}.low", "0")),
                          max(1, int(fixed)))
-    if num_buckets is None:
-        num_buckets = default_parallelism(df.sparkSession) + df.count() // ROWS_PER_BUCKET
-    if num_buckets <= 1:
-        return Bucketing(column, 0, 2 ** 62)
-    return _quantile_buckets(df, column, num_buckets)
+    if num_buckets is not None:
+        return _quantile_buckets(df, column, num_buckets)[0]
+    num_buckets = default_parallelism(df.sparkSession)
+    found, rows = _quantile_buckets(df, column, num_buckets)
+    if rows < ROWS_PER_BUCKET:
+        return found
+    num_buckets += rows // ROWS_PER_BUCKET
+    return _quantile_buckets(df.sample(min(1.0, SAMPLE * num_buckets / rows), seed=0), column, num_buckets)[0]
 
 
 ROWS_PER_BUCKET = 1_000_000
+#: Rows sampled for each range once there are more than a few; they only place the bounds.
+SAMPLE = 10_000
 
 
-def _quantile_buckets(df: DataFrame, column: str, num_buckets: int) -> Bucketing:
-    probs = [i / num_buckets for i in range(1, num_buckets)]
+def _quantile_buckets(df: DataFrame, column: str, num_buckets: int) -> tuple[Bucketing, int]:
+    """Ranges of about equal size, and the number of rows, from one pass."""
+    probs = [i / num_buckets for i in range(1, num_buckets + 1)]
     accuracy = max(10_000, 20 * num_buckets)
-    quantiles = df.agg(F.percentile_approx(
-        F.col(column).cast("double"), probs, accuracy)).first()[0]
-    bounds = tuple(sorted({float(q) for q in quantiles or []}))
-    if not bounds:
-        return Bucketing(column, 0, 2 ** 62)
-    return Bucketing(column, bounds=bounds)
+    quantiles, rows = df.agg(F.percentile_approx(
+        F.col(column).cast("double"), probs, accuracy), F.count(F.lit(1))).first()
+    bounds = tuple(sorted({float(q) for q in (quantiles or [])[:-1]}))
+    return (Bucketing(column, bounds=bounds) if bounds else Bucketing(column, 0, 2 ** 62)), rows
 
 
 def _key_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
