@@ -20,7 +20,7 @@ from ..session import default_parallelism, scratch_path, ship_package
 from ..sinks import writers
 from ..sources.tables import SENSOR_DDL, read_table, read_table_stream
 from ..streaming import jobs as streams
-from ..streaming import firings, timers
+from ..streaming import changelogs, firings, timers
 
 # ---------------------------------------------------------------- catalog
 
@@ -150,6 +150,33 @@ FROM counts WHERE NOT on_time OR next_on_time IS NOT TRUE
 """
 
 
+def order_status_board(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """How many orders are in each status: every order that moves on changes
+    two counts, and the old counts are taken back."""
+    output = output or scratch_path(spark, "order_status")
+    rows = read_table_stream(spark, base_dir, "order_log").select(
+        "order_id", "seq", "ts", F.col("event_type").alias("status"))
+    return changelogs.status_board_stream(rows, "order_id", output)
+
+
+ORDER_STATUS_BOARD_SQL = """
+WITH states AS (
+  SELECT order_id, seq, max({'ts': ts, 'seq': seq, 'status': event_type}) OVER (PARTITION BY order_id ORDER BY seq).status
+    AS status FROM order_log
+), moves AS (
+  SELECT seq, status, lag(status) OVER (PARTITION BY order_id ORDER BY seq) AS old FROM states
+), steps AS (
+  SELECT seq, status, 1 AS step FROM moves WHERE old IS DISTINCT FROM status
+  UNION ALL SELECT seq, old, -1 FROM moves WHERE old <> status
+), counts AS (
+  SELECT *, sum(step) OVER (PARTITION BY status ORDER BY seq) AS now FROM steps
+)
+SELECT seq, CASE WHEN now = step THEN '+I' ELSE '+U' END AS op, status, CAST(now AS BIGINT) AS orders FROM counts WHERE now > 0
+UNION ALL
+SELECT seq, CASE WHEN now = 0 THEN '-D' ELSE '-U' END, status, CAST(now - step AS BIGINT) FROM counts WHERE now <> step
+"""
+
+
 def keyed_process_stream(spark: SparkSession, base_dir: str, output: str | None = None,
                          finish: bool = True) -> DataFrame:
     """Per-key logic with state and timers on the stream of readings: each

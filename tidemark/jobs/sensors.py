@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import udfs
+from ..functions.time import floor_window_start
 from ..operators import aggregates as agg
 from ..operators import alerts, lateness, routing, sequences, windows
+from ..operators.accumulators import Percentiles, aggregate_by
+from ..plans.ordered import with_neighbors
 from ..session import scratch_path
 from ..sources.tables import SENSOR_DDL, read_table
 
@@ -881,3 +884,49 @@ def keyed_process(spark: SparkSession, base_dir: str, duration_s: int = 5) -> Da
     alerts_us = keyed.run_keyed(r, "id", keyed.RisingLevelAlert(duration_s * 1_000_000), "t_us",
                                 "id STRING, alert_us BIGINT", ["seq", "t_us", "vc"])
     return alerts_us.select("id", F.timestamp_micros("alert_us").alias("alert_time"))
+
+
+def user_accumulator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User logic with create, add, merge and finish; the sample gives exact
+    level percentiles per sensor."""
+    return aggregate_by(_readings(spark, base_dir).select("id", "vc"), ["id"], Percentiles("vc"), "pct INT, vc INT")
+
+
+USER_ACCUMULATOR_SQL = """
+WITH ranked AS (
+  SELECT id, vc, row_number() OVER (PARTITION BY id ORDER BY vc) AS nth, count(*) OVER (PARTITION BY id) AS n
+  FROM sensor_readings WHERE vc IS NOT NULL
+)
+SELECT id, CAST(pct AS INT) AS pct, vc FROM ranked, (VALUES (50), (90), (99)) p(pct) WHERE nth = (pct * n + 99) // 100
+"""
+
+
+def sensor_time_average(spark: SparkSession, base_dir: str, hour_s: int = 3600) -> DataFrame:
+    """Mean level per sensor and hour, each level weighted by how long it lasted.
+
+    Of several levels at one second the last to arrive counts.  A level that
+    lasts beyond an hour's end counts in each hour for its seconds there.
+    """
+    levels = _readings(spark, base_dir).where("vc IS NOT NULL").groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
+    spans = with_neighbors(levels, ["id"], ["ts"], ["ts"], after=1).select(
+        "id", "ts", "vc", F.col("next_1.ts").alias("until")).where("until IS NOT NULL")
+    first, last = (floor_window_start(t, hour_s) for t in (F.col("ts"), F.col("until") - 1))
+    parts = spans.withColumn("window_start", F.explode(F.sequence(first, last, F.lit(hour_s).cast("long")))).withColumn(
+        "seconds", F.least("until", F.col("window_start") + hour_s) - F.greatest("ts", "window_start"))
+    return parts.groupBy("id", "window_start").agg(
+        F.sum("seconds").alias("seconds"), (F.sum(F.col("vc") * F.col("seconds")) / F.sum("seconds")).alias("vc_avg"))
+
+
+SENSOR_TIME_AVERAGE_SQL = """
+WITH levels AS (
+  SELECT id, ts, arg_max(vc, seq) AS vc FROM sensor_readings WHERE vc IS NOT NULL GROUP BY id, ts
+), spans AS (
+  SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM levels
+), parts AS (
+  SELECT *, unnest(range(ts - (ts % 3600 + 3600) % 3600, until, 3600)) AS window_start FROM spans WHERE until IS NOT NULL
+)
+SELECT id, window_start, CAST(sum(least(until, window_start + 3600) - greatest(ts, window_start)) AS BIGINT) AS seconds,
+       sum(vc * (least(until, window_start + 3600) - greatest(ts, window_start)))
+       / sum(least(until, window_start + 3600) - greatest(ts, window_start)) AS vc_avg
+FROM parts GROUP BY id, window_start
+"""

@@ -58,12 +58,14 @@ class KeyedProcess:
     """Override ``process`` and optionally ``on_timer``; both return output rows.
 
     The types of the value, of the list's items and of the map's keys and
-    values are written as in ``CREATE TABLE``.
+    values are written as in ``CREATE TABLE``.  What a process doesn't use may be
+    ``None``, which saves reading it; without timers a stream needs no watermark.
     """
 
     value_type = "BIGINT"
-    item_type = "BIGINT"
-    mapping_types = ("BIGINT", "BIGINT")
+    item_type: str | None = "BIGINT"
+    mapping_types: tuple[str, str] | None = ("BIGINT", "BIGINT")
+    timed = True
 
     def process(self, key, row: Row, state: KeyState) -> list[tuple]:
         raise NotImplementedError
@@ -87,35 +89,33 @@ class _Runner(StatefulProcessor):
     def init(self, handle) -> None:
         self.handle = handle
         self.value = handle.getValueState("value", f"v {self.proc.value_type}")
-        self.items = handle.getListState("items", f"v {self.proc.item_type}")
-        self.mapping = handle.getMapState("mapping", *(f"v {t}" for t in self.proc.mapping_types))
-        self.timers = handle.getListState("timers", "v BIGINT")
+        self.items = handle.getListState("items", f"v {self.proc.item_type}") if self.proc.item_type else None
+        self.mapping = (handle.getMapState("mapping", *(f"v {t}" for t in self.proc.mapping_types))
+                        if self.proc.mapping_types else None)
+        self.timers = handle.getListState("timers", "v BIGINT") if self.proc.timed else None
 
     def _load(self, times) -> KeyState:
         value = self.value.get()
-        watermark = times.getCurrentWatermarkInMs() * 1000 if self.streaming else None
-        state = KeyState(value[0] if value else None, (x[0] for x in self.items.get()),
-                         {k[0]: v[0] for k, v in self.mapping.iterator()}, (x[0] for x in self.timers.get()), watermark)
+        watermark = times.getCurrentWatermarkInMs() * 1000 if self.streaming and self.timers else None
+        items, timers = ([x[0] for x in store.get()] if store else [] for store in (self.items, self.timers))
+        mapping = {k[0]: v[0] for k, v in self.mapping.iterator()} if self.mapping else {}
+        state = KeyState(value[0] if value else None, items, mapping, timers, watermark)
         self.before = KeyState(state.value, state.items, state.mapping, state.timers)
         return state
 
     def _save(self, state: KeyState) -> None:
         before = self.before
-        if state.value is None:
-            self.value.clear()
-        elif state.value != before.value:
-            self.value.update((state.value,))
+        if state.value != before.value:
+            self.value.clear() if state.value is None else self.value.update((state.value,))
         for store, now, then in ((self.items, state.items, before.items), (self.timers, state.timers, before.timers)):
-            if not now:
-                store.clear()
-            elif now != then:
-                store.put([(x,) for x in now])
+            if now != then:
+                store.put([(x,) for x in now]) if now else store.clear()
         for k in before.mapping.keys() - state.mapping.keys():
             self.mapping.removeKey((k,))
         for k, v in state.mapping.items():
             if k not in before.mapping or before.mapping[k] != v:
                 self.mapping.updateValue((k,), (v,))
-        if self.streaming:
+        if self.streaming and self.timers:
             now, then = _wake_ups(state.timers), _wake_ups(before.timers)
             for due in now - then:
                 self.handle.registerTimer(due)
@@ -134,7 +134,8 @@ class _Runner(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         key, state = key[0], self._load(timerValues)
         for row in sorted(rows, key=lambda r: r.seq) if self.streaming else rows:
-            yield from self._fire(key, state, row[self.time_field])
+            if state.timers:
+                yield from self._fire(key, state, row[self.time_field])
             yield from map(self._row, self.proc.process(key, row, state))
         if not self.streaming:
             yield from self._fire(key, state, float("inf"))
@@ -160,8 +161,8 @@ def run_keyed(df: DataFrame, key: str, proc: KeyedProcess, time_field: str,
     """Run ``proc`` over a table or a stream, per ``key`` in order of ``seq``.
 
     ``fields`` are the columns handed to the process (``seq`` and
-    ``time_field`` included, the latter in whole microseconds).  A stream
-    must carry a watermark on one of them that is the same instant.
+    ``time_field`` included, the latter in whole microseconds if there are
+    timers).  A stream with timers must carry a watermark on one of them that is the same instant.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -172,7 +173,7 @@ def run_keyed(df: DataFrame, key: str, proc: KeyedProcess, time_field: str,
     columns = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fieldNames()
     return rows.groupBy(key).transformWithState(
         _Runner(proc, time_field, columns, df.isStreaming), schema, "append",
-        "eventTime" if df.isStreaming else "none")
+        "eventTime" if df.isStreaming and proc.timed else "none")
 
 
 class RisingLevelAlert(KeyedProcess):

@@ -70,15 +70,13 @@ def time_window(df: DataFrame, keys: list[str], time: str, size: str,
                       F.col("_w.end").alias("window_end"), *measures)
 
 
-def sessions(df: DataFrame, keys: list[str], time: str, gap: int | str,
-             aggs: list[Column]) -> DataFrame:
-    """Aggregate per key and session of an integral time column.
+def with_session(df: DataFrame, keys: list[str], time: str, gap: int | str) -> DataFrame:
+    """Add ``session_start``, the first time of each row's session, and ``_end``.
 
-    A session breaks where a row comes more than the gap after the end of
+    ``df`` needs ``seq``.  A session breaks where a row comes more than the gap after the end of
     everything before it (rows exactly one gap apart stay together).  ``gap``
     is a constant or the name of a per-row gap column; each row then spans
-    ``[time, time + gap)`` and spans that overlap or touch merge.  Returns
-    ``session_start`` (first time) and ``session_end`` (greatest span end).
+    ``[time, time + gap)``, up to ``_end``, and spans that overlap or touch merge.
     """
     gap_col = F.col(gap) if isinstance(gap, str) else F.lit(gap)
     spans = df.withColumn("_end", F.col(time) + gap_col)
@@ -99,7 +97,16 @@ def sessions(df: DataFrame, keys: list[str], time: str, gap: int | str,
                  F.col("_reached").isNull() | (F.col("_last") > F.col("_reached")), F.col("_last"))).over(earlier))
              .drop("_far", "_last"))
     start = F.when(F.col("_start") <= F.col("_reached"), F.col("_open")).otherwise(F.col("_start"))
-    return (rows.join(edges, [*kcols, BUCKET]).groupBy(*keys, start.alias("session_start"))
+    return rows.join(edges, [*kcols, BUCKET]).select(*df.columns, "_end", start.alias("session_start"))
+
+
+def sessions(df: DataFrame, keys: list[str], time: str, gap: int | str,
+             aggs: list[Column]) -> DataFrame:
+    """Aggregate per key and session, as :func:`with_session` finds them.
+
+    Returns ``session_start`` (first time) and ``session_end`` (greatest span end).
+    """
+    return (with_session(df, keys, time, gap).groupBy(*keys, "session_start")
             .agg(F.max("_end").alias("session_end"), *aggs))
 
 
