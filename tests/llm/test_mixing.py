@@ -61,9 +61,16 @@ def test_documents(spark, monkeypatch):
     assert sum(t for _, t in by_source) == pytest.approx(1.5 * sum(r["size"] for r in got))
 
 
+def test_same_mix_from_other_splits(spark):
+    _, df = corpus(spark)
+    mixes = [mixing.words_taken(*mixing.mix_sources(df.repartition(n, "doc_id"), block_words=32)).select(
+        "doc_id", "size", "taken").collect() for n in (1, 7)]
+    assert sorted(mixes[0], key=repr) == sorted(mixes[1], key=repr)
+
+
 def test_texts_follow_the_mix(spark):
     rows = [(i, f"  {' '.join(f'{i}:{j}' for j in range(40 * i))}\n", "ab"[i % 2], i) for i in range(30)]
-    df = spark.createDataFrame(rows, SCHEMA)
+    df = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("size", "pieces")
     documents, pieces = mixing.mix_sources(df, block_words=16)
     taken = {r.doc_id: r.taken for r in mixing.words_taken(documents, pieces).collect()}
     texts = mixing.mixed_texts(df, pieces)

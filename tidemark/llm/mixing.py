@@ -93,8 +93,9 @@ def _block_of(slot: pd.Series, blocks: pd.Series, key: pd.Series) -> pd.Series:
 def _places(sized: DataFrame, rows: int) -> DataFrame:
     """Each row's first word among all words of its source, without sorting a source whole."""
     parted = sized.where("size > 0").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 + rows // PART_ROWS)))
-    before = Window.partitionBy("key", "part").orderBy("doc_id", "row").rowsBetween(
+        "part", F.pmod(F.xxhash64("doc_id", "tag"), F.lit(1 + rows // PART_ROWS)))
+    # Only exact repeats of a row are told apart by its number, which depends on the files.
+    before = Window.partitionBy("key", "part").orderBy("doc_id", "tag", "row").rowsBetween(
         Window.unboundedPreceding, -1)
     parts = parted.groupBy("key", "part").agg(F.sum("size").alias("words")).withColumn(
         "base", F.coalesce(F.sum("words").over(Window.partitionBy("key").orderBy("part").rowsBetween(
@@ -114,7 +115,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume:
     turn.  The mix holds ``volume`` times the words of the corpus, but no
     source, and no document, more than ``most`` (a whole number) times.  Repeated rows and rows
     without a ``doc_id`` are mixed each for itself; texts without words aren't
-    in the mix.  The same rows in the same files give the same mix.
+    in the mix.  The same rows give the same mix, however they are
+    spread over files and tasks.
 
     Returns two tables.  Documents: ``row`` (a number for each row of
     ``docs``), ``doc_id``, ``size`` (words), ``source_size`` and ``target``.  Pieces: ``shard``, ``slot``
@@ -126,7 +128,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume:
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     sized = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), key.alias("key"),
-        F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+        F.xxhash64("text").alias("tag"), F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "mix-sizes")
     # One row per source: a mixture names its sources, so they are few.
     sources = sized.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -166,7 +168,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     word = re.compile(WORD)
     for batch in batches:
         out = []
-        for i, (text, pieces) in enumerate(zip(batch["text"], batch["pieces"])):
+        for i, (text, pieces) in enumerate(zip(batch["text"], batch.column(batch.num_columns - 1))):
             text = text.as_py() or ""
             spans = [m.span() for m in word.finditer(text)]
             times = np.zeros(len(spans) + 2, np.int64)
@@ -178,7 +180,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 edges = np.flatnonzero(np.diff((times >= copy).astype(np.int8))).tolist()
                 for a, b in zip(edges[::2], edges[1::2]):
                     out.append((i, text[spans[a][0]: spans[b - 1][1]]))
-        rows = batch.drop_columns(["text", "pieces"]).take(pa.array([i for i, _ in out], pa.int64()))
+        rows = batch.drop_columns(["text", batch.schema.names[-1]]).take(pa.array([i for i, _ in out], pa.int64()))
         yield rows.append_column("text", pa.array([t for _, t in out], pa.string()))
 
 
@@ -189,7 +191,8 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     twice.  ``docs`` must have unique ids ``doc_id``.  Returns its columns.
     """
     kinds = dict(docs.dtypes)
-    own = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("pieces"))
+    taken = max(docs.columns, key=len) + "_taken"  # no column of docs has this name
+    own = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias(taken))
     rest = [c for c in docs.columns if c != "text"]
-    return docs.join(own, "doc_id").select(*rest, F.col("text"), "pieces").mapInArrow(
+    return docs.join(own, "doc_id").select(*rest, F.col("text"), taken).mapInArrow(
         _cut, ", ".join(f"`{c}` {kinds[c]}" for c in rest) + ", text string").select(docs.columns)
