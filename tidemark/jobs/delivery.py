@@ -20,7 +20,7 @@ from ..session import default_parallelism, scratch_path, ship_package
 from ..sinks import writers
 from ..sources.tables import SENSOR_DDL, read_table, read_table_stream
 from ..streaming import jobs as streams
-from ..streaming import changelogs, firings, timers
+from ..streaming import changelogs, controls, firings, timers, visitors
 
 # ---------------------------------------------------------------- catalog
 
@@ -130,6 +130,51 @@ def traffic_hourly_topic(spark: SparkSession, base_dir: str, output: str | None
     return messages.select("window_start", "window_end", "firing", F.col("cnt").alias("pv"), F.col("uniques").alias("uv"))
 
 
+def visitors_today(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Page views and unique visitors since midnight, for every ten minutes of
+    each day.  A late page view changes all rows of its day that cover it."""
+    output = output or scratch_path(spark, "visitors_today")
+    views = read_table_stream(spark, base_dir, "user_behavior").where("behavior = 'pv'")
+    return visitors.visitors_so_far_stream(views, output)
+
+
+VISITORS_TODAY_SQL = """
+WITH v AS (SELECT user_id, ts, ts - (ts % 86400 + 86400) % 86400 AS day FROM user_behavior WHERE behavior = 'pv'),
+f AS (SELECT day, ts, row_number() OVER (PARTITION BY day, user_id ORDER BY ts) = 1 AS first FROM v),
+s AS (SELECT day, (ts - day) // 600 AS step, count(*) AS pv, count(*) FILTER (first) AS uv FROM f GROUP BY ALL),
+every AS (SELECT day, unnest(range(144)) AS step FROM (SELECT DISTINCT day FROM v))
+SELECT day AS window_start, day + (step + 1) * 600 AS window_end,
+  CAST(coalesce(sum(pv) OVER w, 0) AS BIGINT) AS pv, CAST(coalesce(sum(uv) OVER w, 0) AS BIGINT) AS uv
+FROM every LEFT JOIN s USING (day, step) WINDOW w AS (PARTITION BY day ORDER BY step)
+"""
+
+
+def sensor_alarms(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Alarms with start, end and peak: while a sensor's level is above the
+    limit in force, readings and limits both arriving as streams."""
+    output = output or scratch_path(spark, "sensor_alarms")
+    return controls.alarms_stream(read_table_stream(spark, base_dir, "sensor_readings"),
+                                  read_table_stream(spark, base_dir, "limit_log"), output)
+
+
+SENSOR_ALARMS_SQL = """
+WITH e AS (
+  SELECT id, seq, 0 AS turn, vc, NULL AS cap FROM sensor_readings WHERE vc IS NOT NULL
+  UNION ALL SELECT id, seq, 1, NULL, {'max_vc': max_vc} FROM limit_log WHERE id IS NOT NULL
+  UNION ALL SELECT s.id, l.seq, 1, NULL, {'max_vc': l.max_vc}
+  FROM (SELECT DISTINCT id FROM sensor_readings) s, limit_log l WHERE l.id IS NULL),
+a AS (
+  SELECT id, seq, turn, last_value(vc IGNORE NULLS) OVER w AS level,
+    coalesce(last_value(vc IGNORE NULLS) OVER w > (last_value(cap IGNORE NULLS) OVER w).max_vc, false) AS alarm
+  FROM e WINDOW w AS (PARTITION BY id ORDER BY seq, turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+g AS (
+  SELECT *, count(*) FILTER (NOT alarm) OVER (PARTITION BY id ORDER BY seq, turn ROWS BETWEEN UNBOUNDED PRECEDING
+    AND CURRENT ROW) - CASE WHEN alarm THEN 0 ELSE 1 END AS stretch FROM a)
+SELECT id, min(seq) FILTER (alarm) AS start_seq, min(seq) FILTER (NOT alarm) AS end_seq, max(level) FILTER (alarm) AS peak
+FROM g GROUP BY id, stretch HAVING count(*) FILTER (alarm) > 0
+"""
+
+
 TRAFFIC_HOURLY_TOPIC_SQL = """
 WITH clock AS (
   SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS m,
