@@ -13,8 +13,12 @@ weighted by similarity.  The examples found are the evidence for the score.
   statistic of a term that no example has is zero.
 * **Votes** grow steeply towards a similarity of 1, so a copy of an example
   outweighs texts that merely resemble it.
-* **Search** is exact: every document is compared with every example.  Frequent
-  terms are multiplied as a matrix, the others through an inverted index.
+* **Search** is exact.  Rare terms are looked up in an inverted index.  For frequent
+  ones the examples lie in blocks, and the index knows each term's largest weight
+  in each block.  These give an upper bound for the similarity to any example of
+  a block; blocks that can't hold one of the nearest examples are left out.
+  The bounds and the first look are in single precision, with room for its error;
+  what may be among the nearest is computed anew in double precision.
 """
 
 from __future__ import annotations
@@ -35,8 +39,13 @@ from tidemark.session import ship_package
 #: Lengths of the word beginnings that count as terms.
 BEGINNINGS = (4, 5)
 #: Texts searched in one go, and terms whose document frequencies make one row.
-TEXTS = 128
+TEXTS = 256
 PART = 4096
+#: Examples in a block, and words whose terms a worker remembers.
+BLOCK = 32
+KNOWN = 300_000
+#: More than single precision can be off in a similarity.
+ERROR = 2e-4
 
 _WORD = re.compile(r"[^\W\d_]+")
 _EVIDENCE = "array<struct<doc_id: long, similarity: double, label: int>>"
@@ -91,21 +100,32 @@ class Vocabulary:
         self.words = {t: i for i, t in enumerate(terms) if t[-1] != "*"}
         self.starts = [(size, {t[:-1]: i for i, t in enumerate(terms) if t[-1] == "*" and len(t) == size + 1})
                        for size in BEGINNINGS]
+        self.known: dict[str, tuple[int, ...]] = {}
+
+    def terms_of(self, word: str) -> tuple[int, ...]:
+        """The numbers of a word and its beginnings."""
+        found = self.known.get(word)
+        if found is None:
+            found = [self.words.get(word)] + [starts.get(word[:size]) for size, starts in self.starts if len(word) > size]
+            found = tuple(t for t in found if t is not None)
+            if len(self.known) >= KNOWN:
+                self.known.clear()
+            self.known[word] = found
+        return found
+
+    def seen(self, texts: pa.Array) -> Iterator[int]:
+        """The terms of each text, every one once for each text that has it."""
+        for text in texts.to_pylist():
+            yield from set().union(*map(self.terms_of, set(_WORD.findall((text or "").lower()))))
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many terms each text has, then the terms of all texts and their counts."""
         sizes, terms, counts = [], [], []
-        for text in texts:
+        for text in texts.to_pylist():
             found: dict[int, int] = {}
-            for word, n in Counter(_WORD.findall((text.as_py() or "").lower())).items():
-                term = self.words.get(word)
-                if term is not None:
-                    found[term] = n
-                for size, starts in self.starts:
-                    if len(word) > size:
-                        term = starts.get(word[:size])
-                        if term is not None:
-                            found[term] = found.get(term, 0) + n
+            for word, n in Counter(_WORD.findall((text or "").lower())).items():
+                for term in self.terms_of(word):
+                    found[term] = found.get(term, 0) + n
             sizes.append(len(found))
             terms.append(np.fromiter(found.keys(), np.int32, len(found)))
             counts.append(np.fromiter(found.values(), np.int32, len(found)))
@@ -136,7 +156,8 @@ def _document_frequencies(vocabulary: Vocabulary):
         seen = np.zeros(vocabulary.size + 1, np.int64)
         for batch in batches:
             for piece in _pieces([batch]):
-                np.add.at(seen, vocabulary.count(piece["text"])[1], 1)
+                terms = np.fromiter(vocabulary.seen(piece["text"]), np.int64)
+                seen[:-1] += np.bincount(terms, minlength=vocabulary.size)
             seen[-1] += batch.num_rows
         parts = range(0, len(seen), PART)
         yield pa.RecordBatch.from_arrays(
@@ -151,7 +172,7 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 
 class NearestExamples:
-    """Exact top-k cosine search.
+    """Exact top-k cosine search with block maxima.
 
     ``sizes``, ``terms`` and ``counts`` describe the examples as ``Vocabulary.count``
     does; ``weight`` has a factor for each term.
@@ -160,11 +181,19 @@ class NearestExamples:
     def __init__(self, ids, labels, sizes, terms, counts, weight: np.ndarray):
         self.ids, self.labels, self.weight = np.asarray(ids, np.int64), np.asarray(labels, np.int32), weight
         owner, values = self.vectors(sizes, terms, counts)
+        # Examples with the same heaviest term lie together, which keeps bounds tight.
+        heaviest = np.zeros(len(self.ids), np.int64)
+        order = np.argsort(values, kind="stable")
+        heaviest[owner[order]] = terms[order]
+        self.order = np.argsort(heaviest, kind="stable")
+        place = np.empty(len(self.ids), np.int64)
+        place[self.order] = np.arange(len(self.ids))
+        owner = place[owner]
         order = np.lexsort((owner, terms))
         self.owner, self.values = owner[order].astype(np.int32), values[order]
         self.starts = np.append(0, np.cumsum(np.bincount(terms, minlength=len(weight))))
         self.frequent = np.flatnonzero(np.diff(self.starts) > len(self.ids) / 16)
-        self.matrix = None
+        self.blocks = None
 
     def vectors(self, sizes, terms, counts) -> tuple[np.ndarray, np.ndarray]:
         """For each term of each text the text's index, and the weight in a vector of length 1."""
@@ -173,35 +202,65 @@ class NearestExamples:
         norm = np.sqrt(np.bincount(owner, values * values, len(sizes)))
         return owner, values / np.where(norm > 0, norm, 1)[owner]
 
+    def _build(self) -> None:
+        """The frequent terms' weights by block; built where they are used, as they are larger than the index."""
+        self.row = np.full(len(self.weight), -1)
+        self.row[self.frequent] = np.arange(len(self.frequent))
+        blocks = -(-len(self.ids) // BLOCK)
+        self.exact = np.zeros((blocks * BLOCK, len(self.frequent)))
+        for row, term in enumerate(self.frequent):
+            own = slice(self.starts[term], self.starts[term + 1])
+            self.exact[self.owner[own], row] = self.values[own]
+        self.blocks = np.ascontiguousarray(
+            self.exact.reshape(blocks, BLOCK, len(self.frequent)).transpose(0, 2, 1), np.float32)
+        self.most = np.ascontiguousarray(self.blocks.max(axis=2).T)
+
     def search(self, sizes, terms, counts, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, similarities and positions of the k nearest examples, ties to the smaller position."""
-        if self.matrix is None:
-            # Built where it is used, as it is larger than what it is built from.
-            self.matrix = np.zeros((len(self.frequent), len(self.ids)))
-            for row, term in enumerate(self.frequent):
-                own = slice(self.starts[term], self.starts[term + 1])
-                self.matrix[row, self.owner[own]] = self.values[own]
-            self.row = np.full(len(self.weight), -1)
-            self.row[self.frequent] = np.arange(len(self.frequent))
+        """For each text, similarities and positions of the k nearest examples."""
+        if self.blocks is None:
+            self._build()
+        if not len(self.ids):
+            yield from ((np.zeros(0), np.zeros(0, np.int64)) for _ in sizes)
+            return
         owner, values = self.vectors(sizes, terms, counts)
         row = self.row[terms]
         often = row >= 0
         query = np.zeros((len(sizes), len(self.frequent)))
         query[owner[often], row[often]] = values[often]
-        found = query @ self.matrix
         terms, values = terms[~often], values[~often]
         ends = np.searchsorted(owner[~often], np.arange(len(sizes) + 1))
+        found = np.zeros((len(sizes), len(self.blocks) * BLOCK))
         for near, a, b in zip(found, ends[:-1], ends[1:]):
             first = self.starts[terms[a:b]]
             n = self.starts[terms[a:b] + 1] - first
             at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
             near += np.bincount(self.owner[at], self.values[at] * np.repeat(values[a:b], n), len(near))
-            # Equal texts are equally near, whatever the order in which products were added.
-            near = near.round(12)
-            least = np.partition(near, -k)[-k] if len(near) > k else 0
+
+        rare, rough = found, query.astype(np.float32)
+        found = rare.astype(np.float32).reshape(len(sizes), len(self.blocks), BLOCK)
+        bounds = rough @ self.most + found.max(axis=2) + ERROR
+        # The most promising blocks show how near an example must be to count.
+        some = min(len(self.blocks), 2 + k // BLOCK)
+        known = bounds >= np.partition(bounds, -some, axis=1)[:, -some, None]
+        self._add(found, rough, known)
+        sure = np.where(known[:, :, None], found, 0).reshape(len(sizes), -1)
+        least = np.partition(sure, -k, axis=1)[:, -k] if sure.shape[1] > k else np.zeros(len(sizes))
+        more = (bounds >= least[:, None]) & ~known
+        self._add(found, rough, more)
+        found[~(known | more)] = 0
+        for own, others, near in zip(query, rare, found.reshape(len(sizes), -1)):
+            least = np.partition(near, -k)[-k] - ERROR if len(near) > k else 0
             places = np.flatnonzero((near >= least) & (near > 0))
-            places = places[np.argsort(-near[places], kind="stable")][:k]
-            yield near[places], places
+            # Equal texts are equally near, whatever the order in which products were added.
+            near = (others[places] + self.exact[places] @ own).round(12)
+            best = np.lexsort((self.order[places], -near))[:k]
+            yield near[best], self.order[places[best]]
+
+    def _add(self, found: np.ndarray, query: np.ndarray, wanted: np.ndarray) -> None:
+        """Add what frequent terms contribute, for the blocks that each text wants."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            texts = np.flatnonzero(wanted[:, block])
+            found[texts, block] += query[texts] @ self.blocks[block]
 
 
 def _vote(vocabulary: Vocabulary, index: NearestExamples, prior: float, k: int):
