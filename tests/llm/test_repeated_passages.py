@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import packed, suffix_dedup
@@ -105,6 +106,39 @@ def test_edges_of_a_common_passage_are_spread(spark, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in got} == kept_bytes(rows, 50)
 
 
+@pytest.mark.parametrize("single", [False, True])
+def test_texts_of_a_bucket_are_compared_in_pieces(monkeypatch, single):
+    # Without long runs, whose windows are all equal and stay together.
+    rows = [r for r in corpus(5, 150) if r[0] is not None and not any(x in (r[1] or "") for x in ("--", "ababab"))]
+    texts = [(text or "").encode() for _, text, *_ in rows]
+    ends = np.cumsum([len(t) for t in texts])
+    owner, first, count, _, _ = suffix_dedup.factors(np.frombuffer(b"".join(texts), np.uint8), ends, 50, 20)
+    spans = [(d, p, p + c + 49) for d, p, c in zip(owner.tolist(), first.tolist(), count.tolist())]
+    if single:
+        spans = [(d, p, p + 50) for d, a, b in spans for p in range(a, b - 49)]
+    whole = b"".join(texts)
+    column = lambda values, kind: pa.array([values], pa.list_(kind))
+    table = pa.table({"doc_id": column([rows[d][0] for d, _, _ in spans], pa.int64()),
+                      "tag": column([0] * len(spans), pa.int32()),
+                      "start": column([a - int(ends[d]) + len(texts[d]) for d, a, _ in spans], pa.int64()),
+                      "part": column([whole[a:b] for _, a, b in spans], pa.binary())})
+
+    def limited(data, *settings):
+        assert len(data) < 12_000 < len(whole)
+        return longest_previous_factors(data, *settings)
+    monkeypatch.setattr(suffix_dedup, "longest_previous_factors", limited)
+    monkeypatch.setattr(suffix_dedup, "SORTED", 2000, raising=False)
+    found = suffix_dedup._compare_texts(50, 1)(table)
+    doc, _, start, end = packed.unpack(found, {"start": (np.uint32, None), "end": (np.uint32, None)})
+    kept = {}
+    for (i, *_), text in zip(rows, texts):
+        gone = np.zeros(len(text), bool)
+        for a, b in zip(start[doc == i], end[doc == i]):
+            gone[a:b] = True
+        kept[i] = bytes(np.frombuffer(text, np.uint8)[~gone])
+    assert kept == kept_bytes(rows, 50)
+
+
 @pytest.mark.parametrize("seed", [3, 4])
 def test_windows_match_brute_force(spark, seed):
     rows = corpus(seed)
