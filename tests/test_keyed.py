@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import random
+import tracemalloc
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tidemark.jobs import delivery
+from tidemark.operators import keyed
 from tidemark.operators.keyed import KeyedProcess, run_keyed
 from tidemark.sources.tables import SCHEMAS, read_stream_dir, read_table
 from tidemark.streaming import timers
@@ -95,3 +99,41 @@ def test_other_types_of_state(spark):
     assert sorted([tuple(r) for r in got.collect()], key=str) == [
         (7, "5", 1, ["5"]), (7, "timer 100", 0, []), (7, "timer 150", 0, []), (7, "timer 210", 0, []),
         (7, None, 0, []), (7, None, 0, []), (8, "timer 103", 0, []), (8, None, 0, [])]
+
+
+class CountRows(KeyedProcess):
+    """Counts rows, and those that come before an earlier one."""
+
+    value_type, item_type, mapping_types, timed = "STRUCT<n: BIGINT, seq: BIGINT, wrong: BIGINT>", None, None, False
+
+    def process(self, key, row, state):
+        n, seq, wrong = state.value or (0, -1, 0)
+        state.value = (n + 1, row.seq, wrong + (row.seq < seq))
+        return []
+
+
+class _Value:
+    value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_many_rows_of_a_key_in_one_batch_take_little_memory():
+    order = list(range(120_000))
+    random.Random(3).shuffle(order)
+    reading, count = Row("id", "seq", "t_us"), CountRows()
+    runner = keyed._Runner(count, "t_us", [], True)
+    runner.value, runner.items, runner.mapping, runner.timers = _Value(), None, None, None
+    runner.value.update((None,))
+    tracemalloc.start()
+    try:
+        assert list(runner.handleInputRows(("a",), (reading("a", i, START + dt.timedelta(seconds=i)) for i in order), None)) == []
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert runner.value.get()[0] == (120_000, 119_999, 0)
+    assert peak < 30_000_000

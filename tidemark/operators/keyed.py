@@ -14,13 +14,19 @@ key's last row fire at the end.
 
 State is read once for each key and batch and only what changed is written back.
 One key's rows are handled by one task, as its logic may depend on all earlier
-ones; they pass through in order and are never held together on a table.  The operators of
-this package that have a parallel formulation use it instead.
+ones; they pass through in order and are never held together on a table.  Those of
+one batch of a stream come unordered and wait for their turn in compressed form.  The
+operators of this package that have a parallel formulation use it instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+import pickle
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +85,27 @@ def _wake_ups(timers: list[int]) -> set[int]:
     return {-(-due // 1000) for due in timers}
 
 
+#: Rows of a key sorted in one go, and rows compressed together.
+RUN = 50_000
+PIECE = 250
+
+
+def _in_order(rows: Iterable[Row]) -> Iterator[Row]:
+    """A key's rows by ``seq``.  If there are many, all but a few of them are kept compressed."""
+    rows, arrival, runs = iter(rows), attrgetter("seq"), []
+    while run := sorted(islice(rows, RUN), key=arrival):
+        if not runs and len(run) < RUN:
+            return iter(run)
+        runs.append([zlib.compress(pickle.dumps(run[i: i + PIECE]), 1) for i in range(0, len(run), PIECE)])
+        run.clear()  # before the next ones come
+    return heapq.merge(*map(_unpacked, runs), key=arrival)
+
+
+def _unpacked(pieces: list[bytes]) -> Iterator[Row]:
+    for piece in pieces:
+        yield from pickle.loads(zlib.decompress(piece))
+
+
 class _Runner(StatefulProcessor):
     """Drives a :class:`KeyedProcess` from Spark's calls."""
 
@@ -133,7 +160,7 @@ class _Runner(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         key, state = key[0], self._load(timerValues)
-        for row in sorted(rows, key=lambda r: r.seq) if self.streaming else rows:
+        for row in _in_order(rows) if self.streaming else rows:
             if state.timers:
                 yield from self._fire(key, state, row[self.time_field])
             yield from map(self._row, self.proc.process(key, row, state))
