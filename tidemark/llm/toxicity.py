@@ -43,7 +43,7 @@ TEXTS = 256
 PART = 4096
 #: Examples in a block, and words whose terms a worker remembers.
 BLOCK = 32
-KNOWN = 300_000
+KNOWN = 100_000
 #: More than single precision can be off in a similarity.
 ERROR = 2e-4
 
