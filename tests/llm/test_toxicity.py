@@ -1,11 +1,16 @@
 """Toxicity scores: exact search, held-out accuracy on texts built here, odd rows."""
 
+import pickle
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidemark.llm.toxicity import NearestExamples, score_toxicity
+from tidemark.llm import toxicity
+from tidemark.llm.toxicity import NearestExamples, Vocabulary, score_toxicity
 
 SCHEMA = "doc_id long, text string, label int, score double"
 
@@ -38,6 +43,32 @@ def test_search_equals_brute_force():
         assert np.allclose(all_[places], scores)
 
 
+def test_terms_are_words_and_their_beginnings(monkeypatch):
+    monkeypatch.setattr(toxicity, "PORTION", 50)
+    rng = random.Random(3)
+    # Made-up texts, some far longer than a portion.
+    texts = ["".join(rng.choices("abeéßİΣσ7_ .,\n日", k=n)) for n in (0, 1, 30, 400, 7, 900)] + [None, "grub grubs", "x"]
+
+    def terms(text):
+        for word in re.findall(r"[^\W\d_]+", (text or "").lower()):
+            yield from [word] + [word[:n] + "*" for n in (4, 5) if len(word) > n]
+
+    want = [sorted(Counter(terms(t)).values()) for t in texts]
+    hashes = np.unique(np.concatenate([h for _, h in toxicity.text_terms(texts)]))
+    assert len(hashes) == len({t for text in texts for t in terms(text)})
+    sizes, numbers, counts = Vocabulary(hashes).count(pa.array(texts))
+    ends = np.cumsum(sizes)
+    assert [sorted(counts[a:b].tolist()) for a, b in zip(ends - sizes, ends)] == want
+    assert set(numbers.tolist()) == set(range(len(hashes)))
+    sizes, numbers, counts = Vocabulary(hashes[:0]).count(pa.array(texts))
+    assert not sizes.any() and len(sizes) == len(texts) and not len(numbers) + len(counts)
+
+
+def test_a_vocabulary_takes_some_bytes_a_term():
+    hashes = np.unique(np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64))
+    assert len(pickle.dumps(Vocabulary(hashes))) < 32 * len(hashes)
+
+
 def test_copy_of_a_toxic_example(spark):
     # Made-up words; no word of the toxic examples occurs in more than one of them.
     rng = random.Random(2)

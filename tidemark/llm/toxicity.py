@@ -5,7 +5,8 @@ weighted by similarity.  The examples found are the evidence for the score.
 
 * **Examples** are a sample of at most ``max_examples`` labelled documents.
 * **Terms** are all words and word beginnings (which stand for a word's inflected
-  forms) of the examples.
+  forms) of the examples.  They are known by 64-bit hashes, which are computed and
+  looked up for many texts at once.
 * **Weights** are TF-IDF, with document frequencies counted over the whole corpus,
   times the root of a likelihood-ratio statistic: how clearly a term's frequency
   among the examples differs between the labels.  So the cosine measures what
@@ -24,8 +25,9 @@ weighted by similarity.  The examples found are the evidence for the score.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import stored
+from tidemark.llm.packed import Polynomial
 from tidemark.session import ship_package
 
 #: Lengths of the word beginnings that count as terms.
@@ -41,44 +43,60 @@ BEGINNINGS = (4, 5)
 #: Texts searched in one go, and terms whose document frequencies make one row.
 TEXTS = 256
 PART = 4096
-#: Examples in a block, and words whose terms a worker remembers.
+#: Examples in a block, and characters whose terms are found in one go.
 BLOCK = 32
-KNOWN = 100_000
+PORTION = 1 << 17
 #: More than single precision can be off in a similarity.
 ERROR = 2e-4
 
 _WORD = re.compile(r"[^\W\d_]+")
+_GAP = re.compile(r"[\W\d_]")
 _EVIDENCE = "array<struct<doc_id: long, similarity: double, label: int>>"
 
 
-def text_terms(text: str) -> Counter:
-    """Words of a text and their beginnings, with their numbers."""
-    terms: Counter = Counter()
-    for word, n in Counter(_WORD.findall(text.lower())).items():
-        terms[word] += n
+@cache
+def _letters() -> np.ndarray:
+    """Which code points are part of words."""
+    letters = np.zeros(sys.maxunicode + 1, bool)
+    for word in _WORD.finditer("".join(map(chr, range(len(letters))))):
+        letters[slice(*word.span())] = True
+    return letters
+
+
+def _portions(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """Lower-case texts with their numbers, some at a time; long ones are cut between words."""
+    numbers, parts, size = [], [], 0
+    for number, text in enumerate(texts):
+        text, start = (text or "").lower(), 0
+        while start < len(text):
+            gap = _GAP.search(text, start + PORTION)
+            end = gap.start() if gap else len(text)
+            numbers.append(number)
+            parts.append(text[start:end])
+            size, start = size + end - start, end
+            if size >= PORTION:
+                yield numbers, parts
+                numbers, parts, size = [], [], 0
+    if parts:
+        yield numbers, parts
+
+
+def text_terms(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The terms of texts as hashes, each as often as it occurs, with the number of its text."""
+    for numbers, parts in _portions(texts):
+        points = np.frombuffer("\n".join(["", *parts, ""]).encode("utf-32-le"), "<u4")
+        edges = np.flatnonzero(np.diff(_letters()[points])) + 1
+        start, end = edges[::2], edges[1::2]
+        ends = np.cumsum([len(part) + 1 for part in parts])
+        owner = np.array(numbers)[np.searchsorted(ends, start, side="right")]
+        hashes = Polynomial(points.astype(np.uint64))
+        owners, terms = [owner], [hashes.slices(start, end)]
         for size in BEGINNINGS:
-            if len(word) > size:
-                terms[word[:size] + "*"] += n
-    return terms
-
-
-def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seen = {0: Counter(), 1: Counter()}
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            seen[label].update(text_terms(text or "").keys())
-        terms = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_pydict({
-            "term": pa.array(terms, pa.string()),
-            "clean": pa.array([seen[0][t] for t in terms], pa.int64()),
-            "toxic": pa.array([seen[1][t] for t in terms], pa.int64())})
-
-
-def term_counts(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """All terms of the examples, with the numbers of clean and of toxic ones that have them."""
-    counts = examples.mapInArrow(_example_terms, "term string, clean long, toxic long").groupBy(
-        "term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).orderBy("term").toArrow()
-    return (counts["term"].to_pylist(), *(counts[c].to_numpy().astype(float) for c in ("clean", "toxic")))
+            longer = end - start > size
+            owners.append(owner[longer])
+            # A beginning is another term than the word with the same letters.
+            terms.append(hashes.slices(start[longer], start[longer] + size) ^ np.uint64(size))
+        yield np.concatenate(owners), np.concatenate(terms)
 
 
 def likelihood_ratio(with_clean: np.ndarray, with_toxic: np.ndarray, clean: int, toxic: int) -> np.ndarray:
@@ -93,44 +111,38 @@ def likelihood_ratio(with_clean: np.ndarray, with_toxic: np.ndarray, clean: int,
 
 
 class Vocabulary:
-    """Numbers for terms, and how often texts have them."""
-
-    def __init__(self, terms: list[str]):
-        self.size = len(terms)
-        self.words = {t: i for i, t in enumerate(terms) if t[-1] != "*"}
-        self.starts = [(size, {t[:-1]: i for i, t in enumerate(terms) if t[-1] == "*" and len(t) == size + 1})
-                       for size in BEGINNINGS]
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def terms_of(self, word: str) -> tuple[int, ...]:
-        """The numbers of a word and its beginnings."""
-        found = self.known.get(word)
-        if found is None:
-            found = [self.words.get(word)] + [starts.get(word[:size]) for size, starts in self.starts if len(word) > size]
-            found = tuple(t for t in found if t is not None)
-            if len(self.known) >= KNOWN:
-                self.known.clear()
-            self.known[word] = found
-        return found
-
-    def seen(self, texts: pa.Array) -> Iterator[int]:
-        """The terms of each text, every one once for each text that has it."""
-        for text in texts.to_pylist():
-            yield from set().union(*map(self.terms_of, set(_WORD.findall((text or "").lower()))))
+    """Numbers for terms, given by their sorted hashes, and how often texts have them."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.size = len(hashes)
+        bits = self.size.bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        # The first term whose hash has the same highest bits, or larger ones.
+        self.first = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.hashes = np.append(hashes, np.uint64(2**64 - 1))
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each term, or ``size`` if it has none."""
+        at = self.first[hashes >> self.shift]
+        later = np.flatnonzero(self.hashes[at] < hashes)
+        while len(later):
+            at[later] += 1
+            later = later[self.hashes[at[later]] < hashes[later]]
+        at[self.hashes[at] != hashes] = self.size
+        return at
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many terms each text has, then the terms of all texts and their counts."""
-        sizes, terms, counts = [], [], []
-        for text in texts.to_pylist():
-            found: dict[int, int] = {}
-            for word, n in Counter(_WORD.findall((text or "").lower())).items():
-                for term in self.terms_of(word):
-                    found[term] = found.get(term, 0) + n
-            sizes.append(len(found))
-            terms.append(np.fromiter(found.keys(), np.int32, len(found)))
-            counts.append(np.fromiter(found.values(), np.int32, len(found)))
-        none = [np.zeros(0, np.int32)]
-        return np.array(sizes, np.int64), np.concatenate(terms or none), np.concatenate(counts or none)
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for owner, hashes in text_terms(texts.to_pylist()):
+            terms = self.numbers(hashes)
+            known = terms < self.size
+            for all_, own in zip((keys, counts), np.unique(owner[known] * self.size + terms[known], return_counts=True)):
+                all_.append(own)
+        # A long text comes in several portions.
+        keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+        owner, terms = np.divmod(keys, max(1, self.size))
+        return np.bincount(owner, minlength=len(texts)), terms, np.bincount(place, np.concatenate(counts), len(keys))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,15 +151,16 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TEXTS)
 
 
-def _example_vectors(vocabulary: Vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            sizes, terms, counts = vocabulary.count(batch["text"])
-            ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["label"], *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (terms, counts))],
-                names=["doc_id", "label", "terms", "counts"])
-    return run
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of each example, as hashes, and their counts."""
+    none = np.zeros(0, np.uint64)
+    for batch in _pieces(batches):
+        found = [np.unique(np.concatenate([none, *(terms for _, terms in text_terms([text]))]), return_counts=True)
+                 for text in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["label"], pa.array([terms.view(np.int64) for terms, _ in found], pa.list_(pa.int64())),
+             pa.array([counts for _, counts in found], pa.list_(pa.int32()))],
+            names=["doc_id", "label", "terms", "counts"])
 
 
 def _document_frequencies(vocabulary: Vocabulary):
@@ -156,8 +169,7 @@ def _document_frequencies(vocabulary: Vocabulary):
         seen = np.zeros(vocabulary.size + 1, np.int64)
         for batch in batches:
             for piece in _pieces([batch]):
-                terms = np.fromiter(vocabulary.seen(piece["text"]), np.int64)
-                seen[:-1] += np.bincount(terms, minlength=vocabulary.size)
+                seen[:-1] += np.bincount(vocabulary.count(piece["text"])[1], minlength=vocabulary.size)
             seen[-1] += batch.num_rows
         parts = range(0, len(seen), PART)
         yield pa.RecordBatch.from_arrays(
@@ -241,16 +253,20 @@ class NearestExamples:
         bounds = rough @ self.most + found.max(axis=2) + ERROR
         # The most promising blocks show how near an example must be to count.
         some = min(len(self.blocks), 2 + k // BLOCK)
-        known = bounds >= np.partition(bounds, -some, axis=1)[:, -some, None]
+        best = np.argpartition(bounds, -some, axis=1)[:, -some:]
+        known = np.zeros(bounds.shape, bool)
+        np.put_along_axis(known, best, True, axis=1)
         self._add(found, rough, known)
-        sure = np.where(known[:, :, None], found, 0).reshape(len(sizes), -1)
+        sure = np.take_along_axis(found, best[:, :, None], axis=1).reshape(len(sizes), -1)
         least = np.partition(sure, -k, axis=1)[:, -k] if sure.shape[1] > k else np.zeros(len(sizes))
         more = (bounds >= least[:, None]) & ~known
         self._add(found, rough, more)
         found[~(known | more)] = 0
-        for own, others, near in zip(query, rare, found.reshape(len(sizes), -1)):
-            least = np.partition(near, -k)[-k] - ERROR if len(near) > k else 0
-            places = np.flatnonzero((near >= least) & (near > 0))
+        for own, others, near, enough in zip(query, rare, found.reshape(len(sizes), -1), least):
+            places = np.flatnonzero((near >= enough - ERROR) & (near > 0))
+            if len(places) > k:
+                near = near[places]
+                places = places[near >= np.partition(near, -k)[-k] - ERROR]
             # Equal texts are equally near, whatever the order in which products were added.
             near = (others[places] + self.exact[places] @ own).round(12)
             best = np.lexsort((self.order[places], -near))[:k]
@@ -306,24 +322,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 6000,
     # The sample is bounded, so it can be sent to every task.
     label = dict(map(tuple, chosen.collect()))
     chosen = spark.createDataFrame(list(label.items()), "doc_id long, label int")
-    examples = stored(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]),
-                      "toxicity-examples")
-    sizes = {r.label: r.n for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    terms, with_clean, with_toxic = term_counts(examples)
-    vocabulary = Vocabulary(terms)
+    found = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(
+        _example_terms, "doc_id long, label int, terms array<long>, counts array<int>").orderBy("doc_id").toArrow()
+    flat = lambda name: found[name].combine_chunks().flatten().to_numpy()
+    sizes, label = pc.list_value_length(found["terms"]).to_numpy(), found["label"].to_numpy()
+    toxic = int(label.sum())
+    clean = len(label) - toxic
+    hashes, terms = np.unique(flat("terms").view(np.uint64), return_inverse=True)
+    with_toxic = np.bincount(terms, np.repeat(label, sizes), len(hashes))
+    with_clean = np.bincount(terms, minlength=len(hashes)) - with_toxic
+    vocabulary = Vocabulary(hashes)
     parts = (texts.mapInArrow(_document_frequencies(vocabulary), "part int, seen binary")
              .groupBy("part").applyInArrow(_add_up, "part int, seen binary").collect())
-    seen = np.zeros(len(terms) + 1, np.int64)
+    seen = np.zeros(len(hashes) + 1, np.int64)
     for r in parts:
         seen[r.part * PART: (r.part + 1) * PART] = np.frombuffer(r.seen, np.int64)
     idf = np.log((seen[-1] + 1) / (seen[:-1] + 0.5)).clip(0.01)
     weight = idf * np.sqrt(likelihood_ratio(with_clean, with_toxic, clean, toxic))
-    found = examples.mapInArrow(
-        _example_vectors(vocabulary), "doc_id long, label int, terms array<int>, counts array<int>"
-    ).orderBy("doc_id").toArrow()
-    flat = lambda name: found[name].combine_chunks().flatten().to_numpy()
-    index = NearestExamples(found["doc_id"].to_numpy(), found["label"].to_numpy(),
-                            pc.list_value_length(found["terms"]).to_numpy(), flat("terms"), flat("counts"), weight)
+    index = NearestExamples(found["doc_id"].to_numpy(), label, sizes, terms, flat("counts"), weight)
     return texts.mapInArrow(_vote(vocabulary, index, toxic / max(1, clean + toxic), neighbours),
                             f"doc_id long, score double, evidence {_EVIDENCE}")
