@@ -52,6 +52,20 @@ def test_ids_by_word_equal_those_of_the_text(text):
     assert IDS.by_word and np.frombuffer(IDS([text.encode()])[0], "<u4").tolist() == want
 
 
+def test_words_in_use_are_tokenised_once(monkeypatch):
+    monkeypatch.setattr(packing, "MOST_WORDS", 3)
+    ids, seen = packing.TokenIds(WORDS), []
+    encode = ids._encode
+    monkeypatch.setattr(ids, "_encode", lambda texts: seen.extend(texts) or encode(texts))
+    # Made-up words: two come in every text, the others once.
+    for i in range(30):
+        text = f"common, words and{i} other{i} ones{i}."
+        want = ids.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids([text.encode()])[0], "<u4").tolist() == want
+    assert seen.count("common") == seen.count("words") == 1
+    assert len(ids.known) + len(ids.older) < 30
+
+
 def test_documents(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_BYTES", 3000)
     rows = [(i, f"Some text, it's no. {i} über <|endoftext|> " * (i % 40), i) for i in range(90)]

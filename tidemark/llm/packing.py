@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import ship_package
 
-#: Text packed in one go, and words whose ids a task remembers.
+#: Text packed in one go, and half the number of words whose ids a worker remembers.
 GROUP_BYTES = 4 << 20
-MOST_WORDS = 1_500_000
+MOST_WORDS = 250_000
 #: Sequences tried for room before a document is cut.
 TRIES = 16
 
@@ -46,6 +47,7 @@ class TokenIds:
 
     A vocabulary that drops white space gives each word the same ids wherever
     it stands.  Then words are looked up, and only new ones are tokenised.
+    When many are known, those not met for long are forgotten.
     """
 
     def __init__(self, path: str):
@@ -54,6 +56,7 @@ class TokenIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         probe = ["Ab", "cd", "Ab  cd", " Ab\tcd\n", "ab"]
         a, b, both, spaced, small = self._encode(probe)
         self.by_word = both == spaced == a + b
@@ -73,8 +76,10 @@ class TokenIds:
                 stem = word.rstrip(b".,")
                 if len(stem) < len(word) and stem[-1:].isalnum():
                     parts[word] = (stem, word[len(stem):])
-        new = list({p for pair in parts.values() for p in pair if p not in self.known}
-                   | {w for w in words if w not in parts})
+        single = {p for pair in parts.values() for p in pair if p not in self.known} | {w for w in words if w not in parts}
+        again = single & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(single - again)
         self.known.update(zip(new, self._encode([w.decode() for w in new])))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
 
@@ -84,7 +89,7 @@ class TokenIds:
         if self.any_case:
             texts = [t.lower() for t in texts]
         if len(self.known) > MOST_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         out = []
         for text in texts:
             words = text.split()
@@ -96,6 +101,12 @@ class TokenIds:
         return out
 
 
+@lru_cache(maxsize=1)
+def _worker_ids(path: str, changed: int) -> TokenIds:
+    """The words that this worker knows, kept from one task to the next."""
+    return TokenIds(path)
+
+
 def assign(lengths: list[int], room: int, width: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold all tokens.
 
@@ -137,7 +148,7 @@ def assign(lengths: list[int], room: int, width: int) -> list[tuple[int, int, in
 
 def _pack(path: str, room: int, end_id: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = TokenIds(path), np.array([end_id], "<u4").tobytes()
+        tokens, end = _worker_ids(path, os.stat(path).st_mtime_ns), np.array([end_id], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 32
 
         def packed(docs, ids):
