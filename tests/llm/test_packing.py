@@ -52,6 +52,33 @@ def test_ids_by_word_equal_those_of_the_text(text):
     assert IDS.by_word and np.frombuffer(IDS([text.encode()])[0], "<u4").tolist() == want
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("aZéßİıΣςǅ日ऀ\u0301\u0307\u1100\u1161\u212a.,!$'<|>5² ", max_size=8))
+def test_ids_of_odd_letters_and_marks(text):
+    want = IDS.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(IDS([text.encode()])[0], "<u4").tolist() == want
+
+
+def test_new_words_of_letters_skip_the_search_for_words():
+    class Counting:
+        """The vocabulary's tokenizer; counts the texts in which it looks for words."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    ids = packing.TokenIds(WORDS)
+    ids.tokenizer = counting = Counting(ids.tokenizer)
+    # Made-up words.
+    text = "Anblewh, sttible$$$ oueûtrier lächwerd. жизн!! sttible."
+    want = IDS.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids([text.encode()])[0], "<u4").tolist() == want
+    assert counting.texts <= 4  # the marks alone
+
+
 def test_words_in_use_are_tokenised_once(monkeypatch):
     monkeypatch.setattr(packing, "MOST_WORDS", 3)
     ids, seen = packing.TokenIds(WORDS), []

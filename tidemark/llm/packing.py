@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from tidemark.session import ship_package
 
 #: Text packed in one go, and half the number of words whose ids a worker remembers.
 GROUP_BYTES = 4 << 20
-MOST_WORDS = 250_000
+MOST_WORDS = 150_000
 #: Sequences tried for room before a document is cut.
 TRIES = 16
 
@@ -42,6 +44,29 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class Spelling(dict):
+    """How a vocabulary writes each letter within a word; a space stands for what is no letter."""
+
+    def __init__(self, tokenizer):
+        self.words = lambda text: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
+
+    def __missing__(self, code: int) -> str:
+        words = self.words("a" + chr(code)) if chr(code).isalpha() else []
+        self[code] = words[0][0][1:] if len(words) == 1 else " "
+        return self[code]
+
+
+class Known(dict):
+    """Ids of words; new words are learnt when they are looked up."""
+
+    def __init__(self, learn: Callable[[bytes], bytes]):
+        self.learn = learn
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = ids = self.learn(word)
+        return ids
+
+
 class TokenIds:
     """Token ids of texts as packed little-endian unsigned 32-bit integers.
 
@@ -55,33 +80,40 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        probe = ["Ab", "cd", "Ab  cd", " Ab\tcd\n", "ab"]
-        a, b, both, spaced, small = self._encode(probe)
+        self.model, self.spelling = self.tokenizer.model, None
+        self.known, self.older = Known(self._learn), {}
+        a, b, both, spaced, small = self._encode(["Ab", "cd", "Ab  cd", " Ab\tcd\n", "ab"])
         self.by_word = both == spaced == a + b
         self.any_case = a == small
-        stem, stop, stopped = self._encode(["ab", ".,", "ab.,"])
-        self.stops_apart = stopped == stem + stop
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Marks that stand apart from the word before them, and belong to no special token.
+        self.stops = "".join(c for c in string.punctuation if c not in "".join(special)).encode()
+        probe = ["ab", self.stops.decode(), "ab" + self.stops.decode(), "straßeжизнь日本"]
+        stem, stop, stopped, word = self._encode(probe)
+        if self.by_word and self.tokenizer.normalizer and not any(map(str.isalpha, special)):
+            self.spelling = Spelling(self.tokenizer)
+            if self._letters(probe[-1]) != word:
+                self.spelling = None
+        self.stops_apart = self.spelling is not None and stopped == stem + stop
+
+    def _letters(self, text: str) -> bytes | None:
+        """Ids of a single word of letters, which needs no search for words; null for other texts."""
+        if self.spelling is None or not is_normalized("NFC", text) or " " in (word := text.translate(self.spelling)):
+            return None
+        return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Ids of new words; full stops and commas after a letter are looked up by themselves."""
-        parts = {}
-        if self.stops_apart:
-            for word in words:
-                stem = word.rstrip(b".,")
-                if len(stem) < len(word) and stem[-1:].isalnum():
-                    parts[word] = (stem, word[len(stem):])
-        single = {p for pair in parts.values() for p in pair if p not in self.known} | {w for w in words if w not in parts}
-        again = single & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        new = list(single - again)
-        self.known.update(zip(new, self._encode([w.decode() for w in new])))
-        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
+        return [self._letters(t) or np.array(
+            self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, "<u4").tobytes() for t in texts]
+
+    def _learn(self, word: bytes) -> bytes:
+        """Ids of a new word; marks after its last letter are looked up by themselves."""
+        if word in self.older:
+            return self.older[word]
+        stem = word.rstrip(self.stops) if self.stops_apart else word
+        if 0 < len(stem) < len(word) and self.spelling[ord(stem.decode()[-1])] != " ":
+            return self.known[stem] + self.known[word[len(stem):]]
+        return self._encode([word.decode()])[0]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
@@ -89,16 +121,8 @@ class TokenIds:
         if self.any_case:
             texts = [t.lower() for t in texts]
         if len(self.known) > MOST_WORDS:
-            self.older, self.known = self.known, {}
-        out = []
-        for text in texts:
-            words = text.split()
-            try:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                self._learn({w for w in words if w not in self.known})
-                out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+            self.older, self.known = self.known, Known(self._learn)
+        return [b"".join(map(self.known.__getitem__, t.split())) for t in texts]
 
 
 @lru_cache(maxsize=1)
