@@ -8,6 +8,7 @@ import tracemalloc
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.jobs import delivery
 from tidemark.operators import keyed
@@ -40,6 +41,26 @@ def test_silent_keys_of_a_table(spark):
     assert sorted(map(tuple, got)) == REPORTS
 
 
+def test_readings_reach_silent_keys_in_columns(spark, monkeypatch):
+    """With the same reports as row by row, for sensors without a name and readings without a level, too."""
+    table = readings(spark, [*HAND_WORKED, (6, None, None, 1), (7, None, 2**31 - 1, 2), (8, "", 0, 3), (9, "", 0, 3)])
+    form = lambda df: [word for word in ("pandas", "row") if f", {word}, " in df._jdf.queryExecution().analyzed().toString().lower()]
+    quick = timers.silent_keys(table, "id", "arrival_time")
+    monkeypatch.setattr(keyed.SilentKeys, "many_rows", False)
+    by_row = timers.silent_keys(table, "id", "arrival_time")
+    assert form(quick) == ["pandas"] != form(by_row)
+    got = quick.collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, by_row.collect()), key=str)
+    assert (None, at(7), 2, [2**31 - 1], 1) in got and ("", at(8), 2, [0, 0], 1) in got
+
+
+def test_only_columns_that_pandas_keeps_exact():
+    fields = lambda ddl: keyed._column_fields(T.StructType.fromDDL(ddl), "id", "t_us")
+    assert fields("id STRING, seq BIGINT, vc INT, t_us BIGINT, t TIMESTAMP") == ["id", "seq", "vc", "t_us"]
+    assert fields("id STRING, seq BIGINT, vc BIGINT, t_us BIGINT") is None
+    assert fields("id BIGINT, seq BIGINT, vc INT, t_us BIGINT") is None
+
+
 @pytest.mark.parametrize("cuts", [[5], [1, 2, 3, 4, 5], [2, 3]])
 def test_restarted_stream_keeps_state_and_timers(spark, tmp_path, cuts):
     """A run for each part of the input; the last one also ends it."""

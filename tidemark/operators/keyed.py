keyed_process_stream: hand readings to per-key logic in columns

Symptom: Most of the time of the silent-sensor stream went into Python, whatever the logic per key did.
Evidence: 1.6 million readings took 2957 CPU seconds a GB, 2701 of them in Python. Spark's row interface converts each value of each row on its own, about four fifths of the time per row in a profile.
Fix: Processes with many rows per key can ask for Spark's pandas interface, which converts whole columns. The sample for silent sensors does. State, timers and order stay the same. Columns that pandas might not keep exact still go row by row. A stream begun with the row form can't go on from its checkpoint and needs a new output folder.
Effect: at 1 GB of input CPU 1436 -> 1132 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 88 -> 37 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6701 -> 3885 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.23 GB, read 1.52 -> 1.52 GB, longest task 583 -> 260 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 1572 -> 1200 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 140 -> 55 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -28,6 +28,7 @@ from collections.abc import Iterable, Iterator
 from itertools import islice
 from operator import attrgetter
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,12 +67,17 @@ class KeyedProcess:
     The types of the value, of the list's items and of the map's keys and
     values are written as in ``CREATE TABLE``.  What a process doesn't use may be
     ``None``, which saves reading it; without timers a stream needs no watermark.
+
+    With ``many_rows``, rows come to Python in columns.  That takes a fraction of the
+    time for each row but more for each key, so it pays for keys with dozens of rows in a batch.
+    A stream keeps to the form it began with: Spark rejects a checkpoint of the other one.
     """
 
     value_type = "BIGINT"
     item_type: str | None = "BIGINT"
     mapping_types: tuple[str, str] | None = ("BIGINT", "BIGINT")
     timed = True
+    many_rows = False
 
     def process(self, key, row: Row, state: KeyState) -> list[tuple]:
         raise NotImplementedError
@@ -177,6 +183,49 @@ class _Runner(StatefulProcessor):
         pass
 
 
+class _ColumnRunner(_Runner):
+    """The same for rows that come and go as pandas tables."""
+
+    def __init__(self, proc: KeyedProcess, time_field: str, columns: list[str], streaming: bool, fields: list[str]):
+        super().__init__(proc, time_field, columns, streaming)
+        self.fields = fields
+
+    def _rows(self, tables: Iterable[pd.DataFrame]) -> Iterator[Row]:
+        for table in tables:
+            yield from map(Row(*self.fields), *(_values(table[f]) for f in self.fields))
+
+    def _row(self, values: tuple) -> tuple:
+        return values
+
+    def _tables(self, found: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+        while some := list(islice(found, RUN)):
+            yield pd.DataFrame(some, columns=self.columns, dtype=object)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        return self._tables(super().handleInputRows(key, self._rows(rows), timerValues))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        return self._tables(super().handleExpiredTimer(key, timerValues, expiredTimerInfo))
+
+
+def _values(column: pd.Series) -> list:
+    """The values of a column; pandas holds whole numbers as doubles if some are null."""
+    if column.dtype.kind == "f":
+        return [None if v != v else int(v) for v in column]
+    return column.tolist()
+
+
+def _column_fields(schema: T.StructType, key: str, time_field: str) -> list[str] | None:
+    """The fields to hand over in columns, or ``None`` if pandas might not keep all values as they are.
+
+    Doubles hold any INT, but not any BIGINT, so only columns that are never null may be of that type.
+    Timestamps are there for the watermark; a process gets the time as a whole number.
+    """
+    fields = [f for f in schema if not isinstance(f.dataType, T.TimestampType)]
+    kept = all(isinstance(f.dataType, (T.StringType, T.IntegerType)) or f.name in ("seq", time_field) for f in fields)
+    return [f.name for f in fields] if kept and isinstance(schema[key].dataType, T.StringType) else None
+
+
 def use_typed_state(spark: SparkSession) -> None:
     """Let the session keep typed state and timers, which only this state store can."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
@@ -198,9 +247,13 @@ def run_keyed(df: DataFrame, key: str, proc: KeyedProcess, time_field: str,
     if not df.isStreaming:
         rows = rows.repartition(key).sortWithinPartitions(key, "seq")
     columns = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fieldNames()
+    time_mode = "eventTime" if df.isStreaming and proc.timed else "none"
+    in_columns = _column_fields(rows.schema, key, time_field) if proc.many_rows else None
+    if in_columns:
+        return rows.groupBy(key).transformWithStateInPandas(
+            _ColumnRunner(proc, time_field, columns, df.isStreaming, in_columns), schema, "append", time_mode)
     return rows.groupBy(key).transformWithState(
-        _Runner(proc, time_field, columns, df.isStreaming), schema, "append",
-        "eventTime" if df.isStreaming and proc.timed else "none")
+        _Runner(proc, time_field, columns, df.isStreaming), schema, "append", time_mode)
 
 
 class RisingLevelAlert(KeyedProcess):
@@ -237,6 +290,8 @@ class SilentKeys(KeyedProcess):
     state) and how many different levels there were (map state).
     """
 
+    many_rows = True
+
     def __init__(self, silence_us: int = 5_000_000, top: int = 3):
         self.silence_us, self.top = silence_us, top
 
@@ -245,9 +300,10 @@ class SilentKeys(KeyedProcess):
             state.delete_timer(due)
         state.register_timer(row.t_us + self.silence_us)
         state.value = (state.value or 0) + 1
-        if row.vc is not None:
-            state.items = sorted([*state.items, row.vc], reverse=True)[:self.top]
-            state.mapping[row.vc] = state.mapping.get(row.vc, 0) + 1
+        level = row.vc
+        if level is not None:
+            state.items = sorted([*state.items, level], reverse=True)[:self.top]
+            state.mapping[level] = state.mapping.get(level, 0) + 1
         return []
 
     def on_timer(self, key, due, state):
