@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.jobs import behavior, delivery
 from tidemark.operators.joins import as_of_control
@@ -61,6 +62,21 @@ def test_alarms_of_a_restarted_stream(spark, tmp_path, cuts):
     assert set(map(tuple, got.collect())) == want
 
 
+def test_alarms_read_each_row_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(vc):
+        read.add(1)
+        return vc
+
+    feeds = [str(tmp_path / name) for name in ("readings", "limits")]
+    _land(spark, [(s, "a" if s % 3 else None, 0, s % 7 or None, None) for s in range(40)], READINGS, feeds[0])
+    _land(spark, [(5, None, 3), (20, "a", None), (30, "a", 5)], LIMITS, feeds[1])
+    readings = read_stream_dir(spark, feeds[0], "sensor_readings").withColumn("vc", F.udf(counted, "int")("vc"))
+    alarms_stream(readings, read_stream_dir(spark, feeds[1], "limit_log"), str(tmp_path / "out"))
+    assert read.value == 40
+
+
 def _feed(spark, name, tmp_path, cuts):
     """A table as a feed that grows by one file with each step."""
     table = read_table(spark, os.path.join(data_root(), "sf0.001"), name)

@@ -46,15 +46,19 @@ def _in_order(data: DataFrame, control: DataFrame, output: str, judge, timeout_s
         F.col("data").isNotNull() & F.col("control").isNotNull(), F.least("data", "control"))).first()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        came = batch.agg(*(F.max(F.when(F.col("feed") == tag, F.col("seq"))).alias(c)
-                           for c, tag in (("data", DATA), ("control", CONTROL))))
-        reach.write(reach.read(batch_id - 1).unionByName(came).agg(
-            F.max("data").alias("data"), F.max("control").alias("control")), batch_id)
-        since, now = position(batch_id - 1), position(batch_id)[0]
-        rows = batch.unionByName(held(batch_id - 1)) if batch_id else batch
-        ready = F.coalesce(F.col("seq") <= F.lit(now).cast("long"), F.lit(False))
-        rows.where(~ready).write.mode("overwrite").parquet(os.path.join(output, "held", f"batch_id={batch_id}"))
-        judge(rows.where(ready), batch_id, since and since[0])
+        # Kept from the first look at them on, so that both feeds are read once.
+        rows = (batch.unionByName(held(batch_id - 1)) if batch_id else batch).persist()
+        try:
+            came = rows.agg(*(F.max(F.when(F.col("feed") == tag, F.col("seq"))).alias(c)
+                              for c, tag in (("data", DATA), ("control", CONTROL))))
+            reach.write(reach.read(batch_id - 1).unionByName(came).agg(
+                F.max("data").alias("data"), F.max("control").alias("control")), batch_id)
+            since, now = position(batch_id - 1), position(batch_id)[0]
+            ready = F.coalesce(F.col("seq") <= F.lit(now).cast("long"), F.lit(False))
+            rows.where(~ready).write.mode("overwrite").parquet(os.path.join(output, "held", f"batch_id={batch_id}"))
+            judge(rows.where(ready), batch_id, since and since[0])
+        finally:
+            rows.unpersist()
 
     _run(both.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(output, CHECKPOINT)), timeout_s)
     last = reach.last_batch()
@@ -129,7 +133,8 @@ def _alarms(rows: DataFrame, known: DataFrame, since: int | None) -> Iterator[tu
     ranges = plan_buckets(events, "seq")
     levels = running(events.withColumnsRenamed({"level": "new_level", "cap": "new_cap"}), ["id"], ["seq", "turn"],
                      {"level": ("last", F.col("new_level")), "cap": ("last", F.col("new_cap"))}, bucketing=ranges)
-    levels = levels.withColumn("alarm", F.coalesce(F.col("level") > F.col("cap.max_vc"), F.lit(False))).persist()
+    levels = levels.drop("new_level", "new_cap").withColumn(
+        "alarm", F.coalesce(F.col("level") > F.col("cap.max_vc"), F.lit(False))).persist()
     # Rows of one unbroken stretch in alarm have the same number of calm rows before them.
     calm = running(levels, ["id"], ["seq", "turn"], {"calm": ("count", F.when(~F.col("alarm"), 1))}, bucketing=ranges).persist()
     stretch = calm.withColumn("stretch", F.col("calm") - F.when(F.col("alarm"), 0).otherwise(1))
@@ -138,7 +143,7 @@ def _alarms(rows: DataFrame, known: DataFrame, since: int | None) -> Iterator[tu
         F.min(in_alarm(F.coalesce("start_seq", "seq"))).alias("start_seq"),
         F.min(F.when(~F.col("alarm"), F.col("seq"))).alias("end_seq"),
         F.max(in_alarm(F.greatest("level", "peak"))).alias("peak"), F.max("peak").alias("old_peak")
-    ).where("start_seq IS NOT NULL")
+    ).where("start_seq IS NOT NULL").persist()
     now = calm.groupBy("id").agg(F.max_by(F.struct("level", "cap", "alarm", "calm"), F.struct("seq", "turn")).alias("s")).select(
         "id", "s.level", "s.cap", F.when(F.col("s.alarm"), F.col("s.calm")).alias("stretch"))
     now = now.join(alarms, ["id", "stretch"], "left").select("id", "level", "cap", "start_seq", "peak")
@@ -149,7 +154,7 @@ def _alarms(rows: DataFrame, known: DataFrame, since: int | None) -> Iterator[tu
     try:
         yield changed.select("id", "start_seq", "end_seq", "peak"), now.unionByName(latest)
     finally:
-        for stored in (calm, levels, events):
+        for stored in (alarms, calm, levels, events):
             stored.unpersist()
 
 
@@ -169,11 +174,9 @@ def alarms_stream(readings: DataFrame, limits: DataFrame, output: str, timeout_s
                           ["id", "start_seq"])
 
     def judge(rows: DataFrame, batch_id: int, since: int | None) -> None:
-        rows = rows.persist()
         with _alarms(rows, sensors.read(batch_id - 1), since) as (found, state):
             alarms.write(found, batch_id)
             sensors.write(state, batch_id)
-        rows.unpersist()
 
     last, held = _in_order(readings.select("seq", "id", "vc"), limits.select("seq", "id", "max_vc"), output, judge, timeout_s)
     first = held.agg(F.min("seq")).first()[0] if held is not None else None
